@@ -24,6 +24,11 @@ def text_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def double_sql(number: float) -> str:
+    """SQL for a double constant, to full precision."""
+    return f"double('{float(number)!r}')"
+
+
 def finite_sql(expression: str) -> str:
     """SQL that turns NaN and infinities into null; Spark orders NaN above infinity."""
     return f"IF(abs({expression}) < double('inf'), {expression}, NULL)"
@@ -59,6 +64,11 @@ def ratio(numerator: Column, denominator: Column, undefined: float = 0.0) -> Col
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(undefined))
 
 
+def steady_mean(name: str) -> Column:
+    """The mean of values within [0, 1], summed as decimals so that row order cannot matter."""
+    return F.expr(f"double(avg(CAST({quoted(name)} AS decimal(22, 20))))")
+
+
 def random_bits(key: str, purpose: str, seed: int) -> Column:
     """64 repeatable random bits per key, independent between purposes and of row order."""
     return F.xxhash64(F.lit(seed), F.lit(purpose), F.col(key))

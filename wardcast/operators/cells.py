@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ MAX_SPLITS = 1_000_000
 PLANNING_ROWS = 100_000
 PLANNING_ROWS_PER_CELL = 32
 PLANNING_PASSES = 4
+SPLITS = "cell long, column long, cut double"
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ def _median_splits(cell: int, points: np.ndarray, limit: float) -> Iterator[dict
         yield from _median_splits(3 * cell + 1 + int(branch), points[branches == branch], limit)
 
 
-def _plan_splits(cell_rows: int, sample: pa.Table) -> pa.Table:
+def _plan_splits(sample: pa.Table, cell_rows: int) -> pa.Table:
     limit = max(cell_rows * sample["rate"][0].as_py(), min(cell_rows, PLANNING_ROWS_PER_CELL))
     points = to_matrix(sample.sort_by("row_id")["features"])
     splits = _median_splits(sample["cell"][0].as_py(), points, limit)
@@ -169,7 +169,7 @@ def partition_space(rows: DataFrame, n_rows: int, cell_rows: int) -> tuple[CellT
             .where(random_fraction("row_id", "cells", 0) < F.col("rate"))
             .select("cell", "rate", "row_id", "features")
             .groupBy("cell")
-            .applyInArrow(partial(_plan_splits, cell_rows), "cell long, column long, cut double")
+            .applyInArrow(lambda sample: _plan_splits(sample, cell_rows), SPLITS)
             .orderBy("cell")
             .take(MAX_SPLITS - len(splits))
         )

@@ -20,19 +20,21 @@ PLOT_STEPS = 200
 
 
 def threshold_counts(
-    scored: DataFrame,
-    keys: Sequence[str],
-    extra: Sequence[Column] = (),
-    look_ahead: bool = False,
+    scored: DataFrame, keys: Sequence[str], extra: Sequence[Column] = (), look_ahead: bool = False
+) -> DataFrame:
+    """``rank_counts`` of the rows that have an outcome and a valid probability."""
+    return rank_counts(scored.where(has_score()), keys, extra, look_ahead)
+
+
+def rank_counts(
+    usable: DataFrame, keys: Sequence[str], extra: Sequence[Column] = (), look_ahead: bool = False
 ) -> DataFrame:
     """Give the confusion counts at each distinct score; rows at or above it count as positive.
 
     ``positives`` and ``negatives`` count the rows with exactly that score, and ``n_positive`` and
     ``n_negative`` those of the group. ``extra`` adds aggregates of the rows at a score.
     ``look_ahead`` adds ``following``, the counts of the next lower score, for ``roc_curve``.
-    Rows without an outcome or a valid probability take no part.
     """
-    usable = scored.where(has_score())
     ties = usable.groupBy(*keys, "score").agg(
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.columns import array_of, name_at, ratio
+from wardcast.functions.columns import array_of, double_sql, name_at, ratio
 from wardcast.operators.ordering import rank_report
 from wardcast.operators.profiling import MAX_MISSING, moments
 from wardcast.runtime import small_frame
@@ -63,6 +63,16 @@ def project(rows: DataFrame, names: Sequence[str], selected: Sequence[str]) -> D
     return rows.withColumn("features", array_of(elements))
 
 
+def _feature_moments(rows: DataFrame) -> list[Row]:
+    values = rows.select(F.posexplode("features").alias("position", "x"))
+    return sorted(values.groupBy("position").agg(*moments("x")).collect())
+
+
+def feature_means(rows: DataFrame, width: int = 0) -> list[float]:
+    """The mean of each feature's present values, or 0 without any; no rows give ``width`` zeros."""
+    return [row.mean_value or 0.0 for row in _feature_moments(rows)] or [0.0] * width
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Means and population deviations of the training features; a constant has deviation 1."""
@@ -73,8 +83,7 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame) -> Scaler:
         """Learn both figures of every feature in one aggregation."""
-        values = train.select(F.posexplode("features").alias("position", "x"))
-        figures = sorted(values.groupBy("position").agg(*moments("x")).collect())
+        figures = _feature_moments(train)
         if not figures:
             raise ValueError("Scaling needs at least one training row and one feature")
         return cls([row.mean_value for row in figures], [row.deviation or 1.0 for row in figures])
@@ -82,7 +91,7 @@ class Scaler:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Turn ``features`` into z-scores."""
         scaled = (
-            f"(features[{at}] - double('{mean!r}')) / double('{deviation!r}')"
+            f"(features[{at}] - {double_sql(mean)}) / {double_sql(deviation)}"
             for at, (mean, deviation) in enumerate(zip(self.means, self.deviations))
         )
         return rows.withColumn("features", array_of(scaled))

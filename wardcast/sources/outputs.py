@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -36,10 +36,12 @@ def child_path(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write Parquet and return the table as it reads back."""
     path = child_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -92,9 +94,9 @@ class Run:
         splits = [line.split for line in report.select("split").distinct().collect()]
         return union_all(concurrently(self.spark, publish, splits)) if splits else report
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a Parquet table and return its rows as they read back."""
-        return write_table(self._stamped(rows), self.folder, name).drop("run_id")
+        return write_table(self._stamped(rows), self.folder, name, partition_by).drop("run_id")
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and publish a table, unless an earlier attempt at this run completed it."""
