@@ -49,6 +49,15 @@ def vector(names: Iterable[str]) -> Column:
     return array_of(map(number_sql, names))
 
 
+def fenced(value: Column) -> Column:
+    """Compute a column once, in a generator that filters cannot be pushed through.
+
+    The optimizer would otherwise copy the expression into each filter on it. Besides repeating the
+    work, a filter that spans many columns makes constraint inference take exponential time.
+    """
+    return F.explode(F.array(value))
+
+
 def name_at(names: Sequence[str], position: str = "position") -> Column:
     """Look up the name at a zero-based position."""
     return F.lit(list(names)).cast("array<string>")[F.col(position)]

@@ -61,7 +61,6 @@ def nearest(queries: DataFrame, donors: DataFrame, k: int, search: Search = EXAC
 
     ``neighbours`` lists up to ``k`` structs of distance, donor_id and value, nearest first.
     """
-    queries = queries.where("size(needs) > 0")
     donors = checkpoint(_without_surplus_copies(donors, k))
     n_donors = donors.count()
     if n_donors <= search.block_rows:
@@ -73,10 +72,6 @@ def nearest(queries: DataFrame, donors: DataFrame, k: int, search: Search = EXAC
     return index.search(queries, FIRST_PROBES, exact=True)
 
 
-def _is_comparable() -> Column:
-    return F.array_max("features").isNotNull()
-
-
 def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
     """Of interchangeable donors only the ``k`` lowest ids can ever win, so drop the rest.
 
@@ -88,7 +83,7 @@ def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
         alike.append(F.transform("offers", lambda offer: offer.isNull()))
         kept.append("offers")
     copy_no = F.row_number().over(Window.partitionBy(*alike).orderBy("row_id"))
-    numbered = donors.where(_is_comparable()).withColumn("copy_no", copy_no)
+    numbered = donors.withColumn("copy_no", copy_no)
     return numbered.where(F.col("copy_no") <= k).select(*kept)
 
 
@@ -167,7 +162,8 @@ class _CellIndex:
         radii = probed.groupBy("row_id").agg(F.expr(f"{farthest} AS radius"))
         if not exact:
             radii = radii.where("radius = double('inf')")
-        unsettled = checkpoint(queries.where(_is_comparable()).join(radii, "row_id"))
+        comparable = queries.where("array_max(features) IS NOT NULL")
+        unsettled = checkpoint(comparable.join(radii, "row_id"))
         if unsettled.isEmpty():
             return probed
         return self._merged(probed.unionByName(self._visit(spread(unsettled))))
