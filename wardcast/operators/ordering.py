@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +32,9 @@ def with_range_buckets(rows: DataFrame, order: Column, like: DataFrame | None =
     The edges are quantiles of ``like``, by default of the rows themselves. They only balance the
     work: running sums come out the same for any edges.
     """
+    # Imported here because tasks load this module too, and MLlib takes seconds to import.
+    from pyspark.ml.feature import Bucketizer
+
     count = _bucket_count(rows.sparkSession)
     shares = F.expr(f"from_json('{[step / count for step in range(1, count)]}', 'array<double>')")
     quantiles = F.percentile_approx(order.cast("double"), shares, 4 * count)
