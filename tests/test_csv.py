@@ -77,8 +77,8 @@ def test_merging_prefers_the_newest_export_and_is_repeatable(spark, tmp_path):
     ]
     twice = cohort.merge(once, lines, str(tmp_path / "twice"))
     assert sorted(twice.drop("status").collect()) == sorted(once.drop("status").collect())
-    rejected = spark.read.parquet(str(tmp_path / "once" / "rejected_lines")).collect()
-    assert [(row.file_name, row.line_no, row.line_text) for row in rejected] == [("a.csv", 6, "x,,,,")]
+    rejected = spark.read.parquet(str(tmp_path / "once" / "rejected_lines"))
+    assert rejected.select("file_name", "line_no", "line_text").collect() == [("a.csv", 6, "x,,,,")]
 
 
 def test_text_and_doubles_survive_a_round_trip_and_a_rerun(spark, tmp_path):

@@ -107,7 +107,8 @@ def test_mean_and_table_metrics_see_the_same_resamples(large, large_rows):
     assert of_means[1:] == approx(of_table[1:])
     errors = (large[1] - large[0]) ** 2
     spread = errors.std() / len(errors) ** 0.5
-    assert of_means[2:] == approx(errors.mean() + np.array([-1.96, 1.96]) * spread, abs=0.6 * spread)
+    normal_limits = errors.mean() + np.array([-1.96, 1.96]) * spread
+    assert of_means[2:] == approx(normal_limits, abs=0.6 * spread)
 
 
 def test_a_repeated_run_replaces_its_outputs_and_leaves_others_alone(spark, worked, tmp_path):

@@ -55,7 +55,8 @@ def test_logistic_regression_matches_mllib_through_a_tree_aggregation(
     penalty = 1 / (0.1 * len(X))
     other = classification.LogisticRegression(regParam=penalty, standardization=False, tol=1e-12)
     other = other.fit(rows.withColumn("features", array_to_vector("features")).coalesce(1))
-    assert [*model.weights, model.intercept] == approx([*other.coefficients, other.intercept], abs=1e-6)
+    assert model.weights == approx(other.coefficients.toArray(), abs=1e-6)
+    assert model.intercept == approx(other.intercept, abs=1e-6)
 
 
 def test_one_class_is_an_error_for_a_fit_but_not_for_a_resample(rows):
@@ -146,7 +147,8 @@ def test_every_split_of_a_tree_minimises_gini_impurity():
     members = {1: weights > 0}
     for key, feature, threshold, value, cover, _ in np.sort(nodes, order="key"):
         own = members[key]
-        assert (cover, value) == approx((weights[own].sum(), np.average(LABELS, weights=weights * own)))
+        assert cover == weights[own].sum()
+        assert value == approx(np.average(LABELS, weights=weights * own))
         if feature < 0:
             assert value in (0, 1) or len(np.unique(X[own], axis=0)) == 1
             continue
@@ -161,7 +163,7 @@ def test_a_tree_with_a_crown_scores_each_leaf_by_its_training_rows(spark):
     x = np.where(np.arange(len(X))[:, None] % 3 == 0, X[0], X)
     rows = feature_rows(spark, x, label=LABELS)
     table = DecisionTree(subtree_rows=180).fit_table(TrainingSet(rows, block_rows=200))
-    assert table.steps > 1
+    assert len(table.crown) > 1
     scored = table.score(rows).toPandas().sort_values("row_id")
     assert scored.score.to_list() == approx(scored.groupby("leaf_id").label.transform("mean"))
     assert (scored.label == scored.prediction)[(x != X[0]).any(axis=1)].mean() > 0.99

@@ -27,15 +27,20 @@ def test_separately_resampled_stretches_add_up_to_the_full_size(stretches):
 
 
 def test_stretches_together_are_multinomial():
-    parts = [resample(np.ones(3, int), start, 9, np.full(20_000, 9), (1,))[1] for start in (0, 3, 6)]
-    weights = np.hstack(parts)
+    members, draws = np.ones(3, int), np.full(20_000, 9)
+    weights = np.hstack([resample(members, start, 9, draws, (1,))[1] for start in (0, 3, 6)])
     np.testing.assert_allclose(weights.mean(axis=0), 1, atol=0.03)
     np.testing.assert_allclose(np.cov(weights.T), np.eye(9) - 1 / 9, atol=0.04)
 
 
 @pytest.mark.parametrize(
     ("sizes", "places"),
-    [({0: 663, 1: 237}, {0: 464, 1: 166}), ({0: 5, 1: 5}, {0: 4, 1: 3}), ({1: 1}, {1: 0}), ({}, {})],
+    [
+        ({0: 663, 1: 237}, {0: 464, 1: 166}),
+        ({0: 5, 1: 5}, {0: 4, 1: 3}),
+        ({1: 1}, {1: 0}),
+        ({}, {}),
+    ],
 )
 def test_training_places_go_by_largest_remainder(sizes, places):
     assert splitting.training_places(sizes, 0.3) == places
@@ -77,7 +82,8 @@ def test_synthetic_rows_lie_between_near_positives(spark, small_data, tmp_path,
     assert sorted(new.sample_no) == list(range(1, target - len(positives) + 1))
 
     bases, partners = (positives.loc[ids].to_numpy() for ids in (new.base_id, new.neighbour_id))
-    np.testing.assert_allclose(new[PANEL_FEATURES], bases + new[["gap"]].values * (partners - bases))
+    between = bases + new[["gap"]].to_numpy() * (partners - bases)
+    np.testing.assert_allclose(new[PANEL_FEATURES], between)
     for base, row in zip(bases, new.itertuples()):
         distances = ((positives.drop(row.base_id) - base) ** 2).sum(axis=1)
         assert row.neighbour_id in distances.sort_values(kind="stable").index[:5]

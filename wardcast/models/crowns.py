@@ -1,21 +1,23 @@
 """Grow the tops of trees, where nodes hold too many rows for one task.
 
-A level is one aggregation of the rows by tree, node, feature and bin. The splits stay in a table,
-and rows follow them through joins, so nothing here needs to fit in one place.
+A level is one aggregation of the rows by tree, node, feature and bin. A crown is a list of tables
+of splits, one per level, and rows follow them through joins. So nothing here needs to fit in one
+place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import to_lists, to_matrix
-from wardcast.functions.columns import union_all
 from wardcast.models.subtrees import GrowthRule
 from wardcast.models.trees import to_bins
-from wardcast.runtime import broadcast_if_small, checkpoint
+from wardcast.runtime import broadcast_if_small, scratch_table
 
 BINS = 128
 NODE_KEYS = ["grove", "node"]
@@ -36,51 +38,52 @@ def with_bins(rows: DataFrame, cuts_of_fit: list[np.ndarray]) -> DataFrame:
     return rows.withColumn("bins", bins("fit", "features"))
 
 
-def descend(rows: DataFrame, crown: DataFrame | None, steps: int) -> DataFrame:
+def descend(rows: DataFrame, crown: Iterable[DataFrame] = ()) -> DataFrame:
     """Add the ``node`` at which each row leaves the crown of its ``grove``."""
     rows = rows.withColumn("node", F.expr("1L"))
-    if steps:
-        crown = broadcast_if_small(crown)
-    for step in range(steps):
-        splits = crown.where(F.col("step") == step).selectExpr(
-            *NODE_KEYS, "feature AS _feature", "threshold AS _threshold"
-        )
-        child = F.expr("coalesce(2 * node + int(features[_feature] > _threshold), node)")
-        rows = rows.join(splits, NODE_KEYS, "left").withColumn("node", child)
-        rows = rows.drop("_feature", "_threshold")
+    for splits in crown:
+        rows = _follow(rows, splits)
     return rows
 
 
-def grow_crowns(
+def _follow(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    splits = splits.selectExpr(*NODE_KEYS, "feature AS _feature", "threshold AS _threshold")
+    child = F.expr("coalesce(2 * node + int(features[_feature] > _threshold), node)")
+    moved = rows.join(broadcast_if_small(splits), NODE_KEYS, "left").withColumn("node", child)
+    return moved.drop("_feature", "_threshold")
+
+
+def grow_crown(
     cases: DataFrame, rule: GrowthRule, n_features: int, subtree_rows: int, seed: int
-) -> tuple[DataFrame | None, int, DataFrame]:
+) -> tuple[list[DataFrame], DataFrame]:
     """Split until every node that may split has at most ``subtree_rows`` rows.
 
-    Each grove has a single tree here. Returns the splits, their number of steps, and the nodes at
-    the edge with their ``cover``, ``positives`` and ``trunk``, the splits that lead to them.
+    Each grove has a single tree here. Returns the crown and the work below it: the cases of the
+    small nodes at its edge, and one row per edge node with its ``cover``, its ``positives`` and
+    its ``trunk``, the splits that lead to it. A large node that cannot split, such as a mass of
+    copies, is a leaf, and its rows go nowhere.
     """
-    cases = cases.withColumn("weight", F.expr("bigint(weights[0])"))
-    roots = cases.groupBy("grove", "tree").agg(
+    cases = descend(cases).withColumn("weight", F.expr("bigint(weights[0])"))
+    roots = cases.groupBy("tree", *NODE_KEYS).agg(
         F.sum("weight").alias("cover"), F.expr("sum(weight * label) AS positives")
     )
-    edge = checkpoint(
-        roots.selectExpr("*", "1L AS node", f"CAST(array() AS {TRUNK}) AS trunk", "0 AS failures")
-    )
+    edge = scratch_table(roots.selectExpr("*", f"CAST(array() AS {TRUNK}) trunk", "0 failures"))
     # A node whose offered features are all constant gets a second try with every feature.
     is_open = f"""cover > {subtree_rows} AND cover >= {rule.min_split} AND failures < 2
         AND positives BETWEEN 1 AND cover - 1 AND size(trunk) < {rule.depth}"""
     shuffled = f"""sort_array(transform(sequence(0, {n_features - 1}),
-        feature -> struct(xxhash64({seed}, tree, node, feature), feature))).feature"""
+        feature -> struct(xxhash64({seed}, tree, node, feature), feature AS feature))).feature"""
     offered = f"slice({shuffled}, 1, IF(failures = 0, {rule.offered}, {n_features})) AS offered"
 
-    levels = []
+    crown = []
     while not edge.where(is_open).isEmpty():
         offers = broadcast_if_small(edge.where(is_open).selectExpr(*NODE_KEYS, offered))
-        placed = descend(cases, union_all(levels) if levels else None, len(levels))
-        splits = checkpoint(_best_splits(placed.join(offers, NODE_KEYS)))
-        levels.append(splits.selectExpr(*NODE_KEYS, "feature", "threshold", f"{len(levels)} step"))
-        edge = checkpoint(_next_edge(edge, splits))
-    return union_all(levels) if levels else None, len(levels), edge
+        crown.append(scratch_table(_best_splits(cases.join(offers, NODE_KEYS))))
+        cases, edge = _follow(cases, crown[-1]), scratch_table(_next_edge(edge, crown[-1]))
+
+    large_leaves = edge.where(F.col("cover") > subtree_rows).select(*NODE_KEYS)
+    cases = cases.join(broadcast_if_small(large_leaves), NODE_KEYS, "anti").drop("bins", "weight")
+    return crown, cases.unionByName(edge.drop("failures"), allowMissingColumns=True)
 
 
 def _best_splits(cases: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class _Bagged(Classifier):
 
     def __post_init__(self) -> None:
         if (self.depth or 0) > MAX_DEPTH or self.subtree_rows > MAX_SUBTREE_ROWS:
-            raise ValueError(f"The limits are depth {MAX_DEPTH} and {MAX_SUBTREE_ROWS} subtree rows")
+            raise ValueError(f"depth is at most {MAX_DEPTH} and subtree_rows {MAX_SUBTREE_ROWS}")
 
     @property
     def _pruning(self) -> _Pruning:
@@ -127,15 +127,10 @@ class _Bagged(Classifier):
             .drop("fit", "row_id")
         )
         if has_crowns:
-            crown, steps, edge = crowns.grow_crowns(
-                cases, rule, train.n_features, self.subtree_rows, self.seed
-            )
-            large_leaves = edge.where(F.col("cover") > self.subtree_rows).select(*NODE_KEYS)
-            cases = crowns.descend(cases.drop("bins"), crown, steps)
-            cases = cases.join(broadcast_if_small(large_leaves), NODE_KEYS, "anti")
-            cases = cases.unionByName(edge.drop("failures"), allowMissingColumns=True)
+            limits = (train.n_features, self.subtree_rows, self.seed)
+            crown, cases = crowns.grow_crown(cases, rule, *limits)
         else:
-            crown, steps, cases = None, 0, crowns.descend(cases, None, 0)
+            crown, cases = [], crowns.descend(cases)
 
         width = max(shuffle_partitions(train.spark), min(groves * len(samples), 1000))
         spot = F.pmod(F.col("grove") + F.pmod(F.xxhash64("node"), width), width).cast("int")
@@ -145,7 +140,7 @@ class _Bagged(Classifier):
             .groupBy("spot", *NODE_KEYS)
             .applyInArrow(lambda group: _grow_piece(group, rule, self.seed), PIECES)
         )
-        return ForestTable(checkpoint(pieces), crown, steps, trees, groves)
+        return ForestTable(checkpoint(pieces), crown, trees, groves)
 
 
 @dataclass(frozen=True)
@@ -199,8 +194,7 @@ class ForestTable(Model):
     """
 
     pieces: DataFrame
-    crown: DataFrame | None
-    steps: int
+    crown: list[DataFrame]
     trees: int
     groves: int
 
@@ -237,7 +231,7 @@ class ForestTable(Model):
 
         added = StructType.fromDDL("trial int, votes long, voters long, leaf_id long")
         schema = StructType(carried.fields + added.fields)
-        placed = crowns.descend(visits, self.crown, self.steps)
+        placed = crowns.descend(visits, self.crown)
         return (
             cogroup_in_slices(placed, self.pieces, NODE_KEYS, vote, schema, SLICE_ROWS)
             .groupBy(*carried.names, "trial")

@@ -89,7 +89,8 @@ def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
 
 def _answer_schema(queries: DataFrame) -> StructType:
     carried = queries.drop("features", "needs", "radius").schema.fields
-    return StructType(carried + StructType.fromDDL(f"need int, neighbours {NEIGHBOURS_TYPE}").fields)
+    added = StructType.fromDDL(f"need int, neighbours {NEIGHBOURS_TYPE}").fields
+    return StructType(carried + added)
 
 
 def _against_broadcast(queries: DataFrame, donors: DataFrame, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardcast.runtime import broadcast_if_small, shuffle_partitions
+from wardcast.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 
 def cogroup_in_slices(
@@ -26,7 +26,7 @@ def cogroup_in_slices(
     copied to each. Partners of a key without rows are not shuffled at all.
     """
     load = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    load = broadcast_if_small(load)
+    load = broadcast_if_small(checkpoint(load))
     salted = rows.join(load, list(keys)).withColumn(
         "_slice", F.pmod(F.xxhash64(F.lit("slice"), "row_id"), "_slices")
     )

@@ -125,7 +125,8 @@ SAVED_SCORES = f"""RECURSIVE {PANELS}, tree_nodes AS {SAVED_NODES},
             WHEN 'boosted' THEN intercept + total
             WHEN 'linear' THEN intercept + list_sum([p[1] * p[2] FOR p IN list_zip(weights, x)])
             ELSE intercept + list_sum([u.out_weight
-                * greatest(0, u.bias + list_dot_product(u.in_weights, x)) FOR u IN units]) END AS raw
+                * greatest(0, u.bias + list_dot_product(u.in_weights, x)) FOR u IN units])
+            END AS raw
         FROM saved_models saved CROSS JOIN panels
         LEFT JOIN reached ON reached.model = saved.model AND reached.panel_id = panels.panel_id),
     saved_scores AS (SELECT *, IF(kind = 'forest', raw, 1 / (1 + exp(-raw))) AS score,

@@ -23,7 +23,8 @@ SELECT row_id, IF(source = 3, 'internal', 'external') AS cohort, outcome AS labe
 FROM cells JOIN selected ON feature = column_name WHERE source IN (0, 1, 3) GROUP BY ALL"""
 
 _SCALED = f"""WITH {PANELS},
-scaled AS (SELECT *, (reading - mean) / deviation AS z FROM readings JOIN scaling USING (feature))"""
+scaled AS (SELECT *, (reading - mean) / deviation AS z
+    FROM readings JOIN scaling USING (feature))"""
 
 STANDARDIZE = f"""{_SCALED}
 SELECT panel_id, split, label,

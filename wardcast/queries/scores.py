@@ -1,4 +1,4 @@
-"""Evaluate the models in a prediction log. Entries without a usable outcome or score are skipped."""
+"""Evaluate the models in a prediction log, skipping entries without a usable outcome or score."""
 
 from __future__ import annotations
 

@@ -48,7 +48,8 @@ FROM usable GROUP BY ALL"""
 
 ROC_CURVE = f"""{_POINTS},
 kept AS (FROM points WINDOW falling AS (PARTITION BY model, split ORDER BY threshold DESC)
-    QUALIFY row_number() OVER falling = 1 OR lead([pos, neg]) OVER falling IS DISTINCT FROM [pos, neg])
+    QUALIFY row_number() OVER falling = 1
+        OR lead([pos, neg]) OVER falling IS DISTINCT FROM [pos, neg])
 SELECT model, split, tp, fp, threshold, fp / nullif(fp + tn, 0) AS fpr,
     tp / nullif(tp + fn, 0) AS tpr
 FROM kept

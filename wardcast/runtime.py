@@ -91,9 +91,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, whose true size the optimizer then knows.
+
+    A checkpoint inherits its plan's size estimate, which grows without bound in a loop of joins.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialise a narrow lookup table and mark it for broadcast if its count allows that."""
-    rows = checkpoint(rows)
+    """Count a materialised, narrow lookup table and mark it for broadcast if it is small."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
 
 

@@ -23,6 +23,7 @@ CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -98,9 +99,12 @@ class Run:
         """Publish a Parquet table and return its rows as they read back."""
         return write_table(self._stamped(rows), self.folder, name, partition_by).drop("run_id")
 
+    def read(self, name: str) -> DataFrame:
+        """A table that this run has published."""
+        return self.spark.read.parquet(child_path(self.folder, name)).drop("run_id")
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and publish a table, unless an earlier attempt at this run completed it."""
-        path = child_path(self.folder, name)
-        if is_complete(self.spark, path):
-            return self.spark.read.parquet(path).drop("run_id")
+        if is_complete(self.spark, child_path(self.folder, name)):
+            return self.read(name)
         return self.table(name, build())

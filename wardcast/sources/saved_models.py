@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.models.base import CompactModel
 from wardcast.models.logistic import LinearModel

@@ -32,6 +32,8 @@ class KeyedTable:
         is_snapshot = batch_id % self.batches_per_snapshot == 0
         name = f"{batch_id:012d}.{'snapshot' if is_snapshot else 'changes'}"
         if is_complete(self.spark, f"{self.folder}/{name}"):
+            # The batch must still run, or a stateful stream would not commit its state.
+            changes.write.format("noop").mode("overwrite").save()
             return
         rows = changes.unionByName(self._stored()) if is_snapshot else changes
         write_table(self.merge(rows), self.folder, name)
