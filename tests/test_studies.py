@@ -85,7 +85,8 @@ def test_the_command_line_studies_and_scores_any_csv_layout(spark, tmp_path):
     # The cohort is made up for the test.
     random = np.random.default_rng(0)
     cohort = pd.DataFrame(random.normal(size=(300, 2)), columns=["D-dimer (mg/L)", "pt.inr"])
-    cohort["hospital"], cohort["血型"] = random.integers(4, size=300), random.choice(list("ABOX"), 300)
+    cohort["hospital"] = random.integers(4, size=300)
+    cohort["血型"] = random.choice(["A", "B", "AB", "O"], 300)
     cohort["Clot"] = (cohort["pt.inr"] + random.normal(0, 0.5, 300) > 0.3).astype(int)
     cohort.loc[::7, ["D-dimer (mg/L)", "血型"]] = None
     source, output = str(tmp_path / "cohort.csv"), str(tmp_path / "output")

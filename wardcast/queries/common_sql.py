@@ -13,6 +13,8 @@ TEXT_FEATURES = [name for name in STUDY_COLUMNS if TYPES[name] == "string"]
 NUMERIC_FEATURES = [name for name in STUDY_COLUMNS[2:] if name not in TEXT_FEATURES]
 IS_FEATURE = "starts_with(column_name, 'x_')"
 IS_TEXT = f"list_contains({TEXT_FEATURES}, column_name)"
+# Parquet statistics ignore NaN, and DuckDB may skip a range check on their word alone.
+HAS_SCORE = "label IN (0, 1) AND isfinite(score) AND score BETWEEN 0 AND 1"
 STUDY = "(SELECT * FROM admissions WHERE source BETWEEN 0 AND 3)"
 
 

@@ -1,6 +1,6 @@
 """What the jobs in ``scores`` return, in DuckDB SQL."""
 
-from wardcast.queries.common_sql import CONFUSION, summary
+from wardcast.queries.common_sql import CONFUSION, HAS_SCORE, summary
 
 _LABELLED = f"""(SELECT model, split, {CONFUSION} FROM risk_scores
     WHERE label IN (0, 1) AND prediction IN (0, 1) GROUP BY model, split)"""
@@ -8,8 +8,8 @@ _RATES = """coalesce(tp / nullif(tp + fn, 0), 0) AS sensitivity,
     coalesce(tn / nullif(tn + fp, 0), 0) AS specificity,
     coalesce(tp / nullif(tp + fp, 0), 1) AS precision,
     coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f_score"""
-_POINTS = """
-WITH usable AS (FROM risk_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1),
+_POINTS = f"""
+WITH usable AS (FROM risk_scores WHERE {HAS_SCORE}),
 ties AS (SELECT model, split, score AS threshold, sum(label) AS pos, sum(1 - label) AS neg
     FROM usable GROUP BY ALL),
 counts AS (SELECT *, (sum(pos) OVER above)::BIGINT AS tp, (sum(neg) OVER above)::BIGINT AS fp,

@@ -1,6 +1,13 @@
 """What the jobs in ``streams`` hold once they have caught up, in DuckDB SQL."""
 
-from wardcast.queries.common_sql import CONFUSION, PACKED_RECORD, PARSED_LINES, SAVED_SCORES, STUDY
+from wardcast.queries.common_sql import (
+    CONFUSION,
+    HAS_SCORE,
+    PACKED_RECORD,
+    PARSED_LINES,
+    SAVED_SCORES,
+    STUDY,
+)
 
 STREAM_POSITIVE_RATE = f"""
 SELECT source, coalesce(strftime(admitted_on, '%Y-%m'), 'unknown') AS admission_month,
@@ -12,7 +19,7 @@ STREAM_DAILY_METRICS = f"""
 WITH entries AS (SELECT DISTINCT *, scored_at::DATE AS scored_on FROM risk_scores),
 figures AS (SELECT model, scored_on, {CONFUSION}, avg((label = prediction)::INT) AS accuracy,
         avg(score) AS mean_score, avg(label) AS observed_rate, avg((score - label) ^ 2) AS brier
-    FROM entries WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1
+    FROM entries WHERE {HAS_SCORE} AND prediction IN (0, 1)
     GROUP BY model, scored_on)
 SELECT * REPLACE (coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp,
     coalesce(tn, 0) AS tn, coalesce(fn, 0) AS fn)
