@@ -38,6 +38,13 @@ LINES = {
     "5,1,1e999,,": "bad_value",
     "5,1,Infinity,,": "bad_value",
     "5,1,1d,,": "bad_value",
+    "5,+,1,,": "bad_value",
+    "5,1e1,1,,": "bad_value",
+    "5,1.,1,,": "bad_value",
+    "5,1,1 2,,": "bad_value",
+    "5,1,.,,": "bad_value",
+    "5,1,1e,,": "bad_value",
+    '"6"," 07 ", -1.5E-2 ,,': (6, 7, -0.015, None, None),
     "5,1,1,2023-02-29,": "bad_value",
     "5,1,1,2023-2-1,": "bad_value",
 }

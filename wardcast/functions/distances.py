@@ -9,7 +9,10 @@ import pyarrow.compute as pc
 from wardcast.functions.arrays import batches, place_in_run, ragged_lists, to_matrix
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, donor_id: long, value: double>>"
+SEARCH_COLUMNS = ("features", "needs", "radius")
 TILE_CELLS = 1 << 21
+# Donors are screened in bundles of this size, by the nearest member of each.
+BUNDLE = 16
 # Rough distances are single precision. Values are clipped so that their squares stay finite, and
 # a cut-off so large that clipping may have played a part admits every donor.
 CLIP, TRUSTED_CUTOFF = 1e15, 1e22
@@ -24,18 +27,87 @@ class DonorBlock:
     """
 
     def __init__(self, donors: pa.Table) -> None:
-        self.ids = donors["row_id"].to_numpy()
-        self.points = to_matrix(donors["features"])
-        offered = "offers" if "offers" in donors.column_names else "features"
-        self.offers = to_matrix(donors[offered]).T
-        self.barred = np.where(np.isnan(self.offers), np.inf, 0).astype(np.float32, order="C")
-        self.centre = np.median(np.nan_to_num(self.points[:64]), axis=0) if len(self.ids) else 0.0
+        # The last bundles are filled up with repeats that serve no need.
+        slots = np.arange(-(-len(donors) // BUNDLE) * BUNDLE)
+        padded = donors.take(slots % max(len(donors), 1))
+        self.bundles = slots.reshape(BUNDLE, len(slots) // BUNDLE).T.copy()
+        self.ids, self.points = padded["row_id"].to_numpy(), to_matrix(padded["features"])
+        self.offers = to_matrix(padded["offers" if "offers" in donors.schema.names else "features"])
+        self.serves = np.ascontiguousarray(~np.isnan(self.offers.T) & (slots < len(donors)))
+        self.bundle_serves = self.serves[:, self.bundles].any(axis=2)
+
+        self.centre = np.median(np.nan_to_num(self.points[:64]), axis=0) if len(donors) else 0.0
         values, present = self._rough(self.points)
-        self.is_complete = bool(present.all())
-        self.present = np.ascontiguousarray(present.T)
-        ones = np.ones((1, len(values)), np.float32)
-        self.with_gaps = np.vstack([-2 * values.T, values.T**2, self.present, ones])
-        self.without_gaps = np.vstack([-2 * values.T, (values**2).sum(1), ones])
+        self.is_complete, self.present = bool(present.all()), present.T
+        ones = np.ones((len(values), 1), np.float32)
+        self.with_gaps = np.hstack([-2 * values, values**2, present, ones]).T
+        self.without_gaps = np.hstack([-2 * values, (values**2).sum(1, keepdims=True), ones]).T
+
+    def search(self, queries: pa.Table, k: int) -> pa.Table:
+        """Answer each need of each query, carrying the query's other columns along.
+
+        Queries with a ``radius`` get no answer where this block has no donor that close. Copies
+        of a query are searched only once.
+        """
+        points = to_matrix(queries["features"])
+        owner = pc.list_parent_indices(queries["needs"].combine_chunks()).to_numpy()
+        need = pc.list_flatten(queries["needs"]).to_numpy()
+        is_limited = "radius" in queries.schema.names
+
+        as_bytes = points.view(f"V{points.itemsize * points.shape[1]}").ravel()
+        _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+        width = need.max(initial=0) + 1
+        requests, request_of = np.unique(copy_of[owner] * width + need, return_inverse=True)
+        radius = np.full(len(requests), 0.0 if is_limited else np.inf)
+        if is_limited:
+            np.maximum.at(radius, request_of, queries["radius"].to_numpy()[owner])
+        found = self._neighbours(points[first], *np.divmod(requests, width), radius, k)
+
+        carried = [name for name in queries.schema.names if name not in SEARCH_COLUMNS]
+        answers = queries.select(carried).take(owner).append_column("need", [need])
+        answers = answers.append_column("neighbours", found.take(request_of))
+        is_answered = pc.list_value_length(found).to_numpy()[request_of] > 0
+        return answers.filter(is_answered) if is_limited else answers
+
+    def _neighbours(self, points, owner, need, radius, k: int) -> pa.ListArray:
+        """Each request's ``k`` nearest donors. Requests are sorted by ``owner``, their point."""
+        found = [(np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))]
+        for tile in batches(len(points) if len(self.ids) else 0, len(self.ids), TILE_CELLS):
+            own = slice(*owner.searchsorted([tile.start, tile.stop]))
+            with np.errstate(divide="ignore", over="ignore"):
+                asked = (owner[own] - tile.start, need[own], radius[own])
+                request, donor = self._shortlist(points[tile], *asked, k)
+                request += own.start
+                distance = self._exact_distances(points, owner[request], donor)
+            best = np.lexsort((self.ids[donor], distance, request))[place_in_run(request) < k]
+            request, donor = request[best], donor[best]
+            value = self.offers[donor, need[request]]
+            found.append((request, distance[best], self.ids[donor], value))
+        request, *fields = map(np.concatenate, zip(*found))
+        entries = pa.StructArray.from_arrays(fields, ["distance", "donor_id", "value"])
+        return ragged_lists(entries, np.bincount(request, minlength=len(need)))
+
+    def _shortlist(self, points, owner, need, radius, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each request with every donor that may be among its ``k`` nearest."""
+        rough, norms = self._rough_distances(points)
+        minima = rough.reshape(len(points), BUNDLE, -1).min(axis=1)
+
+        # The k-th serving donor of the nearest few bundles limits how far the true k-th can be.
+        few = min(2 * k, len(self.bundles))
+        donors = self.bundles[minima.argpartition(few - 1)[:, :few]].reshape(len(points), -1)
+        distances = np.take_along_axis(rough, donors, axis=1)[owner]
+        distances[~self.serves[need[:, None], donors[owner]]] = np.inf
+        limit = np.sort(distances)[:, k - 1] if distances.shape[1] >= k else np.inf
+        cutoff = np.minimum(limit, radius)
+        rounding = 8 * SINGLE.eps * (len(self.with_gaps) + 4)
+        cutoff += rounding * (norms[owner] + np.abs(cutoff)) + 1e-30
+        cutoff = np.where(cutoff > TRUSTED_CUTOFF, SINGLE.max, cutoff).astype(np.float32)[:, None]
+
+        request, bundle = ((minima[owner] <= cutoff) & self.bundle_serves[need]).nonzero()
+        donors = self.bundles[bundle]
+        is_near = rough[owner[request, None], donors] <= cutoff[request]
+        is_near &= self.serves[need[request, None], donors]
+        return request.repeat(is_near.sum(axis=1)), donors[is_near]
 
     def _rough(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centred = np.clip(points - self.centre, -CLIP, CLIP)
@@ -53,53 +125,10 @@ class DonorBlock:
         distances /= present @ self.present
         return distances, norms
 
-    def _rank(self, points, owner, need, radius, k) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Requests, donors and exact distances of each request's ``k`` nearest, in order."""
-        rough, norms = self._rough_distances(points[owner[0] : owner[-1] + 1])
-        if len(rough) != len(owner) or self.barred[need].any():
-            rough = rough[owner - owner[0]]
-            rough += self.barred[need]
-        # The k-th smallest of some groups' minima is a cheap upper limit of the k-th distance.
-        groups = np.arange(0, len(self.ids), max(1, len(self.ids) // (8 * k)))
-        minima = np.sort(np.minimum.reduceat(rough, groups, axis=1), axis=1)
-        cutoff = np.minimum(minima[:, k - 1] if len(groups) >= k else np.inf, radius)
-        rounding = 8 * SINGLE.eps * (len(self.with_gaps) + 4)
-        cutoff += rounding * (norms[owner - owner[0]] + np.abs(cutoff)) + 1e-30
-        cutoff[cutoff > TRUSTED_CUTOFF] = SINGLE.max
-        near = np.flatnonzero(rough <= cutoff.astype(np.float32)[:, None])
-        request, donor = np.divmod(near, len(self.ids))
-
-        total, shared = np.zeros(len(near)), np.zeros(len(near))
-        for part in batches(len(near), points.shape[1]):
-            squares = (points[owner[request[part]]] - self.points[donor[part]]) ** 2
-            total[part] = np.nancumsum(squares, axis=1)[:, -1]
-            shared[part] = (~np.isnan(squares)).sum(1)
-        distance = total / shared
-        best = np.lexsort((self.ids[donor], distance, request))[place_in_run(request) < k]
-        return request[best], donor[best], distance[best]
-
-    def search(self, queries: pa.Table, k: int) -> pa.Table:
-        """Answer each need of each query, carrying the query's other columns along.
-
-        Queries with a ``radius`` get no answer where this block has no donor that close.
-        """
-        points = to_matrix(queries["features"])
-        owner = pc.list_parent_indices(queries["needs"].combine_chunks()).to_numpy()
-        need = pc.list_flatten(queries["needs"]).to_numpy()
-        limited = "radius" in queries.column_names
-        radius = queries["radius"].to_numpy()[owner] if limited else np.full(len(owner), np.inf)
-
-        found = [(np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))]
-        for part in batches(len(need) if len(self.ids) else 0, len(self.ids), TILE_CELLS):
-            with np.errstate(divide="ignore", over="ignore"):
-                at, donor, distance = self._rank(points, owner[part], need[part], radius[part], k)
-            at += part.start
-            found.append((at, distance, self.ids[donor], self.offers[need[at], donor]))
-        request, *fields = map(np.concatenate, zip(*found))
-        lengths = np.bincount(request, minlength=len(need))
-        entries = pa.StructArray.from_arrays(fields, ["distance", "donor_id", "value"])
-
-        consumed = ["features", "needs", "radius"] if limited else ["features", "needs"]
-        answers = queries.drop_columns(consumed).take(owner).append_column("need", [need])
-        answers = answers.append_column("neighbours", ragged_lists(entries, lengths))
-        return answers.filter(lengths > 0) if limited else answers
+    def _exact_distances(self, points, point: np.ndarray, donor: np.ndarray) -> np.ndarray:
+        """The distance of each pair in double precision, summed in column order."""
+        distances = np.empty(len(donor))
+        for part in batches(len(donor), points.shape[1]):
+            squares = (points[point[part]] - self.points[donor[part]]) ** 2
+            distances[part] = np.nancumsum(squares, axis=1)[:, -1] / (~np.isnan(squares)).sum(1)
+        return distances

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from wardcast.functions.arrays import batches, to_matrix
-from wardcast.functions.distances import NEIGHBOURS_TYPE, TILE_CELLS, DonorBlock
+from wardcast.functions.distances import NEIGHBOURS_TYPE, SEARCH_COLUMNS, TILE_CELLS, DonorBlock
 from wardcast.operators.cells import partition_space
 from wardcast.operators.slicing import cogroup_in_slices
 from wardcast.operators.splitting import draw_rows
 from wardcast.runtime import checkpoint, small_frame, spread
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 16_384
 FIRST_PROBES = 2
 CALIBRATION_QUERIES = 500
 
@@ -88,7 +88,7 @@ def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
 
 
 def _answer_schema(queries: DataFrame) -> StructType:
-    carried = queries.drop("features", "needs", "radius").schema.fields
+    carried = queries.drop(*SEARCH_COLUMNS).schema.fields
     added = StructType.fromDDL(f"need int, neighbours {NEIGHBOURS_TYPE}").fields
     return StructType(carried + added)
 

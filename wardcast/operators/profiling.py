@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardcast.functions.columns import (
     cells,
@@ -26,6 +29,17 @@ MAX_MISSING = 0.40
 CATEGORICAL_FROM = 4
 CONTINUOUS_FROM = 10
 
+# A line gives either one value of a column or its counts.
+_LEVELS = pa.schema(
+    {
+        "position": pa.int32(),
+        "number": pa.float64(),
+        "text": pa.string(),
+        "n_rows": pa.int64(),
+        "n_missing": pa.int64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class ColumnProfile:
@@ -146,23 +160,55 @@ def sketch_roles(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ())
     return counted.withColumn("role", _role(F.col("n_distinct")))
 
 
+def _scan_levels(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's gap counts, and each column's values until it has shown ten."""
+    n_rows, n_missing, levels = 0, defaultdict(int), defaultdict(set)
+    for batch in incoming:
+        n_rows += len(batch)
+        for position, column in enumerate(batch.columns):
+            is_float = pa.types.is_floating(column.type)
+            present = column.filter(pc.is_finite(column)) if is_float else column.drop_null()
+            n_missing[position] += len(batch) - len(present)
+            if len(levels[position]) < CONTINUOUS_FROM:
+                # One more than ten, because 0.0 and -0.0 are two to Arrow but one to a set.
+                levels[position].update(present.unique()[: CONTINUOUS_FROM + 1].to_pylist())
+    lines = [{"position": at, "n_rows": n_rows, "n_missing": n} for at, n in n_missing.items()]
+    lines += [
+        {"position": at, "text": value}
+        if isinstance(value, str)
+        else {"position": at, "number": float(value)}
+        for at, values in levels.items()
+        for value in values
+    ]
+    yield pa.RecordBatch.from_pylist(lines, _LEVELS)
+
+
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> list[ColumnProfile]:
-    """Collect one profile per column. Values are fetched only from columns with under ten."""
-    counts = {row.column_name: row for row in sketch_roles(rows, names).collect()}
-    discrete = [name for name in names if counts[name].n_distinct < CONTINUOUS_FROM]
-    present = cells(rows, discrete).where("num_value IS NOT NULL OR text_value IS NOT NULL")
-    levels = defaultdict(list)
-    for position, number, text in present.distinct().collect():
-        levels[discrete[position]].append(text if number is None else number)
+    """Profile the columns exactly in one scan, which shuffles a few values per column and task."""
+    columns = rows.selectExpr(*(f"{quoted(name)} AS column_{at}" for at, name in enumerate(names)))
+    first_few = F.row_number().over(Window.partitionBy("position").orderBy("number", "text"))
+    merged = (
+        columns.mapInArrow(_scan_levels, from_arrow_schema(_LEVELS))
+        .groupBy("position", "number", "text")
+        .agg(F.expr("try_divide(sum(n_missing), sum(n_rows)) AS missing_ratio"))
+        .withColumn("place", first_few)
+        .where(F.col("place") <= CONTINUOUS_FROM + 1)
+    )
+    ratios, levels = defaultdict(float), defaultdict(list)
+    for position, number, text, missing_ratio, _ in merged.collect():
+        if missing_ratio is not None:
+            ratios[position] = missing_ratio
+        else:
+            levels[position].append(text if number is None else number)
     text = text_columns(rows)
     return [
         ColumnProfile(
             name,
             name in text,
-            (counts[name].n_rows - counts[name].n_present) / max(counts[name].n_rows, 1),
-            sorted(levels[name]) if name in discrete else None,
+            ratios[position],
+            sorted(levels[position]) if len(levels[position]) < CONTINUOUS_FROM else None,
         )
-        for name in names
+        for position, name in enumerate(names)
     ]
 
 

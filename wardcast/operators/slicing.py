@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardcast.runtime import broadcast_if_small, checkpoint, shuffle_partitions
+from wardcast.runtime import broadcast_if_small, checkpoint, compute_partitions
 
 
 def cogroup_in_slices(
@@ -33,8 +33,7 @@ def cogroup_in_slices(
     copied = partners.join(load, list(keys)).withColumn(
         "_slice", F.expr("explode(sequence(0L, _slices - 1))")
     )
-    # A fixed width stops adaptive execution from merging these compute-heavy partitions by size.
-    width = shuffle_partitions(rows.sparkSession)
+    width = compute_partitions(rows.sparkSession)
     left, right = (
         side.drop("_slices").repartition(width, *keys, "_slice").groupBy(*keys, "_slice")
         for side in (salted, copied)

@@ -116,6 +116,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def compute_partitions(spark: SparkSession) -> int:
+    """Return the width for a shuffle of unequal, compute-heavy groups.
+
+    Adaptive execution would merge such partitions by their bytes, which say little about the work.
+    """
+    return max(shuffle_partitions(spark), 3 * task_slots(spark))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every task slot work before a compute-heavy map; wide inputs are not shuffled."""
     slots = task_slots(rows.sparkSession)
