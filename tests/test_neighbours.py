@@ -48,6 +48,17 @@ def test_rough_shortlist_never_changes_the_result(x):
         assert listed(answer) == brute_force(x, answer["row_id"], answer["need"], 3)
 
 
+def test_mass_ties_go_to_the_lowest_ids():
+    random = np.random.default_rng(2)
+    x = np.column_stack([random.integers(2, size=2000), random.random((2000, 2))])
+    x[random.random(len(x)) < 0.3, 1:] = np.nan
+    rows = pa.table({"row_id": np.arange(len(x)), "features": to_lists(x)})
+    queries = rows[:40].append_column("needs", to_lists(np.tile([0, 2], (40, 1))))
+    block = DonorBlock(rows.take(random.permutation(len(x))))
+    for answer in block.search(queries, 5).to_pylist():
+        assert listed(answer) == brute_force(x, answer["row_id"], answer["need"], 5)
+
+
 @pytest.mark.parametrize("search", [EXACT, IN_CELLS], ids=["broadcast", "cells"])
 def test_exact_search_equals_brute_force(spark, gappy, search):
     rows = feature_rows(spark, gappy, needs=to_lists(np.tile(np.int32([0, 2]), (len(gappy), 1))))

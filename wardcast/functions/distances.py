@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +13,7 @@ from wardcast.functions.arrays import batches, place_in_run, ragged_lists, to_ma
 NEIGHBOURS_TYPE = "array<struct<distance: double, donor_id: long, value: double>>"
 SEARCH_COLUMNS = ("features", "needs", "radius")
 TILE_CELLS = 1 << 21
+MIN_TILE_ROWS = 64
 # Donors are screened in bundles of this size, by the nearest member of each.
 BUNDLE = 16
 # Rough distances are single precision. Values are clipped so that their squares stay finite, and
@@ -19,6 +22,12 @@ CLIP, TRUSTED_CUTOFF = 1e15, 1e22
 SINGLE = np.finfo(np.float32)
 
 
+def _distinct_rows(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each set of equal rows, and for every row the number of its set."""
+    as_bytes = np.ascontiguousarray(points).view(f"V{points.itemsize * points.shape[1]}")
+    return np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)[1:]
+
+
 class DonorBlock:
     """Donors laid out for matrix products.
 
@@ -35,6 +44,7 @@ class DonorBlock:
         self.offers = to_matrix(padded["offers" if "offers" in donors.schema.names else "features"])
         self.serves = np.ascontiguousarray(~np.isnan(self.offers.T) & (slots < len(donors)))
         self.bundle_serves = self.serves[:, self.bundles].any(axis=2)
+        self._lookalikes = {}
 
         self.centre = np.median(np.nan_to_num(self.points[:64]), axis=0) if len(donors) else 0.0
         values, present = self._rough(self.points)
@@ -54,8 +64,7 @@ class DonorBlock:
         need = pc.list_flatten(queries["needs"]).to_numpy()
         is_limited = "radius" in queries.schema.names
 
-        as_bytes = points.view(f"V{points.itemsize * points.shape[1]}").ravel()
-        _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+        first, copy_of = _distinct_rows(points)
         width = need.max(initial=0) + 1
         requests, request_of = np.unique(copy_of[owner] * width + need, return_inverse=True)
         radius = np.full(len(requests), 0.0 if is_limited else np.inf)
@@ -72,14 +81,16 @@ class DonorBlock:
     def _neighbours(self, points, owner, need, radius, k: int) -> pa.ListArray:
         """Each request's ``k`` nearest donors. Requests are sorted by ``owner``, their point."""
         found = [(np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))]
-        for tile in batches(len(points) if len(self.ids) else 0, len(self.ids), TILE_CELLS):
+        tile_cells = max(TILE_CELLS, MIN_TILE_ROWS * len(self.ids))
+        for tile in batches(len(points) if len(self.ids) else 0, len(self.ids), tile_cells):
             own = slice(*owner.searchsorted([tile.start, tile.stop]))
             with np.errstate(divide="ignore", over="ignore"):
                 asked = (owner[own] - tile.start, need[own], radius[own])
                 request, donor = self._shortlist(points[tile], *asked, k)
                 request += own.start
                 distance = self._exact_distances(points, owner[request], donor)
-            best = np.lexsort((self.ids[donor], distance, request))[place_in_run(request) < k]
+            order = np.lexsort((self.ids[donor], distance, request))
+            best = order[place_in_run(request[order]) < k]
             request, donor = request[best], donor[best]
             value = self.offers[donor, need[request]]
             found.append((request, distance[best], self.ids[donor], value))
@@ -103,11 +114,38 @@ class DonorBlock:
         cutoff += rounding * (norms[owner] + np.abs(cutoff)) + 1e-30
         cutoff = np.where(cutoff > TRUSTED_CUTOFF, SINGLE.max, cutoff).astype(np.float32)[:, None]
 
-        request, bundle = ((minima[owner] <= cutoff) & self.bundle_serves[need]).nonzero()
-        donors = self.bundles[bundle]
-        is_near = rough[owner[request, None], donors] <= cutoff[request]
-        is_near &= self.serves[need[request, None], donors]
-        return request.repeat(is_near.sum(axis=1)), donors[is_near]
+        is_open = (minima[owner] <= cutoff) & self.bundle_serves[need]
+        # If half of all bundles pass, a mass of donors is tied.
+        is_crowded = is_open.sum(axis=1) > max(len(self.bundles) // 2, 4 * k)
+        request, bundle = (is_open & ~is_crowded[:, None]).nonzero()
+        groups = [(request, self.bundles[bundle])]
+        alike = defaultdict(list)
+        for request in np.flatnonzero(is_crowded):
+            alike[np.isnan(points[owner[request]]).tobytes(), need[request]].append(request)
+        for (gaps, wanted), requests in alike.items():
+            groups.append((np.array(requests), self._contenders(gaps, wanted, k)[None]))
+
+        pairs = []
+        for request, donors in groups:
+            is_near = rough[owner[request, None], donors] <= cutoff[request]
+            is_near &= self.serves[need[request, None], donors]
+            near = np.broadcast_to(donors, is_near.shape)[is_near]
+            pairs.append((request.repeat(is_near.sum(axis=1)), near))
+        return tuple(map(np.concatenate, zip(*pairs)))
+
+    def _contenders(self, gaps: bytes, need: int, k: int) -> np.ndarray:
+        """Of donors that differ only where a query has ``gaps``, the ``k`` with the lowest ids.
+
+        Such donors tie for every query with those gaps, and there may be thousands of them.
+        """
+        if gaps not in self._lookalikes:
+            kind = _distinct_rows(self.points[:, ~np.frombuffer(gaps, bool)])[1]
+            order = np.lexsort((self.ids, kind))
+            self._lookalikes[gaps] = order.astype(np.int32), kind[order].astype(np.int32)
+        donors, kind = self._lookalikes[gaps]
+        serving = self.serves[need, donors]
+        donors, kind = donors[serving], kind[serving]
+        return np.concatenate([donors[:k], donors[k:][kind[k:] != kind[:-k]]])
 
     def _rough(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centred = np.clip(points - self.centre, -CLIP, CLIP)

@@ -12,7 +12,7 @@ no column are not comparable. Ties go to the lower donor id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from wardcast.operators.slicing import cogroup_in_slices
 from wardcast.operators.splitting import draw_rows
 from wardcast.runtime import checkpoint, small_frame, spread
 
+# The most numbers that one block of donors holds, however wide its rows are.
+BLOCK_VALUES = 12_000_000
 SLICE_ROWS = 16_384
 FIRST_PROBES = 2
 CALIBRATION_QUERIES = 500
@@ -42,8 +44,8 @@ class Search:
     """
 
     tolerance: float = 0.0
-    block_rows: int = 50_000
-    cell_rows: int = 4096
+    block_rows: int = 200_000
+    cell_rows: int = 16_384
 
 
 EXACT = Search()
@@ -62,7 +64,9 @@ def nearest(queries: DataFrame, donors: DataFrame, k: int, search: Search = EXAC
     ``neighbours`` lists up to ``k`` structs of distance, donor_id and value, nearest first.
     """
     donors = checkpoint(_without_surplus_copies(donors, k))
-    n_donors = donors.count()
+    values = " + ".join(f"size({name})" for name in donors.columns[1:])
+    n_donors, width = donors.selectExpr("count(*)", f"max({values})").first()
+    search = replace(search, block_rows=min(search.block_rows, BLOCK_VALUES // (width or 1)))
     if n_donors <= search.block_rows:
         return _against_broadcast(queries, donors, k)
     index = _CellIndex(donors, n_donors, k, search)
