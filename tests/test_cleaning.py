@@ -51,6 +51,11 @@ def test_cleaning_follows_each_boundary(spark):
     assert cleaned["size"][4] == "a "
 
 
+def test_a_table_of_flags_needs_no_donors(spark):
+    rows = small_frame(spark, [(1, 1), (2, None), (3, 1)], "row_id long, flag int")
+    assert by_id(Cleaner.fit(rows, ["flag"]).transform(rows), "flag").tolist() == [1, 0, 1]
+
+
 def test_sketched_counts_are_exact_near_the_role_limits(spark):
     sizes = [1, 3, 4, 9, 10, 50_000]
     rows = spark.range(100_000).selectExpr(*(f"id % {size} AS of_{size}" for size in sizes))

@@ -91,7 +91,8 @@ def test_merging_prefers_the_newest_export_and_is_repeatable(spark, tmp_path):
 def test_text_and_doubles_survive_a_round_trip_and_a_rerun(spark, tmp_path):
     marks = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "院", "NA"]
     notes = ["".join(parts) for size in (1, 2, 3) for parts in product(marks, repeat=size)]
-    rows = [(at, 1 / (at + 3), note, note) for at, note in enumerate([*notes, None, LONG_NOTE])]
+    rows = [(at, 1 / (at + 3), note, note) for at, note in enumerate([*notes, "", LONG_NOTE])]
+    rows.append((len(rows), None, None, None))
     table = small_frame(spark, rows, "row_id long, dose double, cause string, note string")
     write_csv(table.limit(3), str(tmp_path), "cohort")
     assert sorted(map(tuple, write_csv(table, str(tmp_path), "cohort").collect())) == rows

@@ -36,14 +36,18 @@ class DonorBlock:
     """
 
     def __init__(self, donors: pa.Table) -> None:
-        # The last bundles are filled up with repeats that serve no need.
-        slots = np.arange(-(-len(donors) // BUNDLE) * BUNDLE)
-        padded = donors.take(slots % max(len(donors), 1))
-        self.bundles = slots.reshape(BUNDLE, len(slots) // BUNDLE).T.copy()
-        self.ids, self.points = padded["row_id"].to_numpy(), to_matrix(padded["features"])
-        self.offers = to_matrix(padded["offers" if "offers" in donors.schema.names else "features"])
-        self.serves = np.ascontiguousarray(~np.isnan(self.offers.T) & (slots < len(donors)))
-        self.bundle_serves = self.serves[:, self.bundles].any(axis=2)
+        offers = to_matrix(donors["offers" if "offers" in donors.schema.names else "features"])
+        # Donors that serve the same needs share bundles. Repeats that serve none fill the last.
+        order = np.argsort(_distinct_rows(np.isnan(offers))[1]) if len(donors) else np.empty(0, int)
+        n_bundles = -(-len(donors) // BUNDLE)
+        self.bundles = np.arange(n_bundles)[:, None] + n_bundles * np.arange(BUNDLE)
+        turn = self.bundles.argsort(axis=None)
+        slots = order[turn % max(len(donors), 1)]
+        self.ids, self.offers = donors["row_id"].to_numpy()[slots], offers[slots]
+        self.points = to_matrix(donors["features"])[slots]
+        self.serves = np.ascontiguousarray(~np.isnan(self.offers.T) & (turn < len(donors)))
+        is_useful = self.serves[:, self.bundles].any(axis=2)
+        self.bundle_bars = np.where(is_useful, 0, np.inf).astype(np.float32, order="C")
         self._lookalikes = {}
 
         self.centre = np.median(np.nan_to_num(self.points[:64]), axis=0) if len(donors) else 0.0
@@ -101,23 +105,25 @@ class DonorBlock:
     def _shortlist(self, points, owner, need, radius, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Pair each request with every donor that may be among its ``k`` nearest."""
         rough, norms = self._rough_distances(points)
-        minima = rough.reshape(len(points), BUNDLE, -1).min(axis=1)
+        minima = rough.reshape(len(points), BUNDLE, -1).min(axis=1)[owner]
+        minima += self.bundle_bars[need]
 
         # The k-th serving donor of the nearest few bundles limits how far the true k-th can be.
         few = min(2 * k, len(self.bundles))
-        donors = self.bundles[minima.argpartition(few - 1)[:, :few]].reshape(len(points), -1)
-        distances = np.take_along_axis(rough, donors, axis=1)[owner]
-        distances[~self.serves[need[:, None], donors[owner]]] = np.inf
+        donors = self.bundles[minima.argpartition(few - 1)[:, :few]].reshape(-1, few * BUNDLE)
+        serving = self.serves[need[:, None], donors]
+        distances = np.where(serving, rough[owner[:, None], donors], np.inf)
         limit = np.sort(distances)[:, k - 1] if distances.shape[1] >= k else np.inf
         cutoff = np.minimum(limit, radius)
         rounding = 8 * SINGLE.eps * (len(self.with_gaps) + 4)
         cutoff += rounding * (norms[owner] + np.abs(cutoff)) + 1e-30
         cutoff = np.where(cutoff > TRUSTED_CUTOFF, SINGLE.max, cutoff).astype(np.float32)[:, None]
 
-        is_open = (minima[owner] <= cutoff) & self.bundle_serves[need]
-        # If half of all bundles pass, a mass of donors is tied.
-        is_crowded = is_open.sum(axis=1) > max(len(self.bundles) // 2, 4 * k)
-        request, bundle = (is_open & ~is_crowded[:, None]).nonzero()
+        is_open = minima <= cutoff
+        # If a good part of all bundles pass, a mass of donors is tied.
+        is_crowded = is_open.sum(axis=1) > max(len(self.bundles) // 8, 4 * k)
+        is_open[is_crowded] = False
+        request, bundle = np.divmod(np.flatnonzero(is_open), len(self.bundles))
         groups = [(request, self.bundles[bundle])]
         alike = defaultdict(list)
         for request in np.flatnonzero(is_crowded):

@@ -101,8 +101,9 @@ def _against_broadcast(queries: DataFrame, donors: DataFrame, k: int) -> DataFra
     shared = queries.sparkSession.sparkContext.broadcast(donors.toArrow())
 
     def answer(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = DonorBlock(shared.value)
-        for batch in incoming:
+        block = None
+        for batch in filter(len, incoming):
+            block = block or DonorBlock(shared.value)
             yield from block.search(pa.table(batch), k).to_batches()
 
     return spread(queries).mapInArrow(answer, _answer_schema(queries))

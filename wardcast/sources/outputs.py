@@ -18,7 +18,7 @@ from wardcast.functions.columns import quoted, union_all
 from wardcast.runtime import checkpoint, concurrently, output_folder
 from wardcast.sources.storage import is_complete
 
-# RFC 4180 quoting, with nothing trimmed. Only an empty field is missing.
+# RFC 4180 quoting, with nothing trimmed.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -46,11 +46,15 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write headed UTF-8 CSV, one file per task, and return the table as it reads back."""
-    path = child_path(folder, name)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue="").csv(path)
-    reader = rows.sparkSession.read.schema(rows.schema)
+def write_csv(rows: DataFrame, folder: str, name: str, keep_empty_text: bool = True) -> DataFrame:
+    """Write headed UTF-8 CSV, one file per task, and return the table as it reads back.
+
+    Null is an empty field. Empty text is a pair of quotes, or is written as null if not kept.
+    """
+    path, empty_text = child_path(folder, name), '""' if keep_empty_text else ""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue=empty_text).csv(path)
+    # The reader also takes any text equal to its null marker for null, so the marker is unique.
+    reader = rows.sparkSession.read.schema(rows.schema).option("nullValue", uuid.uuid4().hex)
     return reader.options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
