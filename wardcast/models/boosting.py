@@ -11,6 +11,7 @@ from abc import abstractmethod
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 from typing import ClassVar
 
 import numpy as np
@@ -23,6 +24,7 @@ from wardcast.models.trees import (
     LEAF,
     NODE,
     PLACE_BITS,
+    StumpVote,
     TreeModel,
     Trees,
     child_keys,
@@ -35,6 +37,8 @@ BINS = 32
 TREES_PER_REFRESH = 10
 # A level takes less time on this many blocks than it takes to start a Spark job.
 MERGED_BLOCKS = 16
+# The most fits whose margins are stored with one copy of a block.
+FITS_PER_LANE = 32
 MIN_RELATIVE_GAIN = 1e-10
 
 
@@ -47,6 +51,7 @@ class _Booster(CompactClassifier):
 
     ridge: ClassVar[float] = 0.0
     min_child: ClassVar[float] = 1.0
+    model_type: ClassVar[type[TreeModel]] = TreeModel
 
     @abstractmethod
     def _statistics(self, margin: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
@@ -74,7 +79,9 @@ class _Booster(CompactClassifier):
             _Boosting(run.settings, run.sample, cuts[run.sample.held_out], rounds).run
             for run, rounds in longest.items()
         ]
-        models = dict(zip(longest, run_fits(train, fits, any_resampled(trials), MERGED_BLOCKS)))
+        lanes = ceil(len(fits) / FITS_PER_LANE)
+        fitted = run_fits(train, fits, any_resampled(trials), MERGED_BLOCKS, lanes)
+        models = dict(zip(longest, fitted))
         return [models[run].first(trial.settings.rounds) for run, trial in zip(runs, trials)]
 
 
@@ -119,6 +126,7 @@ class AdaBoost(_Booster):
     """Gini stumps on reweighted rows (Freund and Schapire, 1997); the vote is read as log-odds."""
 
     min_child = 1e-300
+    model_type = StumpVote
     depth = 1
 
     rounds: int = 50
@@ -167,7 +175,7 @@ class _Boosting:
         inner = nodes["feature"] != LEAF
         bins = nodes["threshold"][inner].astype(int)
         nodes["threshold"][inner] = self.cuts[nodes["feature"][inner], bins]
-        return TreeModel(Trees.from_nodes(nodes), True, intercept)
+        return self.settings.model_type(Trees.from_nodes(nodes), True, intercept)
 
     def _grow(self, number: int, recent: dict[int, np.ndarray]) -> Generator:
         """Grow one tree and return its nodes with their summed statistics."""

@@ -53,7 +53,7 @@ class NetworkModel(CompactModel):
         return logistic(self.forward(x, steady_product)[-1][:, 0])
 
     def labels(self, x: np.ndarray) -> np.ndarray:
-        return self.forward(x)[-1][:, 0] > 0
+        return logistic(self.forward(x)[-1][:, 0]) > 0.5
 
     def inputs(self, n_features: int) -> np.ndarray:
         return np.flatnonzero(self.weights[0].any(axis=1))

@@ -24,7 +24,6 @@ from wardcast.runtime import checkpoint
 
 # The most partial sums that one task adds up, or that are collected without a shuffle.
 FAN_IN = 64
-FITS_PER_LANE = 32
 RESULTS = "fit long, part long, result binary"
 
 
@@ -50,14 +49,19 @@ Fit = Callable[[], Generator[Sum | Remember, Any, Any]]
 
 
 def run_fits(
-    train: TrainingSet, fits: Sequence[Fit], for_resampling: bool, merge_up_to: int = 1
+    train: TrainingSet,
+    fits: Sequence[Fit],
+    for_resampling: bool,
+    merge_up_to: int = 1,
+    min_lanes: int = 1,
 ) -> list:
     """Run the fits to their ends and return their results in order.
 
     A method whose many steps are cheap can ask to treat ``merge_up_to`` blocks as a single one.
+    One that remembers values per row bounds a task's memory through ``min_lanes``.
     """
     n_blocks = train.n_blocks if train.n_blocks > merge_up_to else 1
-    lanes = max(train.lanes_for(len(fits), n_blocks), ceil(len(fits) / FITS_PER_LANE))
+    lanes = max(train.lanes_for(len(fits), n_blocks), min_lanes)
     blocks = train.blocks(n_blocks, lanes, for_resampling)
     if n_blocks == 1:
         results = _run_beside_block(blocks, lanes, fits)

@@ -156,3 +156,8 @@ class SingleTreeModel(TreeModel):
 
     def outputs(self, x: np.ndarray) -> dict[str, np.ndarray]:
         return super().outputs(x) | {"leaf_id": self.trees.leaves(x)[:, 0]}
+
+
+@dataclass(frozen=True)
+class StumpVote(TreeModel):
+    """Stumps grown on reweighted rows, whose covers therefore do not describe the population."""

@@ -9,12 +9,22 @@ from wardcast.operators.splitting import Sites
 from wardcast.plans import cohort
 from wardcast.runtime import output_folder
 from wardcast.sources import deliveries
+from wardcast.sources.csv_files import read_lines
 from wardcast.sources.tables import ADMISSIONS, read_table
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the delivered lines into a typed table and set the invalid records aside."""
-    lines = read_table(spark, data_dir, "export_lines")
+def csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Load the delivered lines, or else CSV ``files``, into a typed table; set bad lines aside."""
+    if files:
+        lines = read_lines(spark, files, encoding)
+    else:
+        lines = read_table(spark, data_dir, "export_lines")
     return pack_numeric_features(cohort.ingest(lines, output_folder(spark, output)))
 
 
