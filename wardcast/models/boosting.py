@@ -178,7 +178,10 @@ class _Boosting:
         return self.settings.model_type(Trees.from_nodes(nodes), True, intercept)
 
     def _grow(self, number: int, recent: dict[int, np.ndarray]) -> Generator:
-        """Grow one tree and return its nodes with their summed statistics."""
+        """Grow one tree and return its nodes with their summed statistics.
+
+        A node is open if it is neither too deep nor too light to split.
+        """
         keys, is_open = np.array([number << PLACE_BITS | 1]), np.array([True])
         tiers, sums, moves = [], [], ()
         while len(keys):
@@ -193,7 +196,8 @@ class _Boosting:
             parents = np.flatnonzero(is_open)[splits]
             for name, found in (("feature", feature), ("threshold", cut), ("gain", gain)):
                 nodes[name][parents] = found[splits]
-            sums += [] if moves else [sides.sum(axis=2)]
+            if not moves:
+                sums.append(sides.sum(axis=2))
             sums.append(sides[:, splits].reshape(len(sides), -1))
 
             keys = child_keys(keys[parents])

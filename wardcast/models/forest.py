@@ -11,6 +11,7 @@ and otherwise several, which then share one copy of the rows.
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -42,7 +43,7 @@ from wardcast.models.trees import (
     shares,
 )
 from wardcast.operators.slicing import cogroup_in_slices
-from wardcast.runtime import SEED, checkpoint, shuffle_partitions, task_slots
+from wardcast.runtime import SEED, checkpoint, compute_partitions, task_slots
 
 SUBTREE_ROWS = 1 << 18
 # Bounds on the rows times trees of one grove, and on the bytes of a forest that is broadcast.
@@ -58,7 +59,10 @@ VOTE_UNIT = 2**48
 
 @dataclass(frozen=True)
 class _Bagged(Classifier):
-    """Trees grown until pure, ``depth`` (None for the most, 30) or under ``min_split`` rows."""
+    """Trees grown until pure, ``depth`` (None for the most, 30) or under ``min_split`` rows.
+
+    Subclasses give their number of ``trees``. A task finishes nodes of up to ``subtree_rows``.
+    """
 
     depth: int | None = None
     min_split: int = 2
@@ -69,6 +73,14 @@ class _Bagged(Classifier):
         if (self.depth or 0) > MAX_DEPTH or self.subtree_rows > MAX_SUBTREE_ROWS:
             raise ValueError(f"depth is at most {MAX_DEPTH} and subtree_rows {MAX_SUBTREE_ROWS}")
 
+    @abstractmethod
+    def _offered(self, n_features: int) -> int:
+        """How many features a split chooses from."""
+
+    @abstractmethod
+    def _weigh(self, sample: Sample, trees: int, block: Block) -> np.ndarray:
+        """The weights of the block's rows in each tree."""
+
     @property
     def _pruning(self) -> _Pruning:
         return _Pruning(self.trees, MAX_DEPTH if self.depth is None else self.depth, self.min_split)
@@ -104,42 +116,27 @@ class _Bagged(Classifier):
     def _grow(
         self, train: TrainingSet, samples: list[Sample], prunings: list[_Pruning]
     ) -> ForestTable:
+        """Grow one forest per sample, large enough to contain each of the prunings."""
         trees = max(pruning.trees for pruning in prunings)
         rule = GrowthRule(
             max(pruning.depth for pruning in prunings),
             min(pruning.min_split for pruning in prunings),
             self._offered(train.n_features),
         )
-        has_crowns = train.n_rows > self.subtree_rows
-        busy = ceil(trees / ceil(task_slots(train.spark) / len(samples)))
-        grove_size = 1 if has_crowns else max(1, min(GROVE_CASES // train.n_rows, busy))
-        groves = ceil(trees / grove_size)
-
         rows = train.weighted([partial(self._weigh, sample, trees) for sample in samples])
-        if has_crowns:
+        if train.n_rows > self.subtree_rows:
+            grove_size = 1
             cuts = [cut_points(train.pilot(sample), crowns.BINS) for sample in samples]
-            rows = checkpoint(crowns.with_bins(rows, cuts))
-        cases = (
-            rows.withColumn("tree", F.expr(f"explode(sequence(0, {trees - 1}, {grove_size}))"))
-            .withColumn("grove", F.expr(f"fit * {groves} + tree div {grove_size}"))
-            .withColumn("weights", F.expr(f"slice(weights, tree + 1, {grove_size})"))
-            .where("array_max(weights) > 0")
-            .drop("fit", "row_id")
-        )
-        if has_crowns:
+            cases = _per_grove(checkpoint(crowns.with_bins(rows, cuts)), trees, grove_size)
             limits = (train.n_features, self.subtree_rows, self.seed)
             crown, cases = crowns.grow_crown(cases, rule, *limits)
         else:
-            crown, cases = [], crowns.descend(cases)
-
-        width = max(shuffle_partitions(train.spark), min(groves * len(samples), 1000))
-        spot = F.pmod(F.col("grove") + F.pmod(F.xxhash64("node"), width), width).cast("int")
-        pieces = (
-            cases.withColumn("spot", spot)
-            .repartitionById(width, "spot")
-            .groupBy("spot", *NODE_KEYS)
-            .applyInArrow(lambda group: _grow_piece(group, rule, self.seed), PIECES)
-        )
+            per_slot = ceil(trees / ceil(task_slots(train.spark) / len(samples)))
+            grove_size = max(1, min(GROVE_CASES // train.n_rows, per_slot))
+            crown, cases = [], crowns.descend(_per_grove(rows, trees, grove_size))
+
+        groves = ceil(trees / grove_size)
+        pieces = _grow_pieces(cases, groves * len(samples), rule, self.seed)
         return ForestTable(checkpoint(pieces), crown, trees, groves)
 
 
@@ -149,6 +146,9 @@ class DecisionTree(_Bagged):
 
     trees = 1
 
+    # Smaller subtrees than a forest's, because a single tree has no other source of parallelism.
+    subtree_rows: int = SUBTREE_ROWS // 8
+
     def _offered(self, n_features: int) -> int:
         return n_features
 
@@ -260,6 +260,29 @@ def unpack_pieces(incoming: Iterator[pa.RecordBatch]) -> Iterator[Trees]:
             yield Trees.from_nodes(np.frombuffer(packed.as_py(), NODE))
 
 
+def _per_grove(rows: DataFrame, trees: int, size: int) -> DataFrame:
+    """Each weighted row once per ``grove`` that uses it; ``tree`` is the grove's first."""
+    return (
+        rows.withColumn("tree", F.expr(f"explode(sequence(0, {trees - 1}, {size}))"))
+        .withColumn("grove", F.expr(f"fit * {ceil(trees / size)} + tree div {size}"))
+        .withColumn("weights", F.expr(f"slice(weights, tree + 1, {size})"))
+        .where("array_max(weights) > 0")
+        .drop("fit", "row_id")
+    )
+
+
+def _grow_pieces(cases: DataFrame, n_groves: int, rule: GrowthRule, seed: int) -> DataFrame:
+    """Grow each grove below each node. Groves are dealt to partitions in turn, to even the load."""
+    width = max(compute_partitions(cases.sparkSession), n_groves)
+    spot = F.pmod(F.col("grove") + F.pmod(F.xxhash64("node"), width), width).cast("int")
+    return (
+        cases.withColumn("spot", spot)
+        .repartitionById(width, "spot")
+        .groupBy("spot", *NODE_KEYS)
+        .applyInArrow(lambda group: _grow_piece(group, rule, seed), PIECES)
+    )
+
+
 def _grow_piece(group: pa.Table, rule: GrowthRule, seed: int) -> pa.Table:
     """Grow a grove below one node. Below a crown, one row of the group describes that node."""
     grove, node, tree = (group[name][0].as_py() for name in ("grove", "node", "tree"))

@@ -44,8 +44,5 @@ class LogisticRegression(CompactClassifier):
     def fit_trials(
         cls, train: TrainingSet, trials: Sequence[Trial], labels_only: bool = False
     ) -> list[LinearModel]:
-        fits = [
-            partial(minimize, trial.sample.examples, train.n_features, trial.settings.C)
-            for trial in trials
-        ]
+        fits = [partial(minimize, trial.sample.examples, trial.settings.C) for trial in trials]
         return [LinearModel(*found) for found in run_fits(train, fits, any_resampled(trials))]

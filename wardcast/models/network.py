@@ -26,6 +26,8 @@ MOMENTUM, SQUARE_DECAY, ADAM_FLOOR = 0.9, 0.999, 1e-8
 PATIENCE, LOSS_TOLERANCE = 10, 1e-4
 # Blocks are averaged after about this many minibatches, and at least every ``PATIENCE`` epochs.
 LOCAL_STEPS = 500
+# Training is in single precision, where squared gradients of larger inputs would overflow.
+LARGEST_INPUT = 1e15
 
 
 @dataclass(frozen=True)
@@ -121,15 +123,17 @@ class NeuralNetwork(CompactClassifier):
     ) -> np.ndarray:
         """Train on one block; return 1, the epochs' losses and the state, all times its rows."""
         rows = np.repeat(np.arange(len(block.labels)), sample.weights(block))
-        x, y = block.features.astype(np.float32), block.labels.astype(np.float32)[:, None]
+        x = block.features.clip(-LARGEST_INPUT, LARGEST_INPUT).astype(np.float32)
+        y = block.labels.astype(np.float32)[:, None]
         state, gradient = state.copy(), np.zeros_like(state[0])
         network, slopes = self._view(state[0], x.shape[1]), self._view(gradient, x.shape[1])
         starts, losses = range(0, len(rows), BATCH_ROWS), np.zeros(len(epochs))
         for at, epoch in enumerate(epochs):
             order = generator(self.seed, epoch, block.number).permutation(rows)
+            inputs, targets = x.take(order, axis=0), y[order]
             for step, start in enumerate(starts, 1 + epoch * len(starts)):
-                batch = order[start : start + BATCH_ROWS]
-                losses[at] += self._backpropagate(network, slopes, x[batch], y[batch])
+                batch = slice(start, start + BATCH_ROWS)
+                losses[at] += self._backpropagate(network, slopes, inputs[batch], targets[batch])
                 self._update(state, gradient, step)
             # Unused units decay toward subnormal numbers, on which arithmetic is very slow.
             state[np.abs(state) < 1e-20] = 0

@@ -7,6 +7,7 @@ duality gap shows the hinge objective to be near its minimum.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Generator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,7 +22,7 @@ MAX_STEPS = 200
 LOGISTIC_TOLERANCE = 1e-10
 HINGE_TOLERANCE = 2e-3
 COOLING = 0.4
-SHORTER_STEPS = 0.5 ** np.arange(1, 25)
+SHORTER_STEPS = np.append(0.5 ** np.arange(1, 50), 0)
 
 # Gives a block's design matrix, its 0/1 labels and its row weights.
 Examples = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -29,16 +30,21 @@ Examples = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class _Loss:
-    """The softplus of ``target`` less the signed margin: logistic at 0, a smooth hinge at 1."""
+    """The softplus of ``target`` less the signed margin: logistic at 0, a smooth hinge at 1.
+
+    Rows are taken relative to ``centre``, which keeps the Hessian well conditioned.
+    """
 
     examples: Examples
+    centre: np.ndarray
     target: float
     temperature: float = 1.0
 
     def _rows(self, block: Block, memo: dict) -> tuple[np.ndarray, np.ndarray]:
         if "signed" not in memo:
-            x, labels, weights = self.examples(block)
-            memo["signed"] = np.column_stack([x, np.ones(len(x))]) * (2.0 * labels - 1)[:, None]
+            x, labels, weights = memo.pop("examples", None) or self.examples(block)
+            design = np.column_stack([x - self.centre, np.ones(len(x))])
+            memo["signed"] = design * (2.0 * labels - 1)[:, None]
             memo["weights"] = weights.astype(float)
         return memo["signed"], memo["weights"]
 
@@ -63,6 +69,12 @@ class _Loss:
         return self.temperature * np.logaddexp(0, excess) @ weights
 
 
+def _typical_row(examples: Examples, block: Block, memo: dict) -> np.ndarray:
+    """The median of the block's first rows and a count of 1, or zeros if it has no rows."""
+    x = memo.setdefault("examples", examples(block))[0]
+    return np.append(np.median(x[:100], axis=0), 1) if len(x) else np.zeros(x.shape[1] + 1)
+
+
 def _penalty(coefficients: np.ndarray) -> np.ndarray:
     return (coefficients[..., :-1] ** 2).sum(axis=-1) / 2
 
@@ -73,20 +85,22 @@ def _newton_step(at: np.ndarray, c: float, sums: np.ndarray) -> tuple:
     penalised = np.append(np.ones(width - 1), 0)
     gradient = c * sums[2 : 2 + width] + penalised * at
     hessian = c * sums[2 + width :].reshape(width, width)
-    hessian += np.diag(penalised + 1e-13 * np.diag(hessian) + 1e-6 * min(c, 1))
+    hessian += np.diag(penalised + 1e-13 * np.diag(hessian) + 1e-12 * c)
     step = -np.linalg.solve(hessian, gradient)
     return c * sums[0] + _penalty(at), c * sums[1], step, -gradient @ step
 
 
 def minimize(
-    examples: Examples, width: int, c: float, hinge: bool = False
+    examples: Examples, c: float, hinge: bool = False
 ) -> Generator[Sum, tuple, tuple[np.ndarray, float]]:
     """Find the weights and free intercept that minimise ``|weights|^2 / 2 + c * summed loss``."""
 
     def inspect(point: np.ndarray) -> Sum:
         return Sum(partial(loss.derivatives, point), partial(_newton_step, point, c))
 
-    loss, at = _Loss(examples, float(hinge)), np.zeros(width + 1)
+    medians = yield Sum(partial(_typical_row, examples))
+    loss = _Loss(examples, medians[:-1] / max(medians[-1], 1), float(hinge))
+    at = np.zeros(len(medians))
     objective, gap, step, promise = yield inspect(at)
     for _ in range(MAX_STEPS):
         if not hinge and promise <= LOGISTIC_TOLERANCE * c:
@@ -107,5 +121,5 @@ def minimize(
         at = at + step
         objective, gap, step, promise = outcome
     else:
-        raise ArithmeticError(f"No convergence in {MAX_STEPS} Newton steps; scale the features")
-    return at[:-1], float(at[-1])
+        warnings.warn(f"No convergence in {MAX_STEPS} steps; scale the features", stacklevel=1)
+    return at[:-1], float(at[-1] - at[:-1] @ loss.centre)

@@ -11,6 +11,7 @@ from wardcast.models.trees import LEAF, NODE, child_keys, midpoint, place_of
 
 # A case is sorted as one integer: node and offered feature, value rank, weight, label.
 RANK_BITS, CASE_BITS = 22, 8
+RUN_SHIFT = RANK_BITS + CASE_BITS
 MAX_SUBTREE_ROWS = 1 << RANK_BITS
 
 
@@ -59,8 +60,21 @@ def _feature_order(keys: np.ndarray, n_features: int, seed: int) -> np.ndarray:
     return bits.argsort(axis=1)
 
 
-def _split_level(keys, node, row, case, ranks, ordered, rule: GrowthRule, seed: int) -> np.ndarray:
-    """Describe the nodes of one level, and choose the best split of those that may split."""
+def _split_level(
+    keys: np.ndarray,
+    node: np.ndarray,
+    row: np.ndarray,
+    case: np.ndarray,
+    ranks: np.ndarray,
+    ordered: np.ndarray,
+    rule: GrowthRule,
+    seed: int,
+) -> np.ndarray:
+    """Describe the nodes of one level, and choose the best split of those that may split.
+
+    ``node``, ``row`` and ``case`` (weight and label) run over the rows in those nodes. ``ranks``
+    gives each cell's place in ``ordered``, the sorted values of its feature.
+    """
     cover = np.bincount(node, case >> 1, len(keys))
     positives = np.bincount(node, (case >> 1) * (case & 1), len(keys))
     nodes = np.zeros(len(keys), NODE)
@@ -88,17 +102,19 @@ def _split_level(keys, node, row, case, ranks, ordered, rule: GrowthRule, seed:
     return nodes
 
 
-def _best_cuts(node, rank, case, cover, positives) -> tuple:
+def _best_cuts(
+    node: np.ndarray, rank: np.ndarray, case: np.ndarray, cover: np.ndarray, positives: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """For each node that has a cut: itself, the offered slot, the ranks astride it, its worth.
 
     Worth is the sum of positives^2 / rows over both sides, which rises as Gini impurity falls.
     """
     slots = rank.shape[1]
     packed = rank << CASE_BITS
-    packed += (node * slots << RANK_BITS + CASE_BITS | case)[:, None]
-    packed += np.arange(slots) << RANK_BITS + CASE_BITS
+    packed += ((node * slots) << RUN_SHIFT | case)[:, None]
+    packed += np.arange(slots) << RUN_SHIFT
     packed = np.sort(packed, axis=None)
-    run, value = packed >> RANK_BITS + CASE_BITS, packed >> CASE_BITS
+    run, value = packed >> RUN_SHIFT, packed >> CASE_BITS
     cuts = np.flatnonzero((value[1:] != value[:-1]) & (run[1:] == run[:-1]))
     run = run[cuts]
 
@@ -107,7 +123,7 @@ def _best_cuts(node, rank, case, cover, positives) -> tuple:
         run_ends = np.concatenate([[0], totals.repeat(slots).cumsum()])
         return so_far - run_ends[run], run_ends[1:][run] - so_far
 
-    weight = (packed & (1 << CASE_BITS) - 1) >> 1
+    weight = (packed & ((1 << CASE_BITS) - 1)) >> 1
     left_rows, right_rows = sides(weight, cover)
     left_positives, right_positives = sides(weight * (packed & 1), positives)
     worth = left_positives**2 / left_rows + right_positives**2 / right_rows
@@ -117,5 +133,5 @@ def _best_cuts(node, rank, case, cover, positives) -> tuple:
     peaks = np.maximum.reduceat(worth, edges[at])
     winners = np.flatnonzero(worth == peaks.repeat(np.diff(edges)[at]))
     best = winners[winners.searchsorted(edges[at])]
-    lower, upper = (value[cuts[best] + side] & MAX_SUBTREE_ROWS - 1 for side in (0, 1))
+    lower, upper = (value[cuts[best] + side] % MAX_SUBTREE_ROWS for side in (0, 1))
     return at, run[best] % slots, lower, upper, peaks

@@ -7,9 +7,9 @@ Probabilities are a logistic function of the margin, fitted to held-out margins
 
 from __future__ import annotations
 
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 
@@ -26,31 +26,32 @@ MIN_SLOPE = 1e-3
 
 
 def _radial(x: np.ndarray, landmarks: np.ndarray, gamma: float, product=np.matmul) -> np.ndarray:
-    x, landmarks = x - landmarks[0], landmarks - landmarks[0]
-    exponent = product(x, 2 * gamma * landmarks.T)
+    """The kernel of each row with each landmark."""
+    centre = np.median(landmarks[:15], axis=0)
+    x, landmarks = x - centre, landmarks - centre
+    exponent = product(x, 2 * gamma * np.ascontiguousarray(landmarks.T))
     exponent -= gamma * (x**2).sum(axis=1)[:, None]
     exponent -= gamma * (landmarks**2).sum(axis=1)
     # The floor keeps results out of the subnormal range, where arithmetic is very slow.
-    return np.exp(np.maximum(exponent, -200, out=exponent), out=exponent)
+    return np.exp(exponent.clip(-200, 0, out=exponent), out=exponent)
 
 
 @dataclass(frozen=True)
-class _Basis:
-    """The coordinates in which the classifier is linear; the features if there are no landmarks."""
+class _Landmarks:
+    """Maps rows to coordinates whose dot products approximate the radial kernel."""
 
-    landmarks: np.ndarray | None
+    rows: np.ndarray
     gamma: float
+    whitening: np.ndarray
 
-    @cached_property
-    def whitening(self) -> np.ndarray:
-        values, vectors = np.linalg.eigh(_radial(self.landmarks, self.landmarks, self.gamma))
+    @classmethod
+    def at(cls, rows: np.ndarray, gamma: float) -> _Landmarks:
+        values, vectors = np.linalg.eigh(_radial(rows, rows, gamma))
         kept = values > 1e-9 * values[-1]
-        return vectors[:, kept] / np.sqrt(values[kept])
+        return cls(rows, gamma, vectors[:, kept] / np.sqrt(values[kept]))
 
     def expand(self, x: np.ndarray) -> np.ndarray:
-        if self.landmarks is None:
-            return x
-        return _radial(x, self.landmarks, self.gamma) @ self.whitening
+        return _radial(x, self.rows, self.gamma) @ self.whitening
 
 
 @dataclass(frozen=True)
@@ -134,10 +135,10 @@ class SupportVectorMachine(CompactClassifier):
         return [calibrated[trial] for trial in trials]
 
 
-def _pilot(train: TrainingSet, trial: Trial) -> np.ndarray:
-    """Random rows to serve as landmarks; a linear kernel needs only their width."""
+def _pilot(train: TrainingSet, trial: Trial) -> np.ndarray | None:
+    """Random rows to serve as landmarks, if the kernel needs them."""
     if trial.settings.kernel == "linear":
-        return np.zeros((1, train.n_features))
+        return None
     return train.pilot(trial.sample)[: trial.settings.landmarks]
 
 
@@ -151,27 +152,27 @@ def _value_moments(sample: Sample, centre: float, block: Block, memo: dict) -> n
     return np.array([weights @ ((x - centre) ** power).mean(axis=1) for power in range(3)])
 
 
-def _expanded(sample: Sample, left_out: int | None, basis: _Basis, block: Block) -> tuple:
+def _expanded(sample: Sample, left_out: int | None, expand: Callable, block: Block) -> tuple:
     x, labels, weights = sample.examples(block)
     kept = _calibration_folds(labels) != left_out
-    return basis.expand(x[kept]), labels[kept], weights[kept]
+    return expand(x[kept]), labels[kept], weights[kept]
+
 
+def _fit_margin(trial: Trial, left_out: int | None, pilot: np.ndarray | None) -> Generator:
+    """Fit the margin on the trial's sample, less one calibration fold if that is given."""
+    settings, examples = trial.settings, partial(_expanded, trial.sample, left_out)
+    if settings.kernel == "linear":
+        found = yield from minimize(partial(examples, np.asarray), settings.C, hinge=True)
+        return MarginModel(*found)
 
-def _fit_margin(trial: Trial, left_out: int | None, pilot: np.ndarray) -> Generator:
-    settings, width = trial.settings, pilot.shape[1]
     gamma = settings.gamma
     if gamma is None:
         count, total, squares = yield Sum(partial(_value_moments, trial.sample, pilot.mean()))
         variance = squares / count - (total / count) ** 2
-        gamma = float(1 / (width * variance)) if variance > 0 else 1.0
-
-    is_radial = settings.kernel == "rbf"
-    basis = _Basis(pilot if is_radial else None, gamma)
-    width = basis.whitening.shape[1] if is_radial else width
-    examples = partial(_expanded, trial.sample, left_out, basis)
-    weights, intercept = yield from minimize(examples, width, settings.C, hinge=True)
-    weights = basis.whitening @ weights if is_radial else weights
-    return MarginModel(weights, intercept, basis.landmarks, gamma)
+        gamma = float(1 / (pilot.shape[1] * variance)) if variance > 0 else 1.0
+    basis = _Landmarks.at(pilot, gamma)
+    weights, offset = yield from minimize(partial(examples, basis.expand), settings.C, hinge=True)
+    return MarginModel(basis.whitening @ weights, offset, pilot, gamma)
 
 
 def _held_out_margins(

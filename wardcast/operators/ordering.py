@@ -43,8 +43,8 @@ def with_range_buckets(rows: DataFrame, order: Column, like: DataFrame | None =
     count = _bucket_count(rows.sparkSession)
     shares = F.expr(f"from_json('{[step / count for step in range(1, count)]}', 'array<double>')")
     quantiles = F.percentile_approx(order.cast("double"), shares, 4 * count)
-    edges = (rows if like is None else like).agg(quantiles).first()[0] or [0.0]
-    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    edges = (rows if like is None else like).agg(quantiles).first()[0] or []
+    splits = sorted({-math.inf, 0.0, *edges, math.inf})
     bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=BUCKET)
     # Adding zero keeps -0.0 and 0.0, which sort as equal, in one bucket.
     return bucketizer.transform(rows.withColumn("_place", order + 0.0)).drop("_place")

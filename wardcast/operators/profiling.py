@@ -104,7 +104,8 @@ def positive_rates(rows: DataFrame, sites: Sites = Sites(), label: str = "label"
     """Count positives per study site, empty sites too. Unlabelled rows count as not positive."""
     site = quoted(sites.column)
     members = rows.where(sites.in_study()).select(site, outcome(label).alias("outcome"))
-    listed = small_frame(rows.sparkSession, [(code,) for code in sites.study], f"{site} int")
+    codes = [(code,) for code in sites.study]
+    listed = small_frame(rows.sparkSession, codes, f"{site} {dict(rows.dtypes)[sites.column]}")
     return (
         members.unionByName(listed, allowMissingColumns=True)
         .groupBy(site)
