@@ -16,7 +16,7 @@ from wardcast.queries import deliveries, explanations, profiles, sampling, score
 
 
 def physical_plan(rows, capsys) -> str:
-    rows.explain("formatted")
+    rows.explain()
     return capsys.readouterr().out
 
 
@@ -33,9 +33,11 @@ def physical_plan(rows, capsys) -> str:
         scores.roc_curve,
     ],
 )
-def test_no_cross_join_row_udf_or_single_partition(spark, tiny_data, capsys, job):
-    slow = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition"
-    assert not re.search(slow, physical_plan(job(spark, tiny_data), capsys))
+def test_no_cross_join_or_row_udf_and_only_totals_in_one_partition(spark, tiny_data, capsys, job):
+    plan = physical_plan(job(spark, tiny_data), capsys)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert re.search(rf"HashAggregate\(keys=\[{ordering.BUCKET}#\w+\]", gathered)
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_data, capsys):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.columns import random_bits
@@ -26,11 +26,6 @@ def _bucket_count(spark: SparkSession) -> int:
     return min(BUCKETS_PER_PARTITION * shuffle_partitions(spark), MAX_BUCKETS)
 
 
-def _per_group(keys: Sequence[str], never_null: str) -> WindowSpec:
-    """A window over each group of a summary table; without keys, all of it is one group."""
-    return Window.partitionBy(*keys or [F.col(never_null).isNull()])
-
-
 def with_range_buckets(rows: DataFrame, order: Column, like: DataFrame | None = None) -> DataFrame:
     """Add a bucket that rises with the numeric ``order`` and holds an even share of the rows.
 
@@ -63,7 +58,8 @@ def running_sums(
     null. With ``peek``, the column ``following`` holds its value in the group's next row.
     """
     rows = rows.withColumn("_order", order)
-    across = _per_group(keys, BUCKET).orderBy(BUCKET)
+    # This window sees one summary row per bucket, so its size does not depend on the data.
+    across = Window.partitionBy(*keys).orderBy(BUCKET)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within = Window.partitionBy(BUCKET, *keys).orderBy("_order")
@@ -117,7 +113,7 @@ def rank_report(
     Nulls come last. Values within ``TIE_TOLERANCE`` of each other are ordered by ``tie_break``,
     so rounding in a distributed sum cannot change the ranking.
     """
-    group = _per_group(keys, tie_break)
+    group = Window.partitionBy(*keys)
     falling = group.orderBy(value.desc_nulls_last(), tie_break)
     ties_previous = F.lag(value).over(falling) - value <= TIE_TOLERANCE
     return (
