@@ -12,7 +12,7 @@ from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
@@ -148,6 +148,17 @@ class AdaBoost(_Booster):
         return 1e-12 < error < 0.5
 
 
+class _Move(NamedTuple):
+    """How a level sends rows on: per open node, the split and both children's slots.
+
+    Open nodes are numbered by slot within their level. Slot -1 settles a row in a leaf.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    slots: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Boosting:
     """One fit. While it runs, a tree's thresholds are bin numbers."""
@@ -205,7 +216,7 @@ class _Boosting:
             is_open &= len(tiers) < self.settings.depth
             slots = np.full((len(splits), 2), -1)
             slots[splits] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
-            moves += ((feature, cut, slots.ravel()),)
+            moves += (_Move(feature, cut, slots),)
         nodes, sums = np.concatenate(tiers, dtype=NODE), np.hstack(sums)
         nodes["cover"] = sums[1]
         return nodes, sums
@@ -228,32 +239,23 @@ class _Boosting:
             memo.pop("open", None)
 
     def _histogram(
-        self, recent: dict, moves: tuple, n_open: int, block: Block, memo: dict
+        self, recent: dict, moves: tuple[_Move, ...], n_open: int, block: Block, memo: dict
     ) -> np.ndarray:
-        """Sum the statistics of the block's rows by open node, feature and bin.
-
-        ``moves`` gives each earlier level's features, cuts, and next slots; -1 settles a row.
-        """
+        """Sum the statistics of the block's rows by open node, feature and bin."""
         self._add_trees(recent, block, memo)
         if "open" not in memo:
             rows = np.flatnonzero(memo["weights"])
             values = self.settings._statistics(memo["margin"], block.labels[rows])
-            memo["open"] = (0, rows, np.zeros_like(rows), np.array(values) * memo["weights"][rows])
+            values = np.array(values) * memo["weights"][rows]
+            memo["open"] = (0, rows, np.zeros_like(rows), values)
         depth, rows, slot, values = memo["open"]
-        for feature, cut, slots in moves[depth:]:
-            slot = slots[2 * slot + (memo["bins"][rows, feature[slot]] > cut[slot])]
+        for move in moves[depth:]:
+            goes_right = memo["bins"][rows, move.feature[slot]] > move.cut[slot]
+            slot = move.slots.take(2 * slot + goes_right)
             if len(going := np.flatnonzero(slot >= 0)) < len(slot):
                 rows, slot, values = rows[going], slot[going], values.take(going, axis=1)
         memo["open"] = (len(moves), rows, slot, values)
-
-        width = len(self.cuts)
-        histogram = np.zeros((len(values), n_open * width * BINS))
-        for part in batches(len(rows), width, max(histogram.size, 1 << 16)):
-            cells = memo["bins"].take(rows[part], axis=0) + BINS * np.arange(width)
-            cells += slot[part, None] * (width * BINS)
-            for sums, amounts in zip(histogram, values):
-                np.add.at(sums, cells.ravel(), amounts[part].repeat(width))
-        return histogram.reshape(len(values), n_open, width, BINS)
+        return _count(memo["bins"], rows, slot, values, n_open)
 
     def _best_splits(self, histogram: np.ndarray) -> tuple:
         """Per open node: feature, last left bin, gain (0 for no split) and both sides' sums."""
@@ -269,3 +271,17 @@ class _Boosting:
         whole = sides.sum(axis=2)
         gain = worth[chosen] - whole[0] ** 2 / np.maximum(whole[1] + ridge, min_child)
         return feature, cut, np.where(gain > MIN_RELATIVE_GAIN * worth[chosen], gain, 0), sides
+
+
+def _count(
+    bins: np.ndarray, rows: np.ndarray, slot: np.ndarray, values: np.ndarray, n_open: int
+) -> np.ndarray:
+    """Add each row's values to its node's bin of every feature."""
+    width = bins.shape[1]
+    histogram = np.zeros((len(values), n_open * width * BINS))
+    for part in batches(len(rows), width):
+        cells = bins.take(rows[part], axis=0) + BINS * np.arange(width)
+        cells += slot[part, None] * (width * BINS)
+        for sums, amounts in zip(histogram, values):
+            np.add.at(sums, cells.ravel(), amounts[part].repeat(width))
+    return histogram.reshape(len(values), n_open, width, BINS)
