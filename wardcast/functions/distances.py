@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,14 @@ def _distinct_rows(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)[1:]
 
 
+class _Requests(NamedTuple):
+    """Arrays over searches: whose point it is, what it needs, and how far it looks."""
+
+    owner: np.ndarray
+    need: np.ndarray
+    radius: np.ndarray
+
+
 class DonorBlock:
     """Donors laid out for matrix products.
 
@@ -74,7 +83,7 @@ class DonorBlock:
         radius = np.full(len(requests), 0.0 if is_limited else np.inf)
         if is_limited:
             np.maximum.at(radius, request_of, queries["radius"].to_numpy()[owner])
-        found = self._neighbours(points[first], *np.divmod(requests, width), radius, k)
+        found = self._neighbours(points[first], _Requests(*np.divmod(requests, width), radius), k)
 
         carried = [name for name in queries.schema.names if name not in SEARCH_COLUMNS]
         answers = queries.select(carried).take(owner).append_column("need", [need])
@@ -82,15 +91,16 @@ class DonorBlock:
         is_answered = pc.list_value_length(found).to_numpy()[request_of] > 0
         return answers.filter(is_answered) if is_limited else answers
 
-    def _neighbours(self, points, owner, need, radius, k: int) -> pa.ListArray:
+    def _neighbours(self, points: np.ndarray, requests: _Requests, k: int) -> pa.ListArray:
         """Each request's ``k`` nearest donors. Requests are sorted by ``owner``, their point."""
+        owner, need, radius = requests
         found = [(np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))]
         tile_cells = max(TILE_CELLS, MIN_TILE_ROWS * len(self.ids))
         for tile in batches(len(points) if len(self.ids) else 0, len(self.ids), tile_cells):
             own = slice(*owner.searchsorted([tile.start, tile.stop]))
             with np.errstate(divide="ignore", over="ignore"):
-                asked = (owner[own] - tile.start, need[own], radius[own])
-                request, donor = self._shortlist(points[tile], *asked, k)
+                asked = _Requests(owner[own] - tile.start, need[own], radius[own])
+                request, donor = self._shortlist(points[tile], asked, k)
                 request += own.start
                 distance = self._exact_distances(points, owner[request], donor)
             order = np.lexsort((self.ids[donor], distance, request))
@@ -102,13 +112,12 @@ class DonorBlock:
         entries = pa.StructArray.from_arrays(fields, ["distance", "donor_id", "value"])
         return ragged_lists(entries, np.bincount(request, minlength=len(need)))
 
-    def _shortlist(self, points, owner, need, radius, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each request with every donor that may be among its ``k`` nearest."""
-        rough, norms = self._rough_distances(points)
-        minima = rough.reshape(len(points), BUNDLE, -1).min(axis=1)[owner]
-        minima += self.bundle_bars[need]
+    def _cutoffs(self, requests: _Requests, rough, minima, norms, k: int) -> np.ndarray:
+        """Per request, a rough distance that none of its true ``k`` nearest can exceed.
 
-        # The k-th serving donor of the nearest few bundles limits how far the true k-th can be.
+        It is that of the k-th serving donor in the nearest few bundles, widened for rounding.
+        """
+        owner, need, radius = requests
         few = min(2 * k, len(self.bundles))
         donors = self.bundles[minima.argpartition(few - 1)[:, :few]].reshape(-1, few * BUNDLE)
         serving = self.serves[need[:, None], donors]
@@ -117,7 +126,15 @@ class DonorBlock:
         cutoff = np.minimum(limit, radius)
         rounding = 8 * SINGLE.eps * (len(self.with_gaps) + 4)
         cutoff += rounding * (norms[owner] + np.abs(cutoff)) + 1e-30
-        cutoff = np.where(cutoff > TRUSTED_CUTOFF, SINGLE.max, cutoff).astype(np.float32)[:, None]
+        return np.where(cutoff > TRUSTED_CUTOFF, SINGLE.max, cutoff).astype(np.float32)
+
+    def _shortlist(self, points: np.ndarray, requests: _Requests, k: int) -> tuple[np.ndarray, ...]:
+        """Pair each request with every donor that may be among its ``k`` nearest."""
+        owner, need, _ = requests
+        rough, norms = self._rough_distances(points)
+        minima = rough.reshape(len(points), BUNDLE, -1).min(axis=1)[owner]
+        minima += self.bundle_bars[need]
+        cutoff = self._cutoffs(requests, rough, minima, norms, k)[:, None]
 
         is_open = minima <= cutoff
         # If a good part of all bundles pass, a mass of donors is tied.
