@@ -3,8 +3,9 @@
 Spark splits the texts into words, and each distinct word is encoded once. A row per occurrence
 would shuffle several times the corpus and send every "the" to one task. So documents are packed
 into blocks that list their distinct words and hold each word position as a slot in that list.
-Only those lists meet the word table, where no word has more than one row per block. The ids then
-return to their block and are put in place by position.
+Only those lists are shuffled by word, so no word has more than one row per block. The word table
+is built and joined right there, partition by partition. The ids then join their blocks and are
+put in place by position.
 
 Token ids are kept as binary values of little-endian unsigned 32-bit integers, the form that
 ``numpy.frombuffer`` and training loaders read.
@@ -14,10 +15,11 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import chain, islice, pairwise
+from functools import partial
+from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardcast.functions.arrays import ragged_lists
 from wardcast.llm.frames import id_and_text
 from wardcast.llm.words import binary_column, byte_arrays, offsets_of, runs, slices
 from wardcast.runtime import compute_partitions, ship_package, spread
@@ -43,9 +46,9 @@ PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BLOCK_WORDS = 1 << 23
 SLICE_WORDS = 1 << 18
 BATCHES_PER_REPLY = 32
+WORDS_PER_CALL = 4096
 
 
-@lru_cache(1)
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a JSON definition, for whole texts and on the calling thread alone."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,73 +58,101 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _packed(table: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    options.use_threads = False
-    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table)
+def _packed(*arrays: pa.Array | np.ndarray) -> bytes:
+    """Arrays of any lengths as one compressed value."""
+    row = pa.table({str(at): ragged_lists(pa.array(one), [len(one)]) for at, one in enumerate(arrays)})
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write_table(row)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(value: pa.BinaryScalar) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(value.as_buffer(), options=options).read_all()
+def _unpacked(value: pa.BinaryScalar) -> list[pa.Array]:
+    reader = pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return [column.values for column in reader.read_next_batch().columns]
+
+
+def _block(parts: list[tuple]) -> pa.RecordBatch:
+    """Pack runs of documents, each with its ids, lengths and dictionary-encoded words."""
+    doc_ids, lengths, encoded = zip(*parts)
+    merged = pa.chunked_array([one.dictionary for one in encoded]).combine_chunks().dictionary_encode()
+    uses = [np.bincount(one.indices, minlength=len(one.dictionary)) for one in encoded]
+    counts = np.bincount(merged.indices, np.concatenate(uses))
+    # Slots compress best if frequent words get low ones and bytes of one significance lie together.
+    listed = pa.table({"count": counts, "word": merged.dictionary})
+    order = pc.sort_indices(listed, [("count", "descending"), ("word", "ascending")])
+    slots = np.argsort(order.to_numpy()).astype("<u4")[merged.indices]
+    planes = (
+        slots[first:][one.indices].view(np.uint8).reshape(-1, 4).T
+        for first, one in zip(offsets_of([len(own) for own in uses]), encoded)
+    )
+    texts = [_packed(ids, sizes, *own) for ids, sizes, own in zip(doc_ids, lengths, planes)]
+    words = _packed(merged.dictionary.take(order))
+    name = xxhash.xxh3_64_intdigest(words) >> 1
+    return pa.record_batch({"block": [name], "words": [words], "texts": [texts]})
 
 
 def _pack_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    parts, held = [], 0
     for batch in batches:
         lengths = pc.list_value_length(batch["words"]).to_numpy()
-        for run in runs(lengths, block_words):
+        for run in runs(lengths, SLICE_WORDS):
             encoded = pc.list_flatten(batch["words"][run]).dictionary_encode()
-            words = _packed(pa.table({"word": encoded.dictionary}))
-            # The bytes of the slots compress best when those of equal significance lie together.
-            planes = encoded.indices.to_numpy().view(np.uint8).reshape(-1, 4).T
-            block = {
-                "block": xxhash.xxh3_64_intdigest(words) >> 1,
-                "documents": _packed(pa.table({"id": batch["doc_id"][run], "words": lengths[run]})),
-                "words": words,
-                "slots": _packed(pa.table(list(planes), names=list("0123"))),
-            }
-            yield pa.RecordBatch.from_pylist([block])
+            # A copy of the ids lets go of the batch that they came in.
+            parts.append((pa.concat_arrays([batch["doc_id"][run]]), lengths[run], encoded))
+            held += len(encoded) + len(lengths[run])
+            if held >= block_words:
+                yield _block(parts)
+                parts, held = [], 0
+    if parts:
+        yield _block(parts)
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, packed in zip(batch["block"], batch["words"]):
-            words = _unpacked(packed)["word"].combine_chunks()
+        for name, (words,) in zip(batch["block"], map(_unpacked, batch["words"])):
             slots = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"block": pa.repeat(block, len(words)), "slot": slots, "word": words})
+            yield pa.record_batch({"block": pa.repeat(name, len(words)), "slot": slots, "word": words})
 
 
-def _encode_words(definition: Broadcast, words: pa.Array) -> pa.Array:
-    spelled = words.to_numpy(zero_copy_only=False).tolist()
-    encodings = load_tokenizer(definition.value).encode_batch_fast(spelled, add_special_tokens=False)
-    ids = [encoding.ids for encoding in encodings]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return binary_column(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(lengths))
+def _word_table(tokenizer: Tokenizer, words: pa.Array) -> pa.Table:
+    """Each of some distinct words with its ``ids``."""
+    ids = [
+        struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    ]
+    return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
 
 
-def _pack_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build a partition of the word table from requests in word order, and join them to it."""
+    tokenizer = load_tokenizer(definition.value)
+    table = _word_table(tokenizer, pa.array([], pa.string()))
     while held := list(islice(batches, BATCHES_PER_REPLY)):
-        found = pa.Table.from_batches(held).combine_chunks()
+        requests, known = pa.Table.from_batches(held).combine_chunks(), table[-1:]
+        words = requests["word"].unique()
+        new_words = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        table = pa.concat_tables([known, _word_table(tokenizer, new_words)])
+        found = requests.join(table, "word", use_threads=False)
         found = found.sort_by([("block", "ascending"), ("slot", "ascending")])
+
         blocks, slots, replies = found["block"].to_numpy(), found["slot"].to_numpy(), []
         for start, end in pairwise(np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))):
-            steps = np.diff(slots[start:end], prepend=np.int32(0))
             ids, offsets = byte_arrays(found["ids"][start:end])
-            parts = {"steps": steps, "sizes": np.diff(offsets).astype(np.int32), "ids": ids}
-            reply = pa.table({name: [part] for name, part in parts.items()})
-            replies.append({"block": blocks[start], "reply": _packed(reply)})
+            steps = np.diff(slots[start:end], prepend=np.int32(0))
+            reply = _packed(steps, np.diff(offsets).astype(np.int32), ids)
+            replies.append({"block": blocks[start], "reply": reply})
         yield pa.RecordBatch.from_pylist(replies)
 
 
 def _ids_by_slot(replies: pa.Array | None, count: int) -> pa.Array:
     """The ids of each of a block's distinct words, from the replies of the word table."""
     slots, ids = [np.zeros(0, np.int64)], [pa.array([], pa.binary())]
-    for reply in map(_unpacked, replies or []):
-        steps, sizes, data = (pc.list_flatten(column).to_numpy() for column in reply.columns)
+    for steps, sizes, data in map(_unpacked, replies or []):
         slots.append(np.cumsum(steps))
-        ids.append(binary_column(data, offsets_of(sizes)))
+        ids.append(binary_column(data.to_numpy(), offsets_of(sizes)))
     _, order = np.unique(np.concatenate(slots), return_index=True)
     if len(order) != count:
         raise RuntimeError("The documents changed while being encoded; write them to a table first")
@@ -130,15 +161,11 @@ def _ids_by_slot(replies: pa.Array | None, count: int) -> pa.Array:
 
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
-        word_ids = _ids_by_slot(block["replies"].values, len(_unpacked(block["words"])))
-        documents, planes = _unpacked(block["documents"]), _unpacked(block["slots"])
-        bounds = offsets_of(documents["words"].to_numpy())
-        for run in runs(np.diff(bounds), SLICE_WORDS):
-            edges = bounds[run.start : run.stop + 1]
-            slots = np.column_stack(planes[edges[0] : edges[-1]].columns).view(np.int32).ravel()
-            data, offsets = byte_arrays(word_ids.take(slots))
-            ids = binary_column(data, offsets[edges - edges[0]])
-            yield pa.record_batch({"doc_id": documents["id"][run].combine_chunks(), "ids": ids})
+        word_ids = _ids_by_slot(block["replies"].values, len(_unpacked(block["words"])[0]))
+        for doc_ids, lengths, *planes in map(_unpacked, block["texts"].values):
+            data, offsets = byte_arrays(word_ids.take(np.column_stack(planes).view("<u4").ravel()))
+            ids = binary_column(data, offsets[offsets_of(lengths)])
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
 
 
 def _join_pieces(pieces: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
@@ -191,16 +218,6 @@ class ByteBpe:
         coarse = F.regexp_extract_all(text, F.lit(COARSE_WORD), 0)
         return F.when(unusual, coarse).otherwise(F.regexp_extract_all(text, F.lit(WORD), 0))
 
-    def word_table(self, words: DataFrame) -> DataFrame:
-        """Each distinct ``word`` with its ``ids``."""
-        definition = self.definition
-
-        @F.arrow_udf("binary")
-        def encoded(column: pa.Array) -> pa.Array:
-            return _encode_words(definition, column)
-
-        return words.select("word").distinct().withColumn("ids", encoded("word"))
-
     def encode(self, documents: DataFrame) -> DataFrame:
         """Give ``doc_id`` and ``ids`` for the whole ``text`` of each row, adding no special tokens.
 
@@ -216,15 +233,15 @@ class ByteBpe:
             .select("doc_id", self.split(F.col("text")).alias("words"))
             .mapInArrow(
                 partial(_pack_blocks, BLOCK_WORDS),
-                "block long, documents binary, words binary, slots binary",
+                "block long, words binary, texts array<binary>",
             )
             .repartition(width, "block")
         )
-        wanted = blocks.mapInArrow(_list_words, "block long, slot int, word string")
         replies = (
-            wanted.join(self.word_table(wanted).hint("merge"), "word")
-            .select("block", "slot", "ids")
-            .mapInArrow(_pack_replies, "block long, reply binary")
+            blocks.mapInArrow(_list_words, "block long, slot int, word string")
+            .repartition("word")
+            .sortWithinPartitions("word")
+            .mapInArrow(partial(_answer, self.definition), "block long, reply binary")
             .repartition(width, "block")
             .groupBy("block")
             .agg(F.collect_list("reply").alias("replies"))

@@ -28,10 +28,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from wardcast.llm.bpe import load_tokenizer
-from wardcast.llm.frames import readable_text, staged
+from wardcast.llm.frames import prepare, readable_text, staged
 from wardcast.llm.words import slices
 from wardcast.operators.lookups import join_lookup
-from wardcast.runtime import compute_partitions, ship_package
+from wardcast.runtime import compute_partitions
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -199,7 +199,7 @@ def format_windows(
     empty table gives an empty one.
     """
     spark = conversations.sparkSession
-    ship_package(spark)
+    prepare(spark)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.add_special_tokens([TURN_START, TURN_END])
     definition = spark.sparkContext.broadcast(tokenizer.to_str())

@@ -6,17 +6,25 @@ import os
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.runtime import broadcast_if_small, scratch_table, ship_package
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, keep batches of text small."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "8m")
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -29,7 +37,7 @@ def readable_text(name: str = "text") -> Column:
 
 def id_and_text(documents: DataFrame, text: Column | None = None) -> DataFrame:
     """The two columns that an operator works on, ``doc_id`` and by default the ``whole_text``."""
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     text = whole_text() if text is None else text
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
 

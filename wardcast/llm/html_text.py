@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.frames import readable_text
+from wardcast.llm.frames import prepare, readable_text
 from wardcast.llm.html_tree import CELLS, HEADINGS, LISTS, Element, Page, Preformatted
 from wardcast.llm.words import slices
-from wardcast.runtime import ship_package, spread
+from wardcast.runtime import spread
 
 # Blocks with a blank line around them; the others only start a line.
 SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
@@ -200,7 +200,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null or empty page has a null title and an empty text, and broken markup is read as far as
     it goes. Repeated rows and null ids pass through, and an empty table gives an empty one.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), readable_text("html").alias("html")
     )
