@@ -7,7 +7,6 @@ duality gap shows the hinge objective to be near its minimum.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Generator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -91,7 +90,7 @@ def _newton_step(at: np.ndarray, c: float, sums: np.ndarray) -> tuple:
 
 
 def minimize(
-    examples: Examples, c: float, hinge: bool = False
+    examples: Examples, c: float, *, hinge: bool = False
 ) -> Generator[Sum, tuple, tuple[np.ndarray, float]]:
     """Find the weights and free intercept that minimise ``|weights|^2 / 2 + c * summed loss``."""
 
@@ -121,5 +120,5 @@ def minimize(
         at = at + step
         objective, gap, step, promise = outcome
     else:
-        warnings.warn(f"No convergence in {MAX_STEPS} steps; scale the features", stacklevel=1)
+        raise ArithmeticError(f"No convergence in {MAX_STEPS} steps; scale the features")
     return at[:-1], float(at[-1] - at[:-1] @ loss.centre)

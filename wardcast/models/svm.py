@@ -7,6 +7,7 @@ Probabilities are a logistic function of the margin, fitted to held-out margins
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -132,6 +133,13 @@ class SupportVectorMachine(CompactClassifier):
             for trial in distinct
         ]
         calibrated = dict(zip(distinct, run_fits(train, calibrations, resampled)))
+        if flat := sum(model.slope == MIN_SLOPE for model in calibrated.values()):
+            logging.getLogger(__name__).warning(
+                "Held-out margins do not predict the label in %d of %d fits, whose scores are "
+                "therefore the base rate",
+                flat,
+                len(calibrated),
+            )
         return [calibrated[trial] for trial in trials]
 
 
@@ -192,7 +200,7 @@ def _calibrate(sample: Sample, models: list[MarginModel]) -> Generator:
     negatives, positives = yield Sum(lambda block, memo: sample.class_weights(block))
     targets = np.array([1 / (negatives + 2), (positives + 1) / (positives + 2)])
     examples = partial(_held_out_margins, sample, models[1:], targets)
-    (slope,), offset = yield from minimize(examples, 1, CALIBRATION_C)
+    (slope,), offset = yield from minimize(examples, CALIBRATION_C)
     if slope < MIN_SLOPE:
         slope, offset = MIN_SLOPE, np.log((positives + 1) / (negatives + 1))
     return replace(models[0], slope=float(slope), offset=float(offset))
