@@ -11,10 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
 from tests.helpers import by_id, feature_rows, pair_auroc, ring_data
-from wardcast.models import passes
+from wardcast.models import newton, passes
 from wardcast.models.base import Trial
 from wardcast.models.bayes import NaiveBayes
 from wardcast.models.boosting import AdaBoost, GradientBoosting, NewtonBoosting
+from wardcast.models.cuts import ValueSketch
 from wardcast.models.forest import DecisionTree, RandomForest
 from wardcast.models.logistic import LogisticRegression
 from wardcast.models.network import NeuralNetwork
@@ -90,6 +91,29 @@ def test_radial_svm_learns_a_ring_alike_on_one_block_and_on_many(one_block, thre
     assert held_out_auroc(spread) > 0.95 and spread.slope > 0
 
 
+@pytest.mark.parametrize("kernel", ["linear", "rbf"])
+def test_svm_probabilities_are_a_platt_fit_to_held_out_margins(spark, kernel):
+    x, labels = X[:200, 1:3], (X[:200, 2] + X[:200, 0] > 0.5).astype(int)
+    folds = np.where(labels, labels.cumsum(), (1 - labels).cumsum()).astype(np.int32) % 5
+    train = TrainingSet(feature_rows(spark, x, label=labels, fold=folds), n_folds=5)
+    settings = SupportVectorMachine(kernel=kernel, gamma=0.5)
+    others = settings.fit_trials(train, [Trial(settings, Sample(fold)) for fold in range(5)], True)
+    margins = np.choose(folds, [other.margins(x) for other in others])
+    targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    design, line = np.column_stack([margins, np.ones(len(x))]), np.zeros(2)
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-design @ line))
+        line += np.linalg.solve(design.T * (p * (1 - p)) @ design, (targets - p) @ design)
+    model = settings.fit(train)
+    assert [model.slope, model.offset] == approx(line, abs=0.02)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(three_blocks, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="No convergence"):
+        LogisticRegression().fit(three_blocks)
+
+
 @pytest.mark.parametrize(
     "settings",
     [
@@ -123,7 +147,6 @@ def test_first_boosted_trees_match_a_hand_calculation(spark):
 
 
 def test_boosting_over_many_blocks_equals_boosting_on_one(one_block, three_blocks, monkeypatch):
-    monkeypatch.setattr("wardcast.models.boosting.MERGED_BLOCKS", 1)
     monkeypatch.setattr("wardcast.models.boosting.TREES_PER_REFRESH", 2)
     trials = [
         Trial(NewtonBoosting(rounds=5, depth=2)),
@@ -137,6 +160,28 @@ def test_boosting_over_many_blocks_equals_boosting_on_one(one_block, three_block
         assert other.probabilities(X) == approx(own.probabilities(X))
 
 
+@pytest.mark.parametrize("side", [-1, 1])
+def test_boosters_cut_on_either_side_of_a_mass_of_ties(spark, side):
+    labels = np.arange(3000) % 50 == 0
+    x = 100 + side * labels * np.random.default_rng(0).uniform(1, 30, len(labels))
+    trials = [Trial(family(rounds=30)) for family in (GradientBoosting, NewtonBoosting, AdaBoost)]
+    train = TrainingSet(feature_rows(spark, x[:, None], label=labels))
+    for model in GradientBoosting.fit_trials(train, trials):
+        assert (model.labels(x[:, None]) == labels).all()
+
+
+def test_sketches_of_parts_keep_rare_values_ties_and_quantiles():
+    random = np.random.default_rng(0)
+    smooth = random.normal(size=60_000)
+    mostly_zero = smooth * (random.random(60_000) < 0.1)
+    x = np.column_stack([np.arange(60_000) == 59_999, smooth, mostly_zero])
+    flag, even, tied = sum(map(ValueSketch.of, np.array_split(x, 30))).cut_points(32)
+    assert flag[0] == 0.5 and flag[1] == np.inf
+    assert np.bincount(even.searchsorted(smooth)) / 60_000 == approx(1 / 32, abs=0.015)
+    assert np.count_nonzero(x[tied.searchsorted(x[:, 2]) == tied.searchsorted(0), 2]) < 300
+    assert np.isfinite(tied).sum() > 20
+
+
 def test_every_split_of_a_tree_minimises_gini_impurity():
     weights = np.random.default_rng(0).poisson(1, len(X))
     nodes = grow_subtrees(X, LABELS, weights[None], np.array([1]), GrowthRule(30, 2, 5), seed=0)
@@ -180,6 +225,22 @@ def test_a_forest_with_crowns_is_as_good_as_one_without(one_block, three_blocks)
     assert held_out_auroc(whole) > 0.95 and whole.importances(5)[4] == 0
 
 
+@pytest.mark.parametrize("settings", [DecisionTree(), RandomForest(trees=6)])
+def test_a_crown_never_changes_a_tree(three_blocks, settings, monkeypatch):
+    monkeypatch.setattr("wardcast.models.crowns.BINS", 8)
+    whole = settings.fit(three_blocks).trees
+    crowned = replace(settings, subtree_rows=400).fit(three_blocks).trees
+    for part in ("feature", "threshold", "cover", "value", "gain"):
+        assert getattr(crowned, part) == approx(getattr(whole, part))
+
+
+def test_a_crown_finds_a_flag_that_its_pilot_rows_lack(spark, monkeypatch):
+    flags = (np.arange(300) % 100 == 0).astype(float)[:, None]
+    monkeypatch.setattr(TrainingSet, "pilot", lambda self, sample: np.zeros((50, 1)))
+    train = TrainingSet(feature_rows(spark, flags, label=flags[:, 0]))
+    assert (DecisionTree(subtree_rows=299).fit(train).probabilities(flags) == flags[:, 0]).all()
+
+
 def test_pruned_trials_equal_separately_grown_forests(one_block):
     strict = Trial(RandomForest(trees=4, depth=4, min_split=30), Sample(held_out=2))
     lenient = replace(strict, settings=RandomForest(trees=9))

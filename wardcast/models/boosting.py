@@ -2,7 +2,8 @@
 
 All three grow a tree level by level. Each level is one sum over the blocks of a histogram of row
 statistics by node, feature and bin, and the families differ only in those statistics and in what
-a leaf is worth. Blocks keep their rows' margins, so earlier trees are not walked again.
+a leaf is worth. The bins come from a sketch of all rows, by one rule at every size. Blocks keep
+their rows' margins, so earlier trees are not walked again.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 
 from wardcast.functions.arrays import batches, logistic
 from wardcast.models.base import CompactClassifier, Trial, any_resampled
+from wardcast.models.cuts import ValueSketch, to_bins
 from wardcast.models.passes import Remember, Sum, run_fits
 from wardcast.models.training import Block, Sample, TrainingSet
 from wardcast.models.trees import (
@@ -28,15 +30,11 @@ from wardcast.models.trees import (
     TreeModel,
     Trees,
     child_keys,
-    cut_points,
-    to_bins,
 )
 
 BINS = 32
 # Margins are stored anew after this many trees.
 TREES_PER_REFRESH = 10
-# A level takes less time on this many blocks than it takes to start a Spark job.
-MERGED_BLOCKS = 16
 # The most fits whose margins are stored with one copy of a block.
 FITS_PER_LANE = 32
 MIN_RELATIVE_GAIN = 1e-10
@@ -73,14 +71,9 @@ class _Booster(CompactClassifier):
         longest = dict.fromkeys(sorted(runs, key=lambda run: run.settings.depth), 0)
         for run, trial in zip(runs, trials):
             longest[run] = max(longest[run], trial.settings.rounds)
-        folds = {run.sample.held_out for run in runs}
-        cuts = {fold: cut_points(train.pilot(Sample(fold)), BINS) for fold in folds}
-        fits = [
-            _Boosting(run.settings, run.sample, cuts[run.sample.held_out], rounds).run
-            for run, rounds in longest.items()
-        ]
+        fits = [_Boosting(run.settings, run.sample, rounds).run for run, rounds in longest.items()]
         lanes = ceil(len(fits) / FITS_PER_LANE)
-        fitted = run_fits(train, fits, any_resampled(trials), MERGED_BLOCKS, lanes)
+        fitted = run_fits(train, fits, any_resampled(trials), min_lanes=lanes)
         models = dict(zip(longest, fitted))
         return [models[run].first(trial.settings.rounds) for run, trial in zip(runs, trials)]
 
@@ -165,13 +158,13 @@ class _Boosting:
 
     settings: _Booster
     sample: Sample
-    cuts: np.ndarray
     rounds: int
 
     def run(self) -> Generator:
         sizes = yield Sum(lambda block, memo: self.sample.class_weights(block))
         intercept = self.settings._first_margin(*sizes)
-        yield Remember(partial(self._begin, intercept))
+        cuts = yield Sum(self._sketch, partial(ValueSketch.cut_points, bins=BINS))
+        yield Remember(partial(self._begin, cuts, intercept))
         trees, recent, goes_on = [], {}, True
         while goes_on and len(trees) < self.rounds:
             if len(recent) == TREES_PER_REFRESH:
@@ -185,7 +178,7 @@ class _Boosting:
         nodes = np.concatenate(trees)
         inner = nodes["feature"] != LEAF
         bins = nodes["threshold"][inner].astype(int)
-        nodes["threshold"][inner] = self.cuts[nodes["feature"][inner], bins]
+        nodes["threshold"][inner] = cuts[nodes["feature"][inner], bins]
         return self.settings.model_type(Trees.from_nodes(nodes), True, intercept)
 
     def _grow(self, number: int, recent: dict[int, np.ndarray]) -> Generator:
@@ -221,11 +214,19 @@ class _Boosting:
         nodes["cover"] = sums[1]
         return nodes, sums
 
-    def _begin(self, intercept: float, block: Block, memo: dict) -> None:
+    def _sketch(self, block: Block, memo: dict) -> ValueSketch:
+        """Summarise all of the block's rows outside the held-out fold, once for all fits."""
+        cache_key = ("sketch", self.sample.held_out)
+        if cache_key not in block.shared:
+            used = block.folds != self.sample.held_out
+            block.shared[cache_key] = ValueSketch.of(block.features[used])
+        return block.shared[cache_key]
+
+    def _begin(self, cuts: np.ndarray, intercept: float, block: Block, memo: dict) -> None:
         """Bin the block, once for all fits with the same cuts, and start the margins."""
         cache_key = ("bins", self.sample.held_out)
         if cache_key not in block.shared:
-            block.shared[cache_key] = to_bins(block.features, self.cuts).T.copy()
+            block.shared[cache_key] = to_bins(block.features, cuts).T.copy()
         weights = self.sample.weights(block).astype(np.int8)
         margin = np.full(np.count_nonzero(weights), intercept)
         memo.update(bins=block.shared[cache_key], weights=weights, margin=margin, trees=0)

@@ -1,8 +1,11 @@
 """Grow the tops of trees, where nodes hold too many rows for one task.
 
-A level is one aggregation of the rows by tree, node, feature and bin. A crown is a list of tables
-of splits, one per level, and rows follow them through joins. So nothing here needs to fit in one
-place.
+A level aggregates the rows by tree, node, feature and bin. A bin's class counts bound what any cut
+inside it can gain, and only the bins that could beat the best cut between bins are then counted
+value by value (Alsabti et al., 1998). So the bins save work but never change the split.
+
+A crown is a list of tables of splits, one per level, and rows follow them through joins. So
+nothing here needs to fit in one place.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import to_lists, to_matrix
-from wardcast.models.subtrees import GrowthRule
-from wardcast.models.trees import to_bins
+from wardcast.models.cuts import to_bins
+from wardcast.models.subtrees import GrowthRule, feature_order
+from wardcast.models.trees import PLACE_BITS
+from wardcast.operators.ordering import BUCKET, bucket_count, running_sums
 from wardcast.runtime import broadcast_if_small, scratch_table
 
 BINS = 128
 NODE_KEYS = ["grove", "node"]
+_BIN_KEYS = [*NODE_KEYS, "slot", "bin"]
 TRUNK = "array<struct<feature: int, threshold: double, cover: long, positives: long, gain: double>>"
 
 
@@ -68,16 +74,21 @@ def grow_crown(
         F.sum("weight").alias("cover"), F.expr("sum(weight * label) AS positives")
     )
     edge = scratch_table(roots.selectExpr("*", f"CAST(array() AS {TRUNK}) trunk", "0 failures"))
-    # A node whose offered features are all constant gets a second try with every feature.
-    is_open = f"""cover > {subtree_rows} AND cover >= {rule.min_split} AND failures < 2
+    # A node whose offered features are all constant is offered the next ones.
+    is_open = f"""cover > {subtree_rows} AND cover >= {rule.min_split}
+        AND failures * {rule.offered} < {n_features}
         AND positives BETWEEN 1 AND cover - 1 AND size(trunk) < {rule.depth}"""
-    shuffled = f"""sort_array(transform(sequence(0, {n_features - 1}),
-        feature -> struct(xxhash64({seed}, tree, node, feature), feature AS feature))).feature"""
-    offered = f"slice({shuffled}, 1, IF(failures = 0, {rule.offered}, {n_features})) AS offered"
 
+    @F.arrow_udf("array<long>")
+    def shuffled(tree: pa.Array, node: pa.Array) -> pa.Array:
+        keys = tree.to_numpy().astype(np.int64) << PLACE_BITS | node.to_numpy()
+        return to_lists(feature_order(keys, n_features, seed))
+
+    order = shuffled("tree", "node").cast("array<int>")
+    offered = F.slice(order, F.col("failures") * rule.offered + 1, rule.offered).alias("offered")
     crown = []
     while not edge.where(is_open).isEmpty():
-        offers = broadcast_if_small(edge.where(is_open).selectExpr(*NODE_KEYS, offered))
+        offers = broadcast_if_small(edge.where(is_open).select(*NODE_KEYS, offered))
         crown.append(scratch_table(_best_splits(cases.join(offers, NODE_KEYS))))
         cases, edge = _follow(cases, crown[-1]), scratch_table(_next_edge(edge, crown[-1]))
 
@@ -86,28 +97,81 @@ def grow_crown(
     return crown, cases.unionByName(edge.drop("failures"), allowMissingColumns=True)
 
 
+def _worth(left_rows: str, left_hits: str) -> str:
+    """SQL for the sum of positives^2 / rows over both sides, which rises as impurity falls."""
+    sides = [(left_rows, left_hits), (f"cover - ({left_rows})", f"positives - ({left_hits})")]
+    return " + ".join(f"double({hits}) * ({hits}) / greatest({rows}, 1)" for rows, hits in sides)
+
+
+def _bin_table(values: DataFrame) -> DataFrame:
+    """Per bin: its counts and range, the counts before it and of its node, and the next value."""
+    in_order = Window.partitionBy(*NODE_KEYS, "slot").orderBy("bin")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {f"{name}_before": F.sum(name).over(in_order) - F.col(name) for name in ("rows", "hits")}
+    sums |= {"cover": F.sum("rows").over(whole), "positives": F.sum("hits").over(whole)}
+    figures = ["sum(rows) AS rows", "sum(hits) AS hits", "min(value) AS low", "max(value) AS high"]
+    return (
+        values.groupBy(*_BIN_KEYS, "feature")
+        .agg(*map(F.expr, figures))
+        .withColumns(sums | {"following": F.lead("low").over(in_order)})
+    )
+
+
+def _cuts_inside(values: DataFrame, bins: DataFrame) -> DataFrame:
+    """A cut after each value of the bins that may hold a node's best one."""
+    after_bin = _worth("rows_before + rows", "hits_before + hits")
+    # The worth is convex, so it peaks where all of a bin's positives or negatives come first.
+    bound = f"""greatest({after_bin}, {_worth("rows_before", "hits_before")},
+        {_worth("rows_before + hits", "hits_before + hits")},
+        {_worth("rows_before + rows - hits", "hits_before")})"""
+    promising = (
+        bins.withColumn("best", F.max(F.expr(after_bin)).over(Window.partitionBy(*NODE_KEYS)))
+        .where(f"low < high AND {bound} >= best * (1 - 1e-12)")
+        .drop("best", "rows", "hits", "following")
+    )
+    promising = broadcast_if_small(scratch_table(promising))
+    share = "coalesce(try_divide(value / 2 - low / 2, high / 2 - low / 2), 0)"
+    counts = (
+        values.drop("feature")
+        .join(promising, _BIN_KEYS)
+        .groupBy(*promising.columns, "value")
+        .agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
+        .withColumn(BUCKET, F.expr(f"floor({share} * {bucket_count(values.sparkSession)})"))
+    )
+    value = F.col("value")
+    return running_sums(scratch_table(counts), _BIN_KEYS, value, ["rows", "hits"], peek=value)
+
+
 def _best_splits(cases: DataFrame) -> DataFrame:
-    histogram = (
-        cases.withColumn("feature", F.explode("offered"))
-        .groupBy(*NODE_KEYS, "feature", F.expr("bins[feature] AS bin"))
-        .agg(
-            F.expr("sum(weight) AS rows"),
-            F.expr("sum(weight * label) AS hits"),
-            F.expr("max(features[feature]) AS threshold"),
-        )
+    """Each node's best cut; ties go to the feature offered first, and then to the lowest value."""
+    values = cases.select("*", F.posexplode("offered").alias("slot", "feature")).selectExpr(
+        *NODE_KEYS,
+        "slot",
+        "feature",
+        "bins[feature] AS bin",
+        "features[feature] AS value",
+        "weight AS rows",
+        "weight * label AS hits",
+    )
+    bins = scratch_table(_bin_table(values))
+    between = bins.withColumnsRenamed(
+        {"high": "value", "rows": "rows_running", "hits": "hits_running"}
     )
-    whole = Window.partitionBy(*NODE_KEYS, "feature")
-    sides = {f"left_{name}": F.sum(name).over(whole.orderBy("bin")) for name in ("rows", "hits")}
-    totals = {name: F.sum(name).over(whole) for name in ("rows", "hits")}
-    gain = """pow(left_hits, 2) / left_rows + pow(hits - left_hits, 2) / (rows - left_rows)
-        - pow(hits, 2) / rows"""
-    best = "max_by(struct(feature, threshold, left_rows, left_hits, gain), (gain, -feature, -bin))"
+    middle = "value / 2 + following / 2"
+    sides = {
+        "left_rows": "rows_before + rows_running",
+        "left_hits": "hits_before + hits_running",
+        "threshold": f"IF(value <= {middle} AND {middle} < following, {middle}, value)",
+    }
+    split = """struct(feature, threshold, left_rows, left_hits,
+        greatest(worth - double(positives) * positives / cover, 0) AS gain)"""
     return (
-        histogram.withColumns(sides | totals)
-        .where("left_rows < rows")
-        .withColumn("gain", F.expr(f"greatest({gain}, 0)"))
+        between.unionByName(_cuts_inside(values, bins), allowMissingColumns=True)
+        .where("following IS NOT NULL")
+        .withColumns({name: F.expr(sql) for name, sql in sides.items()})
+        .withColumn("worth", F.expr(_worth("left_rows", "left_hits")))
         .groupBy(*NODE_KEYS)
-        .agg(F.expr(f"{best} AS best"))
+        .agg(F.expr(f"max_by({split}, (worth, -slot, -value)) AS best"))
         .select(*NODE_KEYS, "best.*")
     )
 

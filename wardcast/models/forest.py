@@ -2,8 +2,9 @@
 
 Large nodes are split by distributed histograms (``crowns``). The rows of each node that is small
 enough are then shuffled to one task, which finishes that subtree (``subtrees``), as in Panda et
-al., 2009. Such trees grow with the data, so a forest is a table of pieces and is scored by a
-join. It becomes a broadcast model only if its counted size allows.
+al., 2009. Both find the exact best split, so a tree is the same wherever the work is divided. Such
+trees grow with the data, so a forest is a table of pieces and is scored by a join. It becomes a
+broadcast model only if its counted size allows.
 
 A grove is a run of one fit's trees that is handled together: a single tree if it needs a crown,
 and otherwise several, which then share one copy of the rows.
@@ -29,6 +30,7 @@ from wardcast.functions.columns import union_all
 from wardcast.models import crowns
 from wardcast.models.base import Classifier, Model, Trial
 from wardcast.models.crowns import NODE_KEYS
+from wardcast.models.cuts import ValueSketch
 from wardcast.models.subtrees import MAX_SUBTREE_ROWS, GrowthRule, grow_subtrees
 from wardcast.models.training import Block, Sample, TrainingSet
 from wardcast.models.trees import (
@@ -39,7 +41,6 @@ from wardcast.models.trees import (
     SingleTreeModel,
     TreeModel,
     Trees,
-    cut_points,
     shares,
 )
 from wardcast.operators.slicing import cogroup_in_slices
@@ -126,7 +127,7 @@ class _Bagged(Classifier):
         rows = train.weighted([partial(self._weigh, sample, trees) for sample in samples])
         if train.n_rows > self.subtree_rows:
             grove_size = 1
-            cuts = [cut_points(train.pilot(sample), crowns.BINS) for sample in samples]
+            cuts = [ValueSketch.of(train.pilot(one)).cut_points(crowns.BINS) for one in samples]
             cases = _per_grove(checkpoint(crowns.with_bins(rows, cuts)), trees, grove_size)
             limits = (train.n_features, self.subtree_rows, self.seed)
             crown, cases = crowns.grow_crown(cases, rule, *limits)
@@ -147,7 +148,7 @@ class DecisionTree(_Bagged):
     trees = 1
 
     # Smaller subtrees than a forest's, because a single tree has no other source of parallelism.
-    subtree_rows: int = SUBTREE_ROWS // 8
+    subtree_rows: int = SUBTREE_ROWS // 16
 
     def _offered(self, n_features: int) -> int:
         return n_features

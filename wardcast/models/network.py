@@ -1,7 +1,8 @@
 """A multilayer perceptron, trained by local steps and parameter averaging (Stich, 2019).
 
 Every block runs minibatch updates on its own rows for a while. Then the networks and their
-optimizer states are averaged, and all blocks go on from the average.
+optimizer states are averaged, and all blocks go on from the average. Even few rows are divided
+into several blocks, so the scheme is the same at every size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wardcast.models.passes import Sum, run_fits
 from wardcast.models.training import Block, Sample, TrainingSet
 from wardcast.runtime import SEED
 
+MIN_BLOCKS = 2
 BATCH_ROWS = 200
 MOMENTUM, SQUARE_DECAY, ADAM_FLOOR = 0.9, 0.999, 1e-8
 # Training ends when this many epochs in a row improve the loss by less than the tolerance.
@@ -81,13 +83,14 @@ class NeuralNetwork(CompactClassifier):
     def fit_trials(
         cls, train: TrainingSet, trials: Sequence[Trial], labels_only: bool = False
     ) -> list[NetworkModel]:
-        epochs_for_steps = LOCAL_STEPS * BATCH_ROWS * train.n_blocks // train.n_rows
+        n_blocks = max(train.n_blocks, MIN_BLOCKS)
+        epochs_for_steps = LOCAL_STEPS * BATCH_ROWS * n_blocks // train.n_rows
         stint = min(max(epochs_for_steps, 1), PATIENCE)
         fits = [
             partial(trial.settings._train, trial.sample, train.n_features, stint)
             for trial in trials
         ]
-        return run_fits(train, fits, any_resampled(trials))
+        return run_fits(train, fits, any_resampled(trials), MIN_BLOCKS)
 
     def _shapes(self, n_features: int) -> list[tuple[int, int]]:
         return list(pairwise([n_features, *self.layers, 1]))

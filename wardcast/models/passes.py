@@ -52,15 +52,15 @@ def run_fits(
     train: TrainingSet,
     fits: Sequence[Fit],
     for_resampling: bool,
-    merge_up_to: int = 1,
+    min_blocks: int = 1,
     min_lanes: int = 1,
 ) -> list:
     """Run the fits to their ends and return their results in order.
 
-    A method whose many steps are cheap can ask to treat ``merge_up_to`` blocks as a single one.
-    One that remembers values per row bounds a task's memory through ``min_lanes``.
+    A method that would work differently on a single block asks for ``min_blocks``. One that
+    remembers values per row bounds a task's memory through ``min_lanes``.
     """
-    n_blocks = train.n_blocks if train.n_blocks > merge_up_to else 1
+    n_blocks = max(train.n_blocks, min_blocks)
     lanes = max(train.lanes_for(len(fits), n_blocks), min_lanes)
     blocks = train.blocks(n_blocks, lanes, for_resampling)
     if n_blocks == 1:
@@ -151,7 +151,7 @@ def _add_shares(shares: DataFrame, finishes: dict[int, Callable]) -> DataFrame:
         group = group.sort_by("part")
         fit, part = group["fit"][0].as_py(), group["part"][0].as_py()
         total = sum(pickle.loads(share.as_buffer()) for share in group["result"])
-        return pa.table(_result(fit, part // FAN_IN, finishes.get(fit, np.asarray)(total)))
+        return pa.table(_result(fit, part // FAN_IN, finishes[fit](total) if finishes else total))
 
     placed = shares.withColumn("group", F.expr(f"part div {FAN_IN}"))
     return placed.groupBy("fit", "group").applyInArrow(add, RESULTS)

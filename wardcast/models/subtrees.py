@@ -52,7 +52,7 @@ def grow_subtrees(
     return np.concatenate(tiers, dtype=NODE)
 
 
-def _feature_order(keys: np.ndarray, n_features: int, seed: int) -> np.ndarray:
+def feature_order(keys: np.ndarray, n_features: int, seed: int) -> np.ndarray:
     """A random order of the features per node, which depends on nothing but the node's key."""
     bits = (keys[:, None] * n_features + np.arange(n_features)).astype(np.uint64)
     for multiplier in np.random.SeedSequence(seed % 2**64).generate_state(3, np.uint64) | 1:
@@ -84,7 +84,7 @@ def _split_level(
     waiting = (0 < positives) & (positives < cover) & (cover >= rule.min_split)
     waiting &= place_of(keys) < 1 << rule.depth
     order = np.zeros((len(keys), len(ordered)), int)
-    order[waiting] = _feature_order(keys[waiting], len(ordered), seed)
+    order[waiting] = feature_order(keys[waiting], len(ordered), seed)
     # Further features are offered only to nodes in which all offered so far are constant.
     for first in range(0, len(ordered), rule.offered):
         if not waiting.any():

@@ -36,25 +36,6 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
     return ((keys + place_of(keys))[:, None] + np.arange(2)).ravel()
 
 
-def cut_points(pilot: np.ndarray, bins: int) -> np.ndarray:
-    """Per feature, ``bins - 1`` rising cuts at quantiles of the pilot rows, padded by infinity."""
-    cuts = np.full((pilot.shape[1], bins - 1), np.inf)
-    for row, values in zip(cuts, np.sort(pilot.T)):
-        distinct = np.unique(values)
-        if len(distinct) < bins:
-            lower = distinct
-        else:
-            lower = np.unique(values[len(values) * np.arange(1, bins) // bins])
-        upper = distinct.take(distinct.searchsorted(lower) + 1, mode="clip")
-        row[: len(lower)] = midpoint(lower, upper)
-    return cuts
-
-
-def to_bins(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """A features-by-rows matrix of the number of cuts below each value."""
-    return np.array([row.searchsorted(values) for row, values in zip(cuts, x.T)], np.uint8)
-
-
 def midpoint(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
     """A threshold that sends ``lower`` left and ``upper`` right, even for adjacent doubles."""
     middle = lower / 2 + upper / 2

@@ -22,7 +22,8 @@ MAX_BUCKETS = 1 << 16
 TIE_TOLERANCE = 1e-12
 
 
-def _bucket_count(spark: SparkSession) -> int:
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets to cut a sort key into."""
     return min(BUCKETS_PER_PARTITION * shuffle_partitions(spark), MAX_BUCKETS)
 
 
@@ -35,7 +36,7 @@ def with_range_buckets(rows: DataFrame, order: Column, like: DataFrame | None =
     # Imported here because tasks load this module too, and MLlib takes seconds to import.
     from pyspark.ml.feature import Bucketizer
 
-    count = _bucket_count(rows.sparkSession)
+    count = bucket_count(rows.sparkSession)
     shares = F.expr(f"from_json('{[step / count for step in range(1, count)]}', 'array<double>')")
     quantiles = F.percentile_approx(order.cast("double"), shares, 4 * count)
     edges = (rows if like is None else like).agg(quantiles).first()[0] or []
@@ -100,7 +101,7 @@ def rank_by_id(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def rank_at_random(rows: DataFrame, keys: Sequence[str], purpose: str, seed: int) -> DataFrame:
     """Add ``rank``, from 0 in a repeatable random order within each group, and ``group_size``."""
     bits = random_bits("row_id", purpose, seed)
-    leading_bits = F.shiftright(bits, 64 - _bucket_count(rows.sparkSession).bit_length())
+    leading_bits = F.shiftright(bits, 64 - bucket_count(rows.sparkSession).bit_length())
     order = F.struct(bits.alias("bits"), "row_id")
     return _ranked(rows.withColumn(BUCKET, leading_bits), keys, order)
 
