@@ -11,7 +11,7 @@ no column are not comparable. Ties go to the lower donor id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,6 +31,8 @@ from wardcast.runtime import checkpoint, small_frame, spread
 BLOCK_VALUES = 12_000_000
 SLICE_ROWS = 16_384
 FIRST_PROBES = 2
+# An approximate search has about this many cells even if the donors are few.
+MIN_CELLS = 16
 CALIBRATION_QUERIES = 500
 
 
@@ -38,9 +40,10 @@ CALIBRATION_QUERIES = 500
 class Search:
     """How to look for neighbours.
 
-    With ``tolerance`` 0 the search is exact. Otherwise it visits just enough cells to keep the
-    summed distance within that share of the true one, as measured on a sample of the queries.
-    Up to ``block_rows`` donors are broadcast; more are partitioned into cells of ``cell_rows``.
+    With ``tolerance`` 0 the search is exact: up to ``block_rows`` donors are broadcast, and more
+    are partitioned into cells of ``cell_rows``. Otherwise the donors are partitioned however few
+    they are, and a query visits just enough cells to keep the summed distance within that share
+    of the true one, as measured on a sample of the queries.
     """
 
     tolerance: float = 0.0
@@ -67,7 +70,9 @@ def nearest(queries: DataFrame, donors: DataFrame, k: int, search: Search = EXAC
     values = " + ".join(f"size({name})" for name in donors.columns[1:])
     n_donors, width = donors.selectExpr("count(*)", f"max({values})").first()
     search = replace(search, block_rows=min(search.block_rows, BLOCK_VALUES // (width or 1)))
-    if n_donors <= search.block_rows:
+    if search.tolerance and n_donors:
+        search = replace(search, cell_rows=min(search.cell_rows, max(n_donors // MIN_CELLS, k)))
+    elif n_donors <= search.block_rows:
         return _against_broadcast(queries, donors, k)
     index = _CellIndex(donors, n_donors, k, search)
     queries = checkpoint(spread(queries))
@@ -126,16 +131,20 @@ class _CellIndex:
         shard = F.pmod(F.xxhash64("row_id"), "shards")
         self.donors = checkpoint(placed.join(self.shards, "cell").withColumn("shard", shard))
 
-    def _visit(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
-        """Answers from each query's ``probes`` closest cells, or from all within its radius."""
-        tree, k, fan_out = self.tree, self.k, probes or self.n_cells
+    def _visit(self, queries: DataFrame, choices: Sequence[int] = (0,)) -> DataFrame:
+        """For each choice of ``probes``, answers from that many closest cells of each query.
+
+        No probes stands for all cells within the query's radius.
+        """
+        tree, k, n_cells = self.tree, self.k, self.n_cells
 
         def route(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in incoming:
+            for batch, probes in ((batch, probes) for batch in incoming for probes in choices):
                 points = to_matrix(batch["features"])
                 radius = np.inf if probes else batch["radius"].to_numpy()
                 reach = radius * np.maximum((~np.isnan(points)).sum(1), 1) * (1 + 1e-9)
-                for part in batches(len(batch), fan_out, TILE_CELLS // 8):
+                batch = batch.append_column("probes", pa.repeat(probes, len(batch)))
+                for part in batches(len(batch), probes or n_cells, TILE_CELLS // 8):
                     point, cell = tree.value.reachable(points[part], reach[part], probes)
                     yield batch[part].take(point).append_column("cell", pa.array(cell))
 
@@ -143,14 +152,15 @@ class _CellIndex:
             visitors = visitors.drop_columns(["cell", "shard", "_slice"])
             return DonorBlock(donors).search(visitors, k)
 
-        routed = StructType(queries.schema.fields[:]).add("cell", LongType())
+        probing = queries.withColumn("probes", F.expr("0L"))
+        routed = StructType(probing.schema.fields[:]).add("cell", LongType())
         visits = (
             queries.mapInArrow(route, routed)
             .join(self.shards, "cell")
             .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
             .drop("shards")
         )
-        schema = _answer_schema(queries)
+        schema = _answer_schema(probing)
         return cogroup_in_slices(visits, self.donors, ["cell", "shard"], answer, schema, SLICE_ROWS)
 
     def _merged(self, answers: DataFrame) -> DataFrame:
@@ -163,7 +173,7 @@ class _CellIndex:
 
         Unless ``exact``, only the queries that are short of neighbours take the second step.
         """
-        probed = checkpoint(self._merged(self._visit(queries, probes)))
+        probed = checkpoint(self._merged(self._visit(queries, [probes]).drop("probes")))
         farthest = f"max(coalesce(get(neighbours, {self.k - 1}).distance, double('inf')))"
         radii = probed.groupBy("row_id").agg(F.expr(f"{farthest} AS radius"))
         if not exact:
@@ -172,18 +182,17 @@ class _CellIndex:
         unsettled = checkpoint(comparable.join(radii, "row_id"))
         if unsettled.isEmpty():
             return probed
-        return self._merged(probed.unionByName(self._visit(spread(unsettled))))
+        return self._merged(probed.unionByName(self._visit(spread(unsettled)).drop("probes")))
 
     def probes_for(self, queries: DataFrame) -> int:
-        """Double the probes until a sample of the queries is answered within the tolerance."""
-        sample = checkpoint(draw_rows(queries, CALIBRATION_QUERIES))
-
-        def summed_distance(probes: int, exact: bool) -> float:
-            found = self.search(sample, probes, exact).select(F.inline("neighbours"))
-            return found.agg(F.sum(F.sqrt("distance"))).first()[0] or 0.0
-
-        allowed = (1 + self.tolerance) * summed_distance(FIRST_PROBES, exact=True)
-        probes = FIRST_PROBES
-        while probes < self.n_cells and summed_distance(probes, exact=False) > allowed:
-            probes *= 2
-        return probes
+        """The least power of two of probes that answers a sample of the queries well enough."""
+        sample = checkpoint(spread(draw_rows(queries, CALIBRATION_QUERIES)))
+        choices = [FIRST_PROBES << step for step in range((self.n_cells - 1).bit_length() or 1)]
+        found = self._merged(self._visit(sample, choices))
+        total = F.expr("aggregate(neighbours.distance, 0D, (sum, one) -> sum + sqrt(one))")
+        # The most probes reach every cell. A query that is short of neighbours ends up exact too.
+        best = F.first(total).over(Window.partitionBy("row_id", "need").orderBy(F.desc("probes")))
+        reached = F.when(F.size("neighbours") == self.k, total).otherwise(best)
+        sums = dict(found.withColumn("reached", reached).groupBy("probes").sum("reached").collect())
+        allowed = (1 + self.tolerance) * sums.get(choices[-1], 0)
+        return next(probes for probes in choices if sums.get(probes, 0) <= allowed)
