@@ -9,7 +9,7 @@ from wardcast.operators.splitting import Sites
 from wardcast.plans import cohort
 from wardcast.runtime import output_folder
 from wardcast.sources import deliveries
-from wardcast.sources.csv_files import read_lines
+from wardcast.sources.csv_files import read_lines, split_files
 from wardcast.sources.tables import ADMISSIONS, read_table
 
 
@@ -28,6 +28,29 @@ def csv_ingest(
     return pack_numeric_features(cohort.ingest(lines, output_folder(spark, output)))
 
 
+def load_delivery_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Load whole CSV files, each with its own column order, into one typed table.
+
+    They are the rows of ``delivery_files``, each in its own encoding, or else the ``files`` at a
+    path, whose ``file_id`` is then the number of their first line among all. Quoted fields may
+    span lines, and invalid records are set aside.
+    """
+    if files:
+        lines = read_lines(spark, files, encoding).selectExpr(
+            "line_id - line_no + 1 AS file_id", "file_name", "int(line_no) AS line_no", "line_text"
+        )
+    else:
+        lines = split_files(read_table(spark, data_dir, "delivery_files"))
+    records = cohort.ingest_by_header(lines, output_folder(spark, output))
+    return pack_numeric_features(records.drop("file_name"))
+
+
 def csv_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file whether its header is right and what is wrong with its lines."""
     return deliveries.check_files(read_table(spark, data_dir, "export_lines"), ADMISSIONS)
@@ -46,6 +69,15 @@ def csv_export(
     return pack_numeric_features(cohort.export(admissions, output_folder(spark, output), sites))
 
 
+def csv_handover(
+    spark: SparkSession, data_dir: str, output: str | None = None, encoding: str = "UTF-16LE"
+) -> DataFrame:
+    """Export the study's admissions in a partner's encoding, and load them as the partner would."""
+    folder = output_folder(spark, output)
+    cohort.export(read_table(spark, data_dir, "admissions"), folder, encoding=encoding)
+    return csv_ingest(spark, data_dir, folder, f"{folder}/cohort", encoding).drop("line_id")
+
+
 def merge_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the admissions up to date; a file that arrives late never undoes a newer one."""
     admissions = read_table(spark, data_dir, "admissions")

@@ -1,6 +1,7 @@
 """What the jobs in ``deliveries`` return, in DuckDB SQL."""
 
 from wardcast.queries.common_sql import PACKED_RECORD, PARSED_LINES, SPLIT_LINES, STUDY, typed
+from wardcast.sources.deliveries import MISSING_TOKENS
 from wardcast.sources.tables import ADMISSIONS
 
 CSV_INGEST = f"WITH {PARSED_LINES} SELECT line_id, {PACKED_RECORD} FROM records"
@@ -35,6 +36,12 @@ SELECT * REPLACE (nullif(x_blood_group, '') AS x_blood_group,
     nullif(x_injury_cause, '') AS x_injury_cause, nullif(note, '') AS note)
 FROM (SELECT {PACKED_RECORD} FROM {STUDY})"""
 
+_TEXT_AS_DELIVERED = ", ".join(
+    f"IF({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}"
+    for name in ("x_blood_group", "x_injury_cause", "note")
+)
+CSV_HANDOVER = f"SELECT * REPLACE ({_TEXT_AS_DELIVERED}) FROM ({CSV_EXPORT})"
+
 MERGE_DELIVERIES = f"""
 WITH {PARSED_LINES}
 SELECT {PACKED_RECORD}, IF(row_id IN (SELECT row_id FROM admissions), 'updated', 'inserted') status

@@ -1,8 +1,12 @@
-"""Read CSV files of any size and encoding as a table of numbered lines."""
+"""Read CSV files of any size and encoding as a table of numbered lines.
+
+A record whose quoted fields span several lines becomes one row, with the number of its first line.
+"""
 
 from __future__ import annotations
 
 import codecs
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -13,6 +17,7 @@ from pyspark.sql.types import StructType
 from wardcast.functions.columns import quoted
 from wardcast.operators.ordering import BUCKET, running_sums
 from wardcast.runtime import checkpoint, shuffle_partitions
+from wardcast.sources.csv_records import join_quoted_lines
 from wardcast.sources.deliveries import header_text, infer_types, with_fields
 
 
@@ -30,22 +35,31 @@ def _codec(encoding: str) -> str:
     return codec
 
 
-def _decoded(raw: Column, codec: str) -> Column:
-    """A line's text, or null if its bytes are not valid in the encoding."""
-    if codec == "utf-8":
-        return F.try_validate_utf8(raw)
+def _decode(content: bytes | None, encoding: str | None) -> str | None:
+    try:
+        return str(content, encoding)
+    except (UnicodeDecodeError, LookupError, TypeError):
+        return None
 
-    def decode_line(line: bytes) -> str | None:
-        try:
-            return line.decode(codec)
-        except UnicodeDecodeError:
-            return None
 
+def _decode_udf() -> Callable[..., Column]:
     @F.arrow_udf("string")
-    def decode(lines: pa.Array) -> pa.Array:
-        return pa.array(map(decode_line, lines.to_pylist()), pa.string())
+    def decode(contents: pa.Array, encodings: pa.Array) -> pa.Array:
+        return pa.array(map(_decode, contents.to_pylist(), encodings.to_pylist()), pa.string())
+
+    return decode
+
+
+def _decoded(raw: Column, codec: str) -> Column:
+    """A line's text, or null if its bytes are not valid in the encoding.
 
-    return decode(raw.cast("binary"))
+    The JVM decodes where it cannot fail, as its errors would not name the file.
+    """
+    if codec == "utf-8":
+        return F.try_validate_utf8(raw.cast("string"))
+    if codec == "iso8859-1":
+        return F.decode(raw, "ISO-8859-1")
+    return _decode_udf()(raw, F.lit(codec))
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -66,7 +80,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
         F.col("_metadata.file_path").alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.regexp_replace(_decoded(F.col("value"), codec), r"\r\z", "").alias("line_text"),
+        _decoded(F.col("value").cast("binary"), codec).alias("line_text"),
     )
     arrival = ["exported_at", "file_name", "place"]
     ranged = pieces.repartitionByRange(shuffle_partitions(spark), *arrival)
@@ -80,13 +94,30 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     for name, keys in {"line_id": [], "line_no": ["file_name"]}.items():
         counted = lines.withColumns({BUCKET: F.col("range_no"), name: F.lit(1)})
         lines = running_sums(counted, keys, F.struct(*arrival), [name])
-    return lines.selectExpr(
+    lines = lines.selectExpr(
         "line_id_running AS line_id",
         "file_name",
         "line_no_running AS line_no",
         "exported_at",
         "line_text",
     )
+    return join_quoted_lines(checkpoint(lines))
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """Turn a table of whole files into lines, each with its file's other columns.
+
+    A file has a unique ``file_name``, its bytes as ``content``, and their ``encoding``.
+    """
+    text = _decode_udf()("content", "encoding")
+    others = [name for name in files.columns if name != "content"]
+    lines = files.select(*others, F.posexplode_outer(F.split(text, "\n")).alias("at", "line_text"))
+    lines = lines.withColumn("line_no", F.col("at") + 1).drop("at")
+    width = shuffle_partitions(files.sparkSession)
+    lines = checkpoint(lines.repartition(width, "file_name", "line_no"))
+    if garbled := lines.where("line_text IS NULL").first():
+        raise UnreadableInput(f"{garbled.file_name} is not valid {garbled.encoding}")
+    return join_quoted_lines(lines.drop("encoding"))
 
 
 def infer_schema(lines: DataFrame) -> StructType:

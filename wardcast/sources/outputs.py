@@ -21,7 +21,6 @@ from wardcast.sources.storage import is_complete
 # RFC 4180 quoting, with nothing trimmed.
 CSV_OPTIONS = {
     "header": True,
-    "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
@@ -46,16 +45,19 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, keep_empty_text: bool = True) -> DataFrame:
-    """Write headed UTF-8 CSV, one file per task, and return the table as it reads back.
+def write_csv(
+    rows: DataFrame, folder: str, name: str, keep_empty_text: bool = True, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Write headed CSV, one file per task, and return the table as it reads back.
 
     Null is an empty field. Empty text is a pair of quotes, or is written as null if not kept.
     """
     path, empty_text = child_path(folder, name), '""' if keep_empty_text else ""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue=empty_text).csv(path)
+    options = CSV_OPTIONS | {"encoding": encoding}
+    rows.write.mode("overwrite").options(**options, emptyValue=empty_text).csv(path)
     # The reader also takes any text equal to its null marker for null, so the marker is unique.
     reader = rows.sparkSession.read.schema(rows.schema).option("nullValue", uuid.uuid4().hex)
-    return reader.options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return reader.options(**options, multiLine=True).csv(path)
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
@@ -107,8 +109,10 @@ class Run:
         """A table that this run has published."""
         return self.spark.read.parquet(child_path(self.folder, name)).drop("run_id")
 
+    def has(self, name: str) -> bool:
+        """Whether this run has published the whole of a table."""
+        return is_complete(self.spark, child_path(self.folder, name))
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and publish a table, unless an earlier attempt at this run completed it."""
-        if is_complete(self.spark, child_path(self.folder, name)):
-            return self.read(name)
-        return self.table(name, build())
+        return self.read(name) if self.has(name) else self.table(name, build())

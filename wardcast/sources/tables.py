@@ -53,6 +53,11 @@ EXPORT_LINES = T.StructType(
     + _fields(T.TimestampNTZType(), ["exported_at"])
     + _fields(T.StringType(), ["line_text"])
 )
+DELIVERY_FILES = T.StructType(
+    _fields(T.LongType(), ["file_id"])
+    + _fields(T.StringType(), ["file_name", "encoding"])
+    + _fields(T.BinaryType(), ["content"])
+)
 LAB_PANELS = T.StructType(
     _fields(T.LongType(), ["panel_id"])
     + _fields(T.IntegerType(), ["source"])
@@ -72,6 +77,7 @@ RISK_SCORES = T.StructType(
 SCHEMAS = {
     "admissions": ADMISSIONS,
     "export_lines": EXPORT_LINES,
+    "delivery_files": DELIVERY_FILES,
     "lab_panels": LAB_PANELS,
     "risk_scores": RISK_SCORES,
 }
