@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators import bootstrap, curves, metrics
-from wardcast.operators.splitting import EXTERNAL, INTERNAL
+from wardcast.operators import bootstrap, curves, metrics, paired
+from wardcast.operators.splitting import EXTERNAL, INTERNAL, in_split
 from wardcast.plans.score_log import KEYS, evaluate_log
 from wardcast.runtime import SEED
 from wardcast.sources.outputs import Run
@@ -92,6 +92,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.leaderboard(_log(spark, data_dir))
 
 
+def paired_model_differences(
+    spark: SparkSession, data_dir: str, resamples: int = bootstrap.RESAMPLES, seed: int = SEED
+) -> DataFrame:
+    """Show which models really beat which, on the external cases that both of a pair scored."""
+    return paired.auroc_differences(in_split(_log(spark, data_dir), EXTERNAL), resamples, seed)
+
+
 def ward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's held-out discrimination and calibration per ward, to find where it fails."""
     held_out = F.col("split").isin(INTERNAL, EXTERNAL) & F.col("ward_id").isNotNull()
