@@ -70,7 +70,8 @@ def test_a_table_is_broadcast_only_if_its_count_is_small(spark, capsys, monkeypa
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert runtime.output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert runtime.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+    assert runtime.output_folder(spark).startswith(spark.conf.get("spark.wardcast.outputDir"))
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

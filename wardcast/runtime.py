@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -81,8 +82,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, given: str | None = None) -> str:
-    """Return the given folder, or else a fresh one under the shared folder."""
-    return given or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """Return the given folder, or else a fresh one that lies apart from the intermediate results.
+
+    That is under ``spark.wardcast.outputDir``, by default the warehouse of a cluster or the
+    temporary folder of a single machine.
+    """
+    is_local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    default = tempfile.gettempdir() if is_local else spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.wardcast.outputDir", default).rstrip("/")
+    return given or f"{root}/wardcast-output-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
