@@ -62,3 +62,13 @@ def test_snapshots_and_changes_add_up_and_unfinished_folders_do_not_count(spark,
     unfinished.mkdir()
     pq.write_table(batch.toArrow(), unfinished / "part.parquet")
     assert table.read().collect() == [("a", 12)]
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows.distinct(), 2)
+    table.upsert(spark.range(100_000), 0)
+    for batch_id in (1, 2, 3, 4, 4, 5):
+        table.upsert(spark.range(-batch_id, 1 - batch_id), batch_id)
+    assert [folder.name for folder in tmp_path.glob("*.snapshot")] == ["000000000000.snapshot"]
+    assert (tmp_path / "000000000004.000000000001").exists()
+    assert table.read().count() == 100_005

@@ -28,3 +28,9 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not system.isDirectory(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardcast.sources.outputs import write_table
-from wardcast.sources.storage import children, is_complete
+from wardcast.sources.storage import children, is_complete, size_of
+
+SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each batch is stored under its id, and every so often merged into a snapshot of all before.
+    """Each batch is stored under its id, and every so often merged with the folders before it.
+
+    A merge stops at a folder that is larger than all newer ones together. A row is thus rewritten
+    only when its folder has doubled, and a large table is left alone while its changes are small.
+    A folder is named ``<last batch>.<first batch>``, or ``<last batch>.snapshot`` if it has all.
 
     ``merge`` reduces rows to one per key, and gives the same whether it sees them at once or in
     parts. A folder counts only once it is complete, so a batch that is replayed after a stop is
-    stored exactly once. Folders older than the newest snapshot are never read again.
+    stored exactly once. Folders that have been merged are never read again.
     """
 
     spark: SparkSession
@@ -29,28 +36,41 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one micro-batch; made for ``foreachBatch``."""
-        is_snapshot = batch_id % self.batches_per_snapshot == 0
-        name = f"{batch_id:012d}.{'snapshot' if is_snapshot else 'changes'}"
-        if is_complete(self.spark, f"{self.folder}/{name}"):
+        current, own = self._current_names(), f"{batch_id:012d}"
+        if current and current[0] > own:
             # The batch must still run, or a stateful stream would not commit its state.
             changes.write.format("noop").mode("overwrite").save()
             return
-        rows = changes.unionByName(self._stored()) if is_snapshot else changes
-        write_table(self.merge(rows), self.folder, name)
+        merged = self._worth_merging(current) if batch_id % self.batches_per_snapshot == 0 else []
+        if merged:
+            changes, first = changes.unionByName(self._stored(merged)), merged[-1].split(".")[1]
+        else:
+            first = own if current else SNAPSHOT
+        write_table(self.merge(changes), self.folder, f"{own}.{first}")
 
     def read(self) -> DataFrame:
         """The table's current rows, one per key."""
-        return self._stored() if len(self._current_folders()) == 1 else self.merge(self._stored())
+        current = self._current_names()
+        return self._stored(current) if len(current) == 1 else self.merge(self._stored(current))
 
-    def _current_folders(self) -> list[str]:
-        """The newest snapshot and the changes since."""
-        current = []
+    def _current_names(self) -> list[str]:
+        """The folders that together hold every batch once, newest first."""
+        current, covered_from = [], SNAPSHOT
         for name in reversed(children(self.spark, self.folder)):
-            if is_complete(self.spark, f"{self.folder}/{name}"):
-                current.append(f"{self.folder}/{name}")
-                if name.endswith("snapshot"):
+            if name < covered_from and is_complete(self.spark, f"{self.folder}/{name}"):
+                current.append(name)
+                covered_from = name.split(".")[1]
+                if covered_from == SNAPSHOT:
                     break
         return current
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._current_folders())
+    def _worth_merging(self, names: list[str]) -> list[str]:
+        """The newest folders, up to the oldest one that the newer ones together outweigh."""
+        sizes = [size_of(self.spark, f"{self.folder}/{name}") for name in names]
+        newer = accumulate(sizes, initial=0)
+        outweighed = [at + 1 for at, (own, rest) in enumerate(zip(sizes, newer)) if own <= rest]
+        return names[: max(outweighed, default=0)]
+
+    def _stored(self, names: list[str]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
