@@ -9,13 +9,14 @@ from wardcast.models.base import score_all
 from wardcast.operators.metrics import score_and_label_summary
 from wardcast.runtime import checkpoint, output_folder
 from wardcast.sources.outputs import write_report, write_table
-from wardcast.sources.saved_models import read_models
+from wardcast.sources.saved_models import in_groups, read_models
 from wardcast.sources.tables import PANEL_FEATURES, panel_rows, read_table
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = read_models(read_table(spark, data_dir, "saved_models"))
-    return score_all(models, panel_rows(spark, data_dir)).withColumnRenamed("row_id", "panel_id")
+    saved, panels = read_table(spark, data_dir, "saved_models"), panel_rows(spark, data_dir)
+    scored = in_groups(saved, lambda group: score_all(read_models(group), panels))
+    return scored.withColumnRenamed("row_id", "panel_id")
 
 
 def batch_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,18 +6,24 @@ A row describes one model by its ``kind``: 'linear' (``weights``), 'forest' or '
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardcast.functions.columns import union_all
 from wardcast.models.base import CompactModel
 from wardcast.models.logistic import LinearModel
 from wardcast.models.network import NetworkModel
 from wardcast.models.trees import LEAF, TreeModel, Trees
+from wardcast.runtime import scratch_table
 
 # The most parameters that are broadcast together.
 MAX_PARAMETERS = 20_000_000
+_PARAMETERS = """size(weights) + 9 * size(nodes) + size(flatten(units.in_weights))
+    + size(flatten(background))"""
 
 
 @dataclass(frozen=True)
@@ -28,11 +34,27 @@ class SavedModel:
     background: np.ndarray
 
 
+def in_groups(
+    table: DataFrame, job: Callable[[DataFrame], DataFrame], limit: int = MAX_PARAMETERS
+) -> DataFrame:
+    """Run a job on groups of the models that are small enough to broadcast, and stack the results.
+
+    With several groups each result is stored at once, so that its models can be let go.
+    """
+    groups, room = [[]], limit
+    for name, parameters in sorted(table.selectExpr("model", _PARAMETERS).collect()):
+        if parameters > room and groups[-1]:
+            groups, room = [*groups, []], limit
+        groups[-1].append(name)
+        room -= parameters
+    if len(groups) == 1:
+        return job(table)
+    return union_all(scratch_table(job(table.where(F.col("model").isin(one)))) for one in groups)
+
+
 def read_saved_models(table: DataFrame, limit: int = MAX_PARAMETERS) -> dict[str, SavedModel]:
     """Load the models by name, after counting that they are small enough to broadcast."""
-    size = """sum(size(weights) + 9 * size(nodes) + size(flatten(units.in_weights))
-        + size(flatten(background)))"""
-    parameters = table.selectExpr(size).first()[0] or 0
+    parameters = table.selectExpr(f"sum({_PARAMETERS})").first()[0] or 0
     if parameters > limit:
         raise ValueError(f"{parameters} parameters exceed {limit}; load fewer models at a time")
     return {row["model"]: _decode(row) for row in table.toArrow().sort_by("model").to_pylist()}
