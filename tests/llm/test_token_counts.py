@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.helpers import ODD_ROWS, bag, documents
@@ -56,5 +57,7 @@ def test_every_row_is_counted_whole(spark, vocabulary, rows):
 
 def test_the_job_counts_the_corpus(spark, vocabulary, tiny_data):
     corpus = pq.read_table(f"{tiny_data}/documents.parquet").to_pydict()
-    expected = zip(corpus["doc_id"], library_counts(vocabulary, corpus["text"]))
-    assert bag(unigram_token_counts(spark, tiny_data)) == bag(expected)
+    counts = library_counts(vocabulary, corpus["text"])
+    assert bag(unigram_token_counts(spark, tiny_data)) == bag(zip(corpus["doc_id"], counts))
+    merged = SentencePieceProcessor(model_file=tokenizer_file(PIECES_FILE)).encode(corpus["text"])
+    assert sum(counts) == pytest.approx(sum(map(len, merged)), rel=0.03)

@@ -47,12 +47,19 @@ class UnigramVocabulary:
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramVocabulary:
-        """Take the ordinary pieces of a SentencePiece model, with the scores that it stores."""
+        """Take the ordinary pieces of a SentencePiece model, with their log-probabilities.
+
+        A BPE model stores merge ranks instead, which become probabilities by Zipf's law. Counts
+        are then those of that unigram vocabulary: close to the BPE counts, but not equal to them.
+        """
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         special = model.is_unknown, model.is_control, model.is_unused, model.is_byte
         ordinary = (at for at in ids if not any(test(at) for test in special))
         pieces = tuple((model.id_to_piece(at), model.get_score(at)) for at in ordinary)
+        if all(score.is_integer() for _, score in pieces):
+            harmonic = sum(1 / rank for rank in range(1, len(pieces) + 1))
+            pieces = tuple((piece, -math.log(harmonic * (1 - score))) for piece, score in pieces)
         return cls(pieces, any(map(model.is_byte, ids)))
 
 
