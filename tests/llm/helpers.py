@@ -35,7 +35,7 @@ ODD_ROWS = [
     (9005, prose(25, 2)),
     (None, prose(30, 9004)),
     (None, prose(40, 3)),
-    (-7, "Ünï cödé İ ǅ 漢字かな 🙂🙂 a\x00b c\u0085d  it's\n\n x"),
+    (-7, "Ünï\u00a0cödé İ ǅ 漢字かな 🙂🙂 a\x00b\u2028c\u0085d  it's\n\n x"),
     (2**62, prose(250_000, 4)),
 ]
 

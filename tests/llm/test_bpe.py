@@ -17,7 +17,8 @@ from wardcast.llm.queries import BPE_FILE, bpe_round_trip
 from wardcast.runtime import small_frame
 
 # Fragments that meet at the edges of the word pattern; U+0870 is a letter only since Unicode 14.
-FRAGMENTS = [*" \n\t\r \u0085᠎ \x1c'sa1²!é漢🙂ࡰ", "  ", "'ll", "'S", "\n\n", " the"]
+FRAGMENTS = [*" \n\t\r\u00a0\u0085\u180e\u2028\x1c'sa1²!é漢🙂\u0870"]
+FRAGMENTS += ["  ", "'ll", "'S", "\n\n", " the"]
 
 
 @pytest.fixture(scope="module")

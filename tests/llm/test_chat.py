@@ -24,8 +24,8 @@ LONG += [(1, at, ("user", "assistant")[at % 2], prose(at % 11, at)) for at in ra
 
 
 def windows_of(spark, rows: list[tuple], budget: Budget = Budget()):
-    turns = with_clashes(small_frame(spark, rows, "conv_id long, turn long, role string, text string"))
-    return chat.format_windows(turns, tokenizer_file(BPE_FILE), budget)
+    turns = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
+    return chat.format_windows(with_clashes(turns), tokenizer_file(BPE_FILE), budget)
 
 
 @pytest.fixture(scope="module")

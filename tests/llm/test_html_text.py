@@ -21,7 +21,10 @@ CASES = {
     "implied paragraphs": ("<p hidden>a<p>b<div>c</div>d</p>e", "b\n\nc\nd\n\ne"),
     "preformatted": ("x<pre>\n a  b\r\n\n\tc</pre>y", "x\n\n a  b\n\n\tc\n\ny"),
     "text area": ("<textarea><b>&amp;</textarea>", "<b>&"),
-    "lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>", "- a\n  9. b\n     c\n  10. d\n- e"),
+    "lists": (
+        "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>",
+        "- a\n  9. b\n     c\n  10. d\n- e",
+    ),
     "numbering": ("<ol reversed><li>a<li hidden>x<li value=7>b<li>c</ol>", "3. a\n7. b\n6. c"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "table": (
@@ -40,16 +43,18 @@ CASES = {
         "x",
     ),
     "hidden": (
-        "<div style='DISPLAY: none !important'><div>a</div>b</div><span hidden><span>c</span>d</span>"
+        "<div style='DISPLAY: none !important'><div>a</div>b</div>"
+        "<span hidden><span>c</span>d</span>"
         "<p style='visibility:hidden'>e<i style='visibility:visible'>f</i><p aria-hidden=true>g",
         "f\n\ng",
     ),
-    "folded": ("<details>a<summary>b</summary>c</details><dialog>d</dialog><details open>e", "b\ne"),
+    "folded": ("<details>a<summary>b</summary>c</details><details open>d<dialog>e", "b\nd"),
     "misnested": ("<b><p>a</b>b</p>c</div></span>d</body></html>e", "ab\n\ncde"),
-    "not markup": ("a < b <3 <a title='x>y' href=z>c</a><?pi?><!DOCTYPE x>d<a href='", "a < b <3 cd"),
+    "strays": ("a < b <3 <a title='x>y' href=z>c</a><?pi?><!DOCTYPE x>d<a href='", "a < b <3 cd"),
 }
 SEEN_TAGS = "a b br caption dd div dl h1 li ol option p pre span table tbody td th tr ul".split()
-MARKUP = [f"<{slash}{tag}>" for tag in SEEN_TAGS for slash in ("", "/")] + ["<td rowspan=0 colspan=3>"]
+MARKUP = [f"<{slash}{tag}>" for tag in SEEN_TAGS for slash in ("", "/")]
+MARKUP += ["<td rowspan=0 colspan=3>"]
 
 
 @pytest.mark.parametrize(("page", "text"), CASES.values(), ids=CASES)
@@ -73,7 +78,8 @@ def test_endless_nesting_keeps_all_text_in_bounded_space(opening):
 def test_odd_pages_each_give_a_row(spark):
     long = prose(250_000, 0)
     pages = [(1, None, None), (None, "u", ""), *[(2, "u", "<title> A\n&amp; B</title>c")] * 2]
-    table = small_frame(spark, [*pages, (3, "u", f"<p>{long}")], "page_id long, url string, html string")
+    pages.append((3, "u", f"<p>{long}"))
+    table = small_frame(spark, pages, "page_id long, url string, html string")
     expected = [(1, None, None, ""), (None, "u", None, ""), *[(2, "u", "A & B", "c")] * 2]
     assert bag(extract_text(with_clashes(table))) == bag([*expected, (3, "u", None, long)])
     assert extract_text(table.limit(0)).collect() == []

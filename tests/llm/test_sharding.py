@@ -34,7 +34,7 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
 
 
 def test_the_widest_dimension_is_halved_until_leaves_reach_the_target(spark, tmp_path):
-    grid = spark.range(400).selectExpr("id AS doc_id", "'ab' AS text", "id % 20 AS x", "id DIV 20 AS y")
+    grid = spark.range(400).selectExpr("id doc_id", "'ab' text", "id % 20 AS x", "id DIV 20 AS y")
     tree = KdTree.fit(grid, ["x", F.col("y") * 1000], target_bytes=1000)
     tree.write(with_clashes(grid), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).select("x", "y", "shard")

@@ -99,6 +99,10 @@ class _Turn(NamedTuple):
     tokens: int
 
 
+def _is_system(turn: _Turn) -> bool:
+    return turn.role == "system"
+
+
 def _counted_turns(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
     for part in slices(batches):
         rows = part.to_pydict()
@@ -116,11 +120,11 @@ def _spans(page: Iterator[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn],
         sums = list(accumulate((turn.tokens for turn in turns), initial=0))
         seen, start = 0, len(turns) - sum(not turn.borrowed for turn in arrived)
         while start < len(turns):
-            system = system or next((one for one in turns[seen:start] if one.role == "system"), None)
+            system = system or next(filter(_is_system, turns[seen:start]), None)
             room = budget.tokens - (system.tokens if system else 0)
             spare = min(budget.history_tokens, room - turns[start].tokens)
             oldest = max(start - budget.history_turns, 0)
-            while any(turn.role == "system" for turn in turns[oldest:start]):
+            while any(map(_is_system, turns[oldest:start])):
                 oldest += 1
             first = bisect_left(sums, sums[start] - spare, oldest, start)
             end = max(bisect_right(sums, sums[first] + room) - 1, start + 1)
@@ -133,7 +137,7 @@ def _window(number: int, repeated: list[_Turn], new: list[_Turn], budget: Budget
     edges = list(accumulate((len(turn.formatted) for turn in turns), initial=0))
     tokens = sum(turn.tokens for turn in turns)
     loss_spans = [
-        {"start": edges[at] + turn.formatted.index("\n") + 1, "end": edges[at + 1] - len(TURN_END) - 1}
+        (edges[at] + turn.formatted.index("\n") + 1, edges[at + 1] - len(TURN_END) - 1)
         for at, turn in enumerate(new, len(repeated))
         if turn.role == "assistant"
     ]

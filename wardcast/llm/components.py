@@ -14,7 +14,7 @@ from wardcast.operators.lookups import join_lookup
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Per ``hub``: its numbers of ``parents`` and ``children``, and the ``lowest`` around it."""
     upward = edges.selectExpr("node AS hub", "parent AS lowest", "1 AS parents", "0 AS children")
-    downward = edges.selectExpr("parent AS hub", "parent AS lowest", "0 AS parents", "1 AS children")
+    downward = edges.selectExpr("parent", "parent", "0", "1")
     counts = [F.sum(name).alias(name) for name in ("parents", "children")]
     return upward.union(downward).groupBy("hub").agg(F.min("lowest").alias("lowest"), *counts)
 

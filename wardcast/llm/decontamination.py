@@ -31,7 +31,8 @@ def contamination(
     empty benchmark hits nothing, and an empty index gives no rows.
     """
     matches = index.search(item_windows(benchmark, width), slop)
-    earlier = Window.partitionBy("entry").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("entry").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = (
         matches.withColumn("newly_hit", newly_hit)

@@ -67,7 +67,7 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Table], pa.Table]:
-    """Like ``partial``, but with the type hints by which ``applyInArrow`` picks its calling style."""
+    """Like ``partial``, but with the type hints by which ``applyInArrow`` picks a convention."""
 
     def apply(group: pa.Table) -> pa.Table:
         return function(*settings, group)

@@ -202,7 +202,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     prepare(pages.sparkSession)
     rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), readable_text("html").alias("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        readable_text("html").alias("html"),
     )
     return spread(rows).mapInArrow(
         _render_batches, "page_id long, url string, title string, text string"

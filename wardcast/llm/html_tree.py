@@ -47,6 +47,8 @@ _IMPLIED_ENDS = {
     "rp": (_tags("rp rt"), _tags("ruby")),
     "rt": (_tags("rp rt"), _tags("ruby")),
 }
+# The elements that a row or a cell may open in; other parts of a table open in the table itself.
+_HOLDERS = {"tr": ROW_GROUPS | {"table"}} | dict.fromkeys(CELLS, ROW_GROUPS | {"table", "tr"})
 _TABLE_SCOPES = _tags("table template")
 _PARAGRAPH_SCOPES = SCOPES | {"button"}
 _INLINE_SCOPES = SCOPES | BLOCKS
@@ -156,8 +158,7 @@ class Page:
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in TABLE_PARTS:
-            holders = {"table"} | (ROW_GROUPS if tag == "tr" or tag in CELLS else set())
-            if not (depth := self._find(holders | {"tr"} if tag in CELLS else holders, {"template"})):
+            if not (depth := self._find(_HOLDERS.get(tag, {"table"}), {"template"})):
                 return
             self._keep(depth + 1)
             if tag in CELLS and self._stack[-1].tag != "tr":

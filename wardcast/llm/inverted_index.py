@@ -164,7 +164,8 @@ class InvertedIndex:
 
         Every row gets an entry: those without words, repeated ones and those with a null id too.
         """
-        entries = spread(id_and_text(documents)).withColumn("entry", F.monotonically_increasing_id())
+        texts = spread(id_and_text(documents))
+        entries = texts.withColumn("entry", F.monotonically_increasing_id())
         rows = entries.mapInArrow(partial(_invert, SEGMENT_BYTES), _SCHEMA)
         if path is None:
             return cls(staged(rows))

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from wardcast.functions.arrays import to_lists, to_matrix
 from wardcast.llm.components import connected_components
 from wardcast.llm.frames import id_and_text, per_group, readable_text, staged, without
-from wardcast.llm.words import GOLDEN, Words, offsets_of, ranges, sequence_hashes, sequence_ids, slices
+from wardcast.llm.words import (
+    GOLDEN,
+    Words,
+    offsets_of,
+    ranges,
+    sequence_hashes,
+    sequence_ids,
+    slices,
+)
 from wardcast.operators.lookups import join_lookup
 from wardcast.runtime import SEED, broadcast_if_small, compute_partitions, spread
 
@@ -38,7 +46,7 @@ ALONE = -1
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of ``width`` consecutive words reach the Jaccard ``threshold``.
+    """Texts are linked if their sets of ``width``-word n-grams reach the Jaccard ``threshold``.
 
     Words are separated by ASCII white space and lower-cased. A text of fewer words, or of none,
     has them as its only n-gram. A pair right at the threshold is found with probability ``recall``
@@ -85,7 +93,8 @@ def _band_hashes(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
             key = np.full(len(part), band << 32, np.uint64)
             for multiplier in rows:
                 np.multiply(grams, multiplier, out=permuted)
-                key = (key ^ (key >> np.uint64(29)) ^ np.minimum.reduceat(permuted, firsts)) * GOLDEN
+                least = np.minimum.reduceat(permuted, firsts)
+                key = (key ^ (key >> np.uint64(29)) ^ least) * GOLDEN
             keys.append(key.view(np.int64))
         signed = part.drop_columns("text").append_column("grams", pa.array(counts))
         yield signed.append_column("keys", to_lists(np.column_stack(keys)))
@@ -184,11 +193,10 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     rows are linked like any copies, and so are all null and wordless texts. A null id names a
     class only if it has no other. An empty table gives an empty one.
     """
-    texts = id_and_text(documents, readable_text()).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    signed = spread(texts).mapInArrow(
-        partial(_band_hashes, similarity), "doc_id long, digest binary, grams long, keys array<long>"
-    )
-    signed = staged(signed)
+    texts = id_and_text(documents, readable_text())
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = "doc_id long, digest binary, grams long, keys array<long>"
+    signed = staged(spread(texts).mapInArrow(partial(_band_hashes, similarity), schema))
     nodes = signed.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
@@ -211,14 +219,18 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
         )
         .where("n_links > 0")
     )
-    classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("size"))
-    linked = join_lookup(placed.drop("doc_id"), staged(classes), ["root"], "size")
-    rows = join_lookup(signed.select("doc_id", "digest"), staged(linked), ["digest"], "copies", "left")
-    return rows.selectExpr("doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(n_links, 0) AS n_links")
+    classes = placed.groupBy("root").agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("size")
+    )
+    linked = staged(join_lookup(placed.drop("doc_id"), staged(classes), ["root"], "size"))
+    rows = join_lookup(signed.select("doc_id", "digest"), linked, ["digest"], "copies", "left")
+    return rows.selectExpr(
+        "doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(n_links, 0) AS n_links"
+    )
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of each class. Rows with one id stay or go together."""
+    """Keep the smallest ``doc_id`` of each class. Rows with one id stay or go together."""
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("leads")
     verdicts = similarity_classes(documents, similarity).groupBy("doc_id").agg(leads)
     return without(documents, verdicts.where("NOT leads"))

@@ -69,7 +69,9 @@ def _coordinate(value: Column, kind: str) -> Column:
     """A finite double; halving keeps the difference of any two of them finite."""
     if kind == "string":
         return _hashed(value)
-    number = (value.cast("timestamp") if kind in ("date", "timestamp_ntz") else value).cast("double")
+    if kind in ("date", "timestamp_ntz"):
+        value = value.cast("timestamp")
+    number = value.cast("double")
     return F.when(F.abs(number) < math.inf, number / 2).otherwise(0.0)
 
 

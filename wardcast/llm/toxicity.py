@@ -177,7 +177,8 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, rows: int, size: int, seed
     verdicts = staged(verdicts.withColumn("draw", random_bits("doc_id", "toxicity", seed)))
     classes = verdicts.where("toxic"), verdicts.where("NOT toxic")
     drawn = union_all(side.orderBy("draw").limit(rows // 2) for side in classes)
-    found = staged(texts.join(F.broadcast(drawn), "doc_id").withColumn("size", F.octet_length("text")))
+    found = texts.join(F.broadcast(drawn), "doc_id")
+    found = staged(found.withColumn("size", F.octet_length("text")))
 
     sizes = found.groupBy("toxic", "draw").agg(F.sum(F.col("size") + 1).alias("size"))
     spent = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
