@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.arrays import logistic, ragged_lists, steady_product
 from wardcast.functions.columns import random_bits, union_all
 from wardcast.llm.crf import MAX_SCORE, Chains, Field, lbfgs
-from wardcast.llm.frames import id_and_text, readable_text, staged, without
+from wardcast.llm.frames import id_and_text, prepare, readable_text, staged
 from wardcast.llm.words import Words, alphabet, ranges, sequence_hashes, slices
 from wardcast.runtime import SEED, spread
 
@@ -267,5 +267,13 @@ class ToxicityTagger:
         )
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The documents that score below the threshold. Rows with one ``doc_id`` go together."""
-        return without(documents, self.tag(documents).where(F.col("score") >= threshold))
+        """The rows that score below the threshold, with all their columns, in one map."""
+        prepare(documents.sparkSession)
+        shared = documents.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})])
+            return pa.array(np.hstack([shared.value.tag_texts(part["text"])[0] for part in parts]))
+
+        return documents.where(score(readable_text()) < threshold)
