@@ -12,7 +12,7 @@ from tests.llm.helpers import ODD_ROWS, bag, documents, prose
 from wardcast.llm.exact_duplicates import drop_copies, mark_copies
 from wardcast.llm.quotient_filter import QuotientFilter
 
-ROWS = [(at, "hot" if at % 3 == 0 else prose(3, at % 200)) for at in range(450)]
+ROWS = [(at, "hot" if at % 3 == 0 else prose(3, at % 400)) for at in range(1000, 1900)]
 ROWS += [(500, "Hot"), (501, "hot "), (502, "twice"), (502, "twice"), *ODD_ROWS]
 COUNTS = st.dictionaries(st.integers(0, 255), st.sampled_from([1, 1, 2, 4, 5, 17, 10**12]))
 

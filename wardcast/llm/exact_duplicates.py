@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.columns import quoted
+from wardcast.functions.columns import quoted, union_all
 from wardcast.llm.frames import per_group, staged, whole_text
 from wardcast.llm.quotient_filter import FILTER_SCHEMA, QuotientFilter
 from wardcast.operators.lookups import join_lookup
@@ -25,6 +25,7 @@ from wardcast.runtime import ship_package, shuffle_partitions, task_slots
 SPARE_BITS = 12
 RANGE_FINGERPRINTS = 1 << 20
 BATCHES_PER_FILTER = 100
+LARGE_GROUP = 256
 COPIES_PER_SALT = 32
 
 
@@ -49,8 +50,8 @@ def _repeated_in_range(range_bits: int, filters: pa.Table) -> pa.Table:
     return pa.table({"fingerprint": fingerprints[counts > 1], "copies": counts[counts > 1]})
 
 
-def _with_copies(rows: DataFrame, spare_bits: int) -> DataFrame:
-    """Add each text's ``fingerprint``, and its number of ``copies`` if there are several."""
+def _fingerprinted(rows: DataFrame, spare_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``fingerprint``, and the table of those fingerprints that have ``copies``."""
     count = rows.count()
     range_count = max(task_slots(rows.sparkSession), count // RANGE_FINGERPRINTS)
     leading_bits = (range_count - 1).bit_length()
@@ -63,11 +64,19 @@ def _with_copies(rows: DataFrame, spare_bits: int) -> DataFrame:
         .groupBy("range")
         .applyInArrow(per_group(_repeated_in_range, range_bits), "fingerprint long, copies long")
     )
-    return join_lookup(rows, staged(repeated), ["fingerprint"], "copies", "left")
+    return rows, staged(repeated)
 
 
 def _verified(suspects: DataFrame) -> DataFrame:
-    """Group suspects by their bytes. Groups are counted map-side and joined back under salts."""
+    """Group the few rows of each fingerprint by their bytes."""
+    by_id = Window.partitionBy("fingerprint", whole_text().cast("binary")).orderBy(F.desc("doc_id"))
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    verdict = {"keep_id": F.max("doc_id").over(whole), "group_size": F.count("*").over(whole)}
+    return suspects.withColumns(verdict | {"kept": F.row_number().over(by_id) == 1})
+
+
+def _verified_under_salts(suspects: DataFrame) -> DataFrame:
+    """``_verified`` for large groups, which are counted map-side and joined back in parts."""
     salts = F.least(
         F.ceil(F.col("copies") / COPIES_PER_SALT), F.lit(shuffle_partitions(suspects.sparkSession))
     )
@@ -89,13 +98,17 @@ def _verified(suspects: DataFrame) -> DataFrame:
 def _marked(documents: DataFrame, spare_bits: int) -> DataFrame:
     """``doc_id``, ``text``, the verdict, and a struct of the ``others`` among the columns."""
     ship_package(documents.sparkSession)
-    others = [quoted(name) for name in documents.columns if name != "text"]
-    rows = documents.select("doc_id", "text", F.struct(*others).alias("others"))
-    routed = _with_copies(rows, spare_bits)
+    others = F.struct(*(quoted(name) for name in documents.columns if name != "text"))
+    rows = documents.select("doc_id", "text", others.alias("others"))
+    printed, repeated = _fingerprinted(rows, spare_bits)
+    is_large = F.col("copies") > LARGE_GROUP
+    routed = join_lookup(printed, repeated, ["fingerprint"], "copies", "left")
+    in_large = join_lookup(printed, repeated.where(is_large), ["fingerprint"], "copies")
+
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     unique = routed.where(F.col("copies").isNull()).withColumns(alone)
-    compared = _verified(routed.where(F.col("copies").isNotNull()))
-    return unique.select(*rows.columns, *alone).unionByName(compared.select(*rows.columns, *alone))
+    parts = unique, _verified(routed.where(~is_large)), _verified_under_salts(in_large)
+    return union_all(part.select(*rows.columns, *alone) for part in parts)
 
 
 def mark_copies(documents: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
