@@ -152,6 +152,35 @@ class _Move(NamedTuple):
     slots: np.ndarray
 
 
+class _Level(NamedTuple):
+    """Which open nodes are ``counted``. Each other is its parent less its counted sibling."""
+
+    counted: np.ndarray
+    siblings: np.ndarray
+    parents: np.ndarray | float
+
+    @classmethod
+    def below(cls, histogram: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> _Level:
+        """Of two open children only the lighter is counted."""
+        both = np.flatnonzero((slots >= 0).all(axis=1))
+        heavier = weights[both].argmax(axis=1)
+        counted = np.ones(slots.max() + 1, bool)
+        counted[slots[both, heavier]] = False
+        return cls(counted, slots[both, 1 - heavier], histogram[:, both])
+
+    def complete(self, counts: np.ndarray) -> np.ndarray:
+        """The histogram of all open nodes, from that of the counted ones."""
+        histogram = np.empty((len(counts), len(self.counted), *counts.shape[2:]))
+        histogram[:, self.counted] = counts
+        rest = self.parents - histogram[:, self.siblings]
+        # What rounding leaves in an empty bin would break ties between cuts at random.
+        histogram[:, ~self.counted] = rest * (np.abs(rest) > 1e-10 * np.abs(self.parents))
+        return histogram
+
+
+_ROOT = _Level(np.array([True]), np.empty(0, int), 0.0)
+
+
 @dataclass(frozen=True)
 class _Boosting:
     """One fit. While it runs, a tree's thresholds are bin numbers."""
@@ -187,15 +216,17 @@ class _Boosting:
         A node is open if it is neither too deep nor too light to split.
         """
         keys, is_open = np.array([number << PLACE_BITS | 1]), np.array([True])
-        tiers, sums, moves = [], [], ()
+        tiers, sums, moves, level = [], [], (), _ROOT
         while len(keys):
             nodes = np.zeros(len(keys), NODE)
             nodes["key"], nodes["feature"] = keys, LEAF
             tiers.append(nodes)
             if not is_open.any():
                 break
-            measure = partial(self._histogram, recent, moves, int(is_open.sum()))
-            feature, cut, gain, sides = yield Sum(measure, self._best_splits)
+            is_last = len(tiers) >= self.settings.depth
+            measure = partial(self._histogram, recent, moves, level.counted)
+            best, histogram = yield Sum(measure, partial(self._split_level, level, is_last))
+            feature, cut, gain, sides = best
             splits = gain > 0
             parents = np.flatnonzero(is_open)[splits]
             for name, found in (("feature", feature), ("threshold", cut), ("gain", gain)):
@@ -205,11 +236,12 @@ class _Boosting:
             sums.append(sides[:, splits].reshape(len(sides), -1))
 
             keys = child_keys(keys[parents])
-            is_open = sums[-1][1] >= 2 * self.settings.min_child
-            is_open &= len(tiers) < self.settings.depth
+            is_open = (sums[-1][1] >= 2 * self.settings.min_child) & (not is_last)
             slots = np.full((len(splits), 2), -1)
             slots[splits] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
             moves += (_Move(feature, cut, slots),)
+            if is_open.any():
+                level = _Level.below(histogram, slots, sides[1])
         nodes, sums = np.concatenate(tiers, dtype=NODE), np.hstack(sums)
         nodes["cover"] = sums[1]
         return nodes, sums
@@ -240,9 +272,9 @@ class _Boosting:
             memo.pop("open", None)
 
     def _histogram(
-        self, recent: dict, moves: tuple[_Move, ...], n_open: int, block: Block, memo: dict
+        self, recent: dict, moves: tuple[_Move, ...], counted: np.ndarray, block: Block, memo: dict
     ) -> np.ndarray:
-        """Sum the statistics of the block's rows by open node, feature and bin."""
+        """Sum the statistics of the block's rows by counted node, feature and bin."""
         self._add_trees(recent, block, memo)
         if "open" not in memo:
             rows = np.flatnonzero(memo["weights"])
@@ -256,7 +288,14 @@ class _Boosting:
             if len(going := np.flatnonzero(slot >= 0)) < len(slot):
                 rows, slot, values = rows[going], slot[going], values.take(going, axis=1)
         memo["open"] = (len(moves), rows, slot, values)
-        return _count(memo["bins"], rows, slot, values, n_open)
+        own = np.flatnonzero(counted[slot])
+        places = (counted.cumsum() - 1)[slot[own]]
+        return _count(memo["bins"], rows[own], places, values.take(own, axis=1), counted.sum())
+
+    def _split_level(self, level: _Level, is_last: bool, counts: np.ndarray) -> tuple:
+        """The level's best splits, and its histogram if another level will need that."""
+        histogram = level.complete(counts)
+        return self._best_splits(histogram), None if is_last else histogram
 
     def _best_splits(self, histogram: np.ndarray) -> tuple:
         """Per open node: feature, last left bin, gain (0 for no split) and both sides' sums."""

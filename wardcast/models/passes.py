@@ -129,11 +129,12 @@ def _sum_pass(blocks: DataFrame, lanes: int, parts: int, sums: dict[int, Sum]) -
     def measure(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for part, lane, block in unpack(incoming):
-            for fit in (fit for fit in sums if fit % lanes == lane):
-                share = sums[fit].measure(block, block.shared.pop(fit, {}))
+            for fit in (fit for fit in measures if fit % lanes == lane):
+                share = measures[fit](block, block.shared.pop(fit, {}))
                 totals[fit, part] = totals.get((fit, part), 0) + share
         return (_result(fit, part, total) for (fit, part), total in totals.items())
 
+    measures = {fit: ask.measure for fit, ask in sums.items()}
     finishes = {fit: ask.finish for fit, ask in sums.items()}
     shares = blocks.mapInArrow(measure, RESULTS)
     if parts * len(sums) <= FAN_IN:
