@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, islice, pairwise
@@ -60,7 +60,8 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def _packed(*arrays: pa.Array | np.ndarray) -> bytes:
     """Arrays of any lengths as one compressed value."""
-    row = pa.table({str(at): ragged_lists(pa.array(one), [len(one)]) for at, one in enumerate(arrays)})
+    lists = [ragged_lists(pa.array(one), [len(one)]) for one in arrays]
+    row = pa.table(lists, [str(at) for at in range(len(lists))])
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
@@ -76,7 +77,7 @@ def _unpacked(value: pa.BinaryScalar) -> list[pa.Array]:
 def _block(parts: list[tuple]) -> pa.RecordBatch:
     """Pack runs of documents, each with its ids, lengths and dictionary-encoded words."""
     doc_ids, lengths, encoded = zip(*parts)
-    merged = pa.chunked_array([one.dictionary for one in encoded]).combine_chunks().dictionary_encode()
+    merged = pa.concat_arrays([one.dictionary for one in encoded]).dictionary_encode()
     uses = [np.bincount(one.indices, minlength=len(one.dictionary)) for one in encoded]
     counts = np.bincount(merged.indices, np.concatenate(uses))
     # Slots compress best if frequent words get low ones and bytes of one significance lie together.
@@ -112,8 +113,8 @@ def _pack_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, (words,) in zip(batch["block"], map(_unpacked, batch["words"])):
-            slots = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"block": pa.repeat(name, len(words)), "slot": slots, "word": words})
+            names, slots = pa.repeat(name, len(words)), np.arange(len(words), dtype=np.int32)
+            yield pa.record_batch({"block": names, "slot": slots, "word": words})
 
 
 def _word_table(tokenizer: Tokenizer, words: pa.Array) -> pa.Table:
@@ -160,6 +161,8 @@ def _ids_by_slot(replies: pa.Array | None, count: int) -> pa.Array:
 
 
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Workers are reused, and would otherwise hold on to the memory of the earlier steps.
+    pa.default_memory_pool().release_unused()
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
         word_ids = _ids_by_slot(block["replies"].values, len(_unpacked(block["words"])[0]))
         for doc_ids, lengths, *planes in map(_unpacked, block["texts"].values):
@@ -168,13 +171,13 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
 
 
-def _join_pieces(pieces: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    table = pieces.value
+def _join_pieces(pieces: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join ids to pieces. The ids are dense, so each one is its own place in the table."""
     for part in slices(batches, "ids", 4 * SLICE_WORDS):
         data, offsets = byte_arrays(part["ids"])
         if (offsets % 4).any():
             raise ValueError("Token ids must be whole 32-bit integers")
-        matched = table.take(np.minimum(data.view("<u4"), len(table) - 1))
+        matched = pieces.take(np.minimum(data.view("<u4"), len(pieces) - 1))
         spelled, edges = byte_arrays(matched)
         yield part.append_column("text", binary_column(spelled, edges[offsets // 4]))
 
@@ -218,12 +221,8 @@ class ByteBpe:
         coarse = F.regexp_extract_all(text, F.lit(COARSE_WORD), 0)
         return F.when(unusual, coarse).otherwise(F.regexp_extract_all(text, F.lit(WORD), 0))
 
-    def encode(self, documents: DataFrame) -> DataFrame:
-        """Give ``doc_id`` and ``ids`` for the whole ``text`` of each row, adding no special tokens.
-
-        An added token that is spelled out in a text gets its id. Null and empty texts have no
-        ids. Repeated rows and null ids pass through, and an empty table gives an empty one.
-        """
+    def _answered_blocks(self, documents: DataFrame) -> DataFrame:
+        """The blocks of the documents, each joined to the ids of its distinct words."""
         width = compute_partitions(documents.sparkSession)
         # Sorted rows make the same blocks again if a lost task is repeated. A block is named by a
         # hash of its word list, so ids can never reach a list that they were not made for.
@@ -246,8 +245,7 @@ class ByteBpe:
             .groupBy("block")
             .agg(F.collect_list("reply").alias("replies"))
         )
-        answered = blocks.join(replies.hint("merge"), "block", "left")
-        return answered.mapInArrow(_place_ids, "doc_id long, ids binary")
+        return blocks.join(replies.hint("merge"), "block", "left")
 
     def pieces(self) -> pa.Array:
         """The bytes of each id at its own row, and an empty last row for unknown ids."""
@@ -261,13 +259,31 @@ class ByteBpe:
         spelled |= {token_id: token.encode() for token, token_id in self.added_tokens.items()}
         return pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 2)])
 
+    def _decoded(self, rows: DataFrame, read_ids: Callable[[Iterator], Iterator]) -> DataFrame:
+        pieces = rows.sparkSession.sparkContext.broadcast(self.pieces())
+        joined = rows.mapInArrow(
+            lambda batches: _join_pieces(pieces.value, read_ids(batches)),
+            "doc_id long, ids binary, text binary",
+        )
+        return joined.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+    def encode(self, documents: DataFrame) -> DataFrame:
+        """Give ``doc_id`` and ``ids`` for the whole ``text`` of each row, adding no special tokens.
+
+        An added token that is spelled out in a text gets its id. Null and empty texts have no
+        ids. Repeated rows and null ids pass through, and an empty table gives an empty one.
+        """
+        return self._answered_blocks(documents).mapInArrow(_place_ids, "doc_id long, ids binary")
+
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Give ``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
 
         Every task joins its ids to the broadcast table of pieces, which has the vocabulary's size.
         Null is no ids, unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
         """
-        pieces = encoded.sparkSession.sparkContext.broadcast(self.pieces())
-        ids = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-        joined = ids.mapInArrow(partial(_join_pieces, pieces), "doc_id long, ids binary, text binary")
-        return joined.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+        ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "nvl(ids, X'') AS ids")
+        return self._decoded(ids, iter)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``decode`` after ``encode``, in one Python worker per task instead of two."""
+        return self._decoded(self._answered_blocks(documents), _place_ids)

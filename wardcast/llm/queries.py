@@ -62,9 +62,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     line_breaks = size - F.octet_length(F.replace(whole_text(), F.lit("\n")))
     tree = KdTree.fit(documents, ["lang", F.log1p(size), F.log1p(line_breaks)], shards=shards)
     manifest = tree.manifest(documents, ["doc_id", F.crc32(whole_text()).alias("text_crc32")])
-    return manifest.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placement = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return manifest.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, model: str = PIECES
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = BPE_FILE) -> DataFrame:
     """Encode every document and decode it again."""
     bpe = ByteBpe.load(spark, tokenizer_file(tokenizer))
-    return token_digests(bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))))
+    return token_digests(bpe.round_trip(read_table(spark, data_dir, "documents")))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
