@@ -3,8 +3,8 @@
 A stage is a function of the session, the documents that are left and the folder of corpus tables.
 All but the last return those rows of their input that they keep, with every column unchanged. A
 null text counts as empty, texts are read whole, and an empty input gives an empty output. Of
-repeated rows the exact deduplication keeps one; elsewhere rows with one ``doc_id``, null
-included, stay or go together.
+repeated rows the exact deduplication keeps one. The first two stages judge each row on its own;
+in the next two, rows with one ``doc_id``, null included, stay or go together.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ``ids``, with their count and the digests of a round trip."""
     bpe = ByteBpe.load(spark, tokenizer_file(BPE_FILE))
-    return token_digests(bpe.decode(bpe.encode(docs)), "ids")
+    return token_digests(bpe.round_trip(docs), "ids")
 
 
 STAGES = [
