@@ -77,10 +77,12 @@ def _coordinate(value: Column, kind: str) -> Column:
 
 def _points(documents: DataFrame, dimensions: Sequence[Column], *carried: Column) -> DataFrame:
     kinds = [kind for _, kind in documents.select(*dimensions).dtypes]
+    size = F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD
     return documents.select(
         *carried,
-        F.lit(0).alias("shard"),
-        (F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD).alias("size"),
+        # The root is node 0. As a constant that would be folded out of the first join's key.
+        F.least(size, F.lit(0)).cast("int").alias("shard"),
+        size.alias("size"),
         F.array(*map(_coordinate, dimensions, kinds)).alias("coordinates"),
         _hashed(whole_text()).alias("text_hash"),
         _hashed(F.col("doc_id")).alias("id_hash"),
