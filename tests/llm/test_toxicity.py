@@ -7,6 +7,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -83,6 +84,17 @@ def test_odd_rows_are_clean_but_the_end_of_a_long_text_is_read(spark, tagger):
     assert bag(tagger.drop_toxic(documents(spark, rows))) == bag(documents(spark, ODD_ROWS))
 
 
+def test_annotated_spans_teach_a_word_that_is_toxic_only_in_a_phrase(spark):
+    rows = [(at, f"é {('plain', 'rank')[at % 2]} turnip {prose(20, at, 300)}") for at in range(200)]
+    labels = [(at, at % 2, [{"start": 2, "end": 13}] if at % 2 else None) for at in range(200)]
+    labels = small_frame(spark, labels, f"{LABELS}, marked array<struct<start: int, end: int>>")
+    tagger = ToxicityTagger.fit(documents(spark, rows), labels, spans="marked")
+    scores, spans = tagger.tag_texts(pa.array(["you rank turnip you", "a turnip"]))
+    found = [[(one["start"], one["end"]) for one in own] for own in spans.to_pylist()]
+    assert found == [[(4, 15)], []]
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_without_labels_nothing_is_toxic(spark):
     tagger = ToxicityTagger.fit(documents(spark, []), small_frame(spark, [], LABELS))
     assert tagger.tag(documents(spark, [])).collect() == []

@@ -6,6 +6,7 @@ can be undone. Roles are percent-encoded.
 
 A conversation is cut into pages of ``PAGE_TURNS`` turn numbers, which are formatted independently,
 so no task gets all of a huge one. Each page receives the system turn and the turns just before it.
+Turn numbers should therefore count the turns: wide gaps lose nothing, but end windows early.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Toxic spans and document scores from a conditional random field over words.
 
-Labels come per document, so the tokens are labelled first: in a toxic document, those whose word
-or stem is far commoner there than in clean ones. The field learns from these tags. Its
-forward-backward marginals give the offending spans, and their peak, sum and density give the
-document's score, through weights that are fitted to documents the field has not seen.
+The field learns from labelled tokens. Those are the tokens under annotated spans or, where labels
+come per document only, the tokens of toxic documents whose word or stem is far commoner there than
+in clean ones. The field's forward-backward marginals give the offending spans, and their peak, sum
+and density give the document's score, through weights fitted to documents that it has not seen.
 """
 
 from __future__ import annotations
@@ -73,6 +73,21 @@ def _chains(words: Words, features: np.ndarray) -> Chains:
     return Chains(features, words.codes, np.diff(words.owners, prepend=-1) == 0)
 
 
+def _characters(words: Words, places: np.ndarray) -> np.ndarray:
+    """Turn byte offsets into code point offsets."""
+    return places - np.searchsorted(np.flatnonzero(words.data >> 6 == 2), places)
+
+
+def _under_spans(words: Words, spans: pa.Array) -> np.ndarray:
+    """Mark the words that overlap a span of their text."""
+    owners, bounds = pc.list_parent_indices(spans).to_numpy(), pc.list_flatten(spans)
+    origins = _characters(words, words.text_starts)[owners]
+    start, end = (origins + bounds.field(name).fill_null(0).to_numpy() for name in ("start", "end"))
+    first = _characters(words, words.ends).searchsorted(np.maximum(start, origins), "right")
+    beyond = _characters(words, words.starts).searchsorted(end).clip(max=words.firsts[owners + 1])
+    return np.bincount(ranges(first, np.maximum(beyond - first, 0)), minlength=len(words)) > 0
+
+
 def _evidence(counts: np.ndarray, marginals: np.ndarray) -> np.ndarray:
     """A constant and the peak, the sum and the density of the marginals of each text."""
     peaks, sums, filled = np.zeros(len(counts)), np.zeros(len(counts)), counts > 0
@@ -87,8 +102,11 @@ def _evidence(counts: np.ndarray, marginals: np.ndarray) -> np.ndarray:
 class _Sample:
     """Labelled texts with a weight for each, and the features of their words."""
 
-    def __init__(self, texts: pa.Array, toxic: np.ndarray, emphasis: np.ndarray):
+    def __init__(
+        self, texts: pa.Array, toxic: np.ndarray, emphasis: np.ndarray, spans: pa.Array | None
+    ):
         self.words, self.toxic, self.emphasis = _words(texts), toxic, emphasis
+        self._annotated = None if spans is None else _under_spans(self.words, spans)
         encoded = _spellings(self.words.vocabulary).dictionary_encode()
         self.names, self.features = encoded.dictionary, _by_template(encoded.indices)
         codes, owners = self.words.codes, self.words.owners
@@ -120,13 +138,22 @@ class _Sample:
         cues = enriched & (surprise >= np.log(np.count_nonzero(both > 3) + 20))
         return cues[self.features].any(axis=0)
 
+    def _token_labels(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mark the toxic tokens, and the distinct words that may be toxic by the chosen texts."""
+        codes, owners = self.words.codes, self.words.owners
+        if self._annotated is None:
+            is_cue = self._cue_words(chosen)
+            return is_cue[codes] & self.toxic[owners], is_cue
+        seen = codes[self._annotated & chosen[owners]]
+        return self._annotated, np.isin(self.features, self.features[:, seen]).any(axis=0)
+
     def train(self, chosen: np.ndarray) -> tuple[pa.Array, np.ndarray, Field]:
         """Label the tokens of the chosen texts and fit a field to short chains of them.
 
         Chains without a cue are all alike, so a few with more weight stand in for them. Returns
         the field's features, their numbers for every word of the sample, and the field.
         """
-        words, is_cue = self.words, self._cue_words(chosen)
+        words, (tags, is_cue) = self.words, self._token_labels(chosen)
         known = np.unique(self.features[:, is_cue])
         numbers = np.zeros(len(self.names), np.int64)
         numbers[known] = np.arange(1, len(known) + 1)
@@ -147,8 +174,8 @@ class _Sample:
         tokens = ranges(starts[kept], lengths)
         used, types = np.unique(words.codes[tokens], return_inverse=True)
         chains = Chains(features[:, used], types, tokens != np.repeat(starts[kept], lengths))
-        tags = is_cue[words.codes[tokens]] & self.toxic[words.owners[tokens]]
-        field = Field.fit(chains, tags, np.repeat(emphasis, lengths), len(known) + 1, FIELD_PENALTY)
+        emphasis = np.repeat(emphasis, lengths)
+        field = Field.fit(chains, tags[tokens], emphasis, len(known) + 1, FIELD_PENALTY)
         return self.names.take(known), features, field
 
     def score_weights(self) -> np.ndarray:
@@ -170,10 +197,17 @@ class _Sample:
         return lbfgs(objective, PRIOR_WEIGHTS)
 
 
-def _draw_sample(texts: DataFrame, labels: DataFrame, rows: int, size: int, seed: int) -> _Sample:
+def _verdicts(labels: DataFrame, spans: str | None) -> DataFrame:
+    """One row per labelled document."""
+    columns = [(F.max(F.col("toxic").cast("int")) == 1).alias("toxic")]
+    if spans:
+        columns.append(F.flatten(F.collect_set(spans)).alias("spans"))
+    usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
+    return usable.groupBy("doc_id").agg(*columns)
+
+
+def _draw_sample(texts: DataFrame, verdicts: DataFrame, rows: int, size: int, seed: int) -> _Sample:
     """Collect at most half the rows and bytes from each class, weighted back to its true share."""
-    verdicts = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
-    verdicts = verdicts.agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic"))
     verdicts = staged(verdicts.withColumn("draw", random_bits("doc_id", "toxicity", seed)))
     classes = verdicts.where("toxic"), verdicts.where("NOT toxic")
     drawn = union_all(side.orderBy("draw").limit(rows // 2) for side in classes)
@@ -191,7 +225,8 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, rows: int, size: int, seed
     total, positives = verdicts.agg(F.count("*"), F.count_if("toxic")).first()
     shares = np.array([total - positives, positives]) / max(total, 1)
     weights = shares * len(toxic) / np.maximum(np.bincount(toxic, minlength=2), 1)
-    return _Sample(sample["text"].combine_chunks(), toxic, weights[toxic.astype(int)])
+    spans = sample["spans"].combine_chunks() if "spans" in verdicts.columns else None
+    return _Sample(sample["text"].combine_chunks(), toxic, weights[toxic.astype(int)], spans)
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
@@ -201,7 +236,7 @@ def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
     first, last = tagged[opens], tagged[np.append(opens, len(tagged))[1:] - 1]
     owners = words.owners[first]
     places = np.array([words.text_starts[owners], words.starts[first], words.ends[last]])
-    origin, start, end = places - np.searchsorted(np.flatnonzero(words.data >> 6 == 2), places)
+    origin, start, end = _characters(words, places)
     peaks = np.maximum.reduceat(marginals[tagged], opens)
     spans = pa.StructArray.from_arrays(
         [start - origin, end - origin, peaks], ["start", "end", "probability"]
@@ -231,15 +266,17 @@ class ToxicityTagger:
         sample_rows: int = SAMPLE_ROWS,
         sample_bytes: int = SAMPLE_BYTES,
         seed: int = SEED,
+        spans: str | None = None,
     ) -> ToxicityTagger:
         """Learn from the ``text`` of documents whose ``doc_id`` has a 0/1 ``toxic`` label.
 
         Training takes a repeatable sample of whole texts, bounded by ``sample_rows`` and by
         ``sample_bytes``. Null ids and other labels are ignored, and of conflicting labels toxic
-        wins. Without toxic examples every score is near 0.
+        wins. Without toxic examples every score is near 0. ``spans`` may name a column of the
+        labels with annotated spans, in the form that ``tag`` returns.
         """
         texts = id_and_text(documents, readable_text())
-        sample = _draw_sample(texts, labels, sample_rows, sample_bytes, seed)
+        sample = _draw_sample(texts, _verdicts(labels, spans), sample_rows, sample_bytes, seed)
         features, _, field = sample.train(np.ones(len(sample.toxic), bool))
         return cls(features, field, sample.score_weights())
 
