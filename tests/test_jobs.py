@@ -7,10 +7,13 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.helpers import pair_auroc
+from tests.helpers import by_id, feature_rows, pair_auroc
+from wardcast.explain.attribution import kernel_shap
 from wardcast.models.catalog import FAMILIES
 from wardcast.models.logistic import LinearModel
+from wardcast.models.training import TrainingSet
 from wardcast.plans.comparison import Evaluation
+from wardcast.plans.explanation import WALKS
 from wardcast.queries import (
     classifiers,
     cleaning,
@@ -22,7 +25,7 @@ from wardcast.queries import (
 )
 from wardcast.sources import model_store
 from wardcast.sources.saved_models import in_groups
-from wardcast.sources.tables import PANEL_FEATURES, read_table
+from wardcast.sources.tables import PANEL_FEATURES, read_table, train_panels
 
 # The least AUROC on the panels outside the training split.
 AUROC_FLOORS = {
@@ -105,6 +108,15 @@ def test_all_families_are_explained_by_their_leading_features(spark, tiny_data):
         assert outputs[name].to_list() == approx(scored[outputs[name].index].to_list(), abs=1e-9)
 
 
+def test_sampled_attributions_of_a_fitted_model_barely_depend_on_the_seed(spark, tiny_data):
+    train = train_panels(spark, tiny_data)
+    model, background = FAMILIES["svm"].fit(TrainingSet(train)), np.stack(train.toPandas().features)
+    rows = feature_rows(spark, background[:10])
+    tables = (kernel_shap(model, rows, background, seed, WALKS) for seed in (1, 2))
+    first, second = (by_id(table, "phi") for table in tables)
+    assert np.abs(first - second).max() < 0.04 < np.abs(first).max()
+
+
 def test_stored_models_score_like_fitted_ones(spark, tiny_data):
     stored = studies.model_store(spark, tiny_data).toPandas().sort_values("panel_id")
     for name, rows in stored.groupby("model"):

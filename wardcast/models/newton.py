@@ -17,7 +17,7 @@ from wardcast.functions.arrays import logistic
 from wardcast.models.passes import Sum
 from wardcast.models.training import Block
 
-MAX_STEPS = 200
+MAX_STEPS = 1000
 LOGISTIC_TOLERANCE = 1e-10
 HINGE_TOLERANCE = 2e-3
 COOLING = 0.4

@@ -26,14 +26,13 @@ SEED = 42
 BROADCAST_ROWS = 1_000_000
 CONCURRENT_JOBS = 10
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 _setup_lock = threading.Lock()

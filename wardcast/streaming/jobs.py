@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from wardcast.functions import confusion
 from wardcast.models.base import CompactModel, score_all
 from wardcast.operators.splitting import Sites
+from wardcast.runtime import SESSION_DEFAULTS, STATE_STORE
 from wardcast.sources import deliveries
 from wardcast.sources.outputs import write_table
 from wardcast.sources.tables import ADMISSIONS
@@ -42,7 +43,12 @@ class StreamJob:
 
 
 def _maintain(aggregated: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:
-    """Upsert the rows of a streaming aggregation as they change; the latest batch wins."""
+    """Upsert the rows of a streaming aggregation as they change; the latest batch wins.
+
+    State is kept on disk, unless the session has chosen a store of its own.
+    """
+    settings = aggregated.sparkSession.conf
+    settings.set(STATE_STORE, settings.get(STATE_STORE, SESSION_DEFAULTS[STATE_STORE]))
     figures = F.struct(*aggregated.drop(*keys).columns, "batch_id")
 
     def latest(rows: DataFrame) -> DataFrame:
