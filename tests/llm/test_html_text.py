@@ -48,6 +48,7 @@ CASES = {
         "<p style='visibility:hidden'>e<i style='visibility:visible'>f</i><p aria-hidden=true>g",
         "f\n\ng",
     ),
+    "display": ("a<b style=display:block>b</b>c<p style='display: inline'>d</p>", "a\nb\ncd"),
     "folded": ("<details>a<summary>b</summary>c</details><details open>d<dialog>e", "b\nd"),
     "misnested": ("<b><p>a</b>b</p>c</div></span>d</body></html>e", "ab\n\ncde"),
     "strays": ("a < b <3 <a title='x>y' href=z>c</a><?pi?><!DOCTYPE x>d<a href='", "a < b <3 cd"),

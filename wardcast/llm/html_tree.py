@@ -179,8 +179,13 @@ class Page:
         preformatted |= tag in PREFORMATTED
         shut = tag in ("details", "dialog") and "open" not in attributes
         unseen = tag in UNSEEN or "hidden" in attributes or (shut and tag == "dialog")
+        box = tag if tag in LAID_OUT else None
         if "style" in attributes:
             style = _style(attributes["style"])
+            if style.get("display") in ("block", "flex", "grid"):
+                box = box or "div"
+            elif style.get("display") == "inline" and tag in BLOCKS - {"table"}:
+                box = None
             unseen |= style.get("display") == "none" or style.get("opacity") == "0"
             if style.get("visibility") in ("visible", "hidden", "collapse"):
                 visible = style["visibility"] == "visible"
@@ -189,8 +194,9 @@ class Page:
 
         if unseen:
             target = Element(tag)
-        elif tag in LAID_OUT:
-            target.children.append(target := Element(tag, attributes))
+        elif box:
+            target.children.append(Element(box, attributes))
+            target = target.children[-1]
         if tag not in VOID:
             content, summary_target = (Element(tag), target) if shut else (target, None)
             self._stack.append(_Open(tag, content, visible, preformatted, summary_target))

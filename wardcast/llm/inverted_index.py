@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm.frames import id_and_text, staged
+from wardcast.llm.frames import id_and_text, prepare, staged
 from wardcast.llm.words import (
     Words,
     alphabet,
@@ -175,6 +175,7 @@ class InvertedIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> InvertedIndex:
         """Open an index that ``build`` wrote."""
+        prepare(spark)
         return cls(spark.read.schema(_SCHEMA).parquet(path))
 
     def entries(self) -> DataFrame:
