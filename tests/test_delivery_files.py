@@ -70,7 +70,8 @@ def test_every_record_is_loaded_by_its_header_or_set_aside(spark, small_data, tm
 
     files = pq.read_table(f"{small_data}/delivery_files.parquet").to_pylist()
     for file in files:
-        records = sequential_records(file["content"].decode(file["encoding"]).removeprefix("\ufeff"))
+        content = file["content"].decode(file["encoding"])
+        records = sequential_records(content.removeprefix("\ufeff"))
         names = records.pop(1).split(",")
         for line_no, text in records.items():
             if row := valid.pop((file["file_id"], line_no), None):

@@ -84,9 +84,15 @@ def test_synthetic_rows_lie_between_near_positives(spark, small_data, tmp_path,
     bases, partners = (positives.loc[ids].to_numpy() for ids in (new.base_id, new.neighbour_id))
     between = bases + new[["gap"]].to_numpy() * (partners - bases)
     np.testing.assert_allclose(new[PANEL_FEATURES], between)
+    found = best = 0
     for base, row in zip(bases, new.itertuples()):
         distances = ((positives.drop(row.base_id) - base) ** 2).sum(axis=1)
-        assert row.neighbour_id in distances.sort_values(kind="stable").index[:5]
+        nearest = distances.sort_values(kind="stable").index[:5]
+        candidates = row.candidate_ids if job is sampling.smote_approx else nearest
+        assert row.neighbour_id in candidates and len(set(candidates)) == 5
+        found += np.sqrt(distances[candidates]).sum()
+        best += np.sqrt(distances[nearest]).sum()
+    assert found <= 1.2 * best
     enlarged = pd.read_parquet(tmp_path / "oversampled_train")
     assert (len(enlarged), enlarged.label.sum()) == (len(train) + len(new), target)
 
