@@ -23,7 +23,7 @@ from wardcast.functions.arrays import logistic, ragged_lists, steady_product
 from wardcast.functions.columns import random_bits, union_all
 from wardcast.llm.crf import MAX_SCORE, Chains, Field, lbfgs
 from wardcast.llm.frames import id_and_text, prepare, readable_text, staged
-from wardcast.llm.words import Words, alphabet, ranges, sequence_hashes, slices
+from wardcast.llm.words import Words, alphabet, offsets_of, ranges, runs, sequence_hashes, slices
 from wardcast.runtime import SEED, spread
 
 THRESHOLD = 0.3
@@ -39,6 +39,7 @@ CHAIN_WORDS = 8
 PLAIN_CHAIN_STEP = 64
 FIELD_PENALTY = 0.3
 FOLDS = 3
+SLICE_WORDS = 1 << 17
 # The weights of a constant, the peak, the sum and the density, as expected before any label.
 PRIOR_WEIGHTS = np.array([-4.0, 1.0, 2.0, 2.0])
 SCORE_PENALTY = 0.2
@@ -65,12 +66,15 @@ def _by_template(numbers: pa.Array) -> np.ndarray:
 
 
 def _first_of_kind(keys: np.ndarray) -> np.ndarray:
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    """Mark the first of each set of equal keys, which are sorted on the way."""
+    order, first = np.argsort(keys, kind="stable"), np.ones(len(keys), bool)
+    keys.sort()
+    first[order[1:]] = keys[1:] != keys[:-1]
+    return first
 
 
-def _chains(words: Words, features: np.ndarray) -> Chains:
-    return Chains(features, words.codes, np.diff(words.owners, prepend=-1) == 0)
+def _chains(features: np.ndarray, codes: np.ndarray, owners: np.ndarray) -> Chains:
+    return Chains(features, codes, np.diff(owners, prepend=-1) == 0)
 
 
 def _characters(words: Words, places: np.ndarray) -> np.ndarray:
@@ -100,24 +104,36 @@ def _evidence(counts: np.ndarray, marginals: np.ndarray) -> np.ndarray:
 
 
 class _Sample:
-    """Labelled texts with a weight for each, and the features of their words."""
-
-    def __init__(
-        self, texts: pa.Array, toxic: np.ndarray, emphasis: np.ndarray, spans: pa.Array | None
-    ):
-        self.words, self.toxic, self.emphasis = _words(texts), toxic, emphasis
-        self._annotated = None if spans is None else _under_spans(self.words, spans)
-        encoded = _spellings(self.words.vocabulary).dictionary_encode()
-        self.names, self.features = encoded.dictionary, _by_template(encoded.indices)
-        codes, owners = self.words.codes, self.words.owners
-        contexts = sequence_hashes(np.pad(codes, 1).astype(np.uint64), 3)
-        self._new_context = _first_of_kind(contexts + toxic[owners])
-        self._new_in_text = _first_of_kind(owners << 32 | codes)
+    """Labelled texts as codes of their words, with a weight for each text.
+
+    The rows have ``text`` and maybe ``spans``. They are read in slices, which bounds the memory.
+    """
+
+    def __init__(self, rows: pa.Table, toxic: np.ndarray, emphasis: np.ndarray):
+        self.toxic, self.emphasis = toxic, emphasis
+        encoded, counts, annotated = [], [np.zeros(0, int)], []
+        for part in slices(rows.to_batches()):
+            words = _words(part["text"])
+            encoded.append(pa.DictionaryArray.from_arrays(words.codes, words.vocabulary))
+            counts.append(words.counts)
+            if "spans" in part.column_names:
+                annotated.append(_under_spans(words, part["spans"]))
+        self._annotated = np.concatenate(annotated) if annotated else None
+        encoded = pa.chunked_array(encoded, pa.dictionary(pa.int32(), pa.string())).combine_chunks()
+        self.codes, self.counts = encoded.indices.to_numpy(), np.concatenate(counts)
+        self.firsts = offsets_of(self.counts)
+        self.owners = np.repeat(np.arange(len(rows), dtype=np.int32), self.counts)
+
+        self._new_in_text = _first_of_kind(self.owners.astype(np.int64) << 32 | self.codes)
+        sided = (2 * self.codes + toxic[self.owners]).view(np.uint32)
+        self._new_context = _first_of_kind(sequence_hashes(np.pad(sided, 1), 3))
+        spelled = _spellings(encoded.dictionary).dictionary_encode()
+        self.names, self.features = spelled.dictionary, _by_template(spelled.indices)
 
     def _uses(self, tokens: np.ndarray) -> np.ndarray:
         """Uses of each feature. Copied passages count once, and a text's pet word only so often."""
         contexts, texts = (
-            np.bincount(self.words.codes[tokens & new], minlength=self.features.shape[1])
+            np.bincount(self.codes[tokens & new], minlength=self.features.shape[1])
             for new in (self._new_context, self._new_in_text)
         )
         uses = np.minimum(np.maximum(contexts, texts > 0), USES_PER_DOCUMENT * texts)
@@ -127,7 +143,7 @@ class _Sample:
 
     def _cue_words(self, chosen: np.ndarray) -> np.ndarray:
         """Mark the words with a feature that favours toxic texts beyond chance, by a G-test."""
-        owners = self.words.owners
+        owners = self.owners
         toxic, clean = (self._uses((chosen & side)[owners]) for side in (self.toxic, ~self.toxic))
         share, both = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), toxic + clean
         surprise = sum(
@@ -140,7 +156,7 @@ class _Sample:
 
     def _token_labels(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mark the toxic tokens, and the distinct words that may be toxic by the chosen texts."""
-        codes, owners = self.words.codes, self.words.owners
+        codes, owners = self.codes, self.owners
         if self._annotated is None:
             is_cue = self._cue_words(chosen)
             return is_cue[codes] & self.toxic[owners], is_cue
@@ -153,7 +169,7 @@ class _Sample:
         Chains without a cue are all alike, so a few with more weight stand in for them. Returns
         the field's features, their numbers for every word of the sample, and the field.
         """
-        words, (tags, is_cue) = self.words, self._token_labels(chosen)
+        tags, is_cue = self._token_labels(chosen)
         known = np.unique(self.features[:, is_cue])
         numbers = np.zeros(len(self.names), np.int64)
         numbers[known] = np.arange(1, len(known) + 1)
@@ -161,18 +177,18 @@ class _Sample:
         if not len(known):
             return self.names[:0], features, Field(np.zeros(1), -MAX_SCORE, 0.0)
 
-        per_text = np.where(chosen, -(-words.counts // CHAIN_WORDS), 0)
+        per_text = np.where(chosen, -(-self.counts // CHAIN_WORDS), 0)
         owners = np.repeat(np.arange(len(per_text)), per_text)
-        starts = words.firsts[owners] + CHAIN_WORDS * ranges(np.zeros_like(per_text), per_text)
-        ends = np.minimum(starts + CHAIN_WORDS, words.firsts[owners + 1])
-        cue_places = np.flatnonzero(is_cue[words.codes])
+        starts = self.firsts[owners] + CHAIN_WORDS * ranges(np.zeros_like(per_text), per_text)
+        ends = np.minimum(starts + CHAIN_WORDS, self.firsts[owners + 1])
+        cue_places = np.flatnonzero(is_cue[self.codes])
         has_cue = np.searchsorted(cue_places, ends) > np.searchsorted(cue_places, starts)
         kept = has_cue | (np.arange(len(starts)) % PLAIN_CHAIN_STEP == 0)
         emphasis = (self.emphasis[owners] * np.where(has_cue, 1, PLAIN_CHAIN_STEP))[kept]
 
         lengths = (ends - starts)[kept]
         tokens = ranges(starts[kept], lengths)
-        used, types = np.unique(words.codes[tokens], return_inverse=True)
+        used, types = np.unique(self.codes[tokens], return_inverse=True)
         chains = Chains(features[:, used], types, tokens != np.repeat(starts[kept], lengths))
         emphasis = np.repeat(emphasis, lengths)
         field = Field.fit(chains, tags[tokens], emphasis, len(known) + 1, FIELD_PENALTY)
@@ -180,13 +196,15 @@ class _Sample:
 
     def score_weights(self) -> np.ndarray:
         """Regress the labels on the evidence of fields that were trained on the other folds."""
-        words, folds = self.words, np.arange(len(self.toxic)) % FOLDS
+        folds = np.arange(len(self.toxic)) % FOLDS
         evidence = np.zeros((len(folds), len(PRIOR_WEIGHTS)))
-        for held in (folds == fold for fold in range(FOLDS)):
-            _, features, field = self.train(~held)
-            whole, tokens = _chains(words, features), held[words.owners]
-            chains = Chains(features, whole.types[tokens], whole.linked[tokens])
-            evidence[held] = _evidence(words.counts[held], field.marginals(chains))
+        for fold in range(FOLDS):
+            _, features, field = self.train(folds != fold)
+            held = np.flatnonzero(folds == fold)
+            for texts in (held[run] for run in runs(self.counts[held], SLICE_WORDS)):
+                tokens = ranges(self.firsts[texts], self.counts[texts])
+                chains = _chains(features, self.codes[tokens], self.owners[tokens])
+                evidence[texts] = _evidence(self.counts[texts], field.marginals(chains))
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             margins, shift = evidence @ weights, weights - PRIOR_WEIGHTS
@@ -225,8 +243,7 @@ def _draw_sample(texts: DataFrame, verdicts: DataFrame, rows: int, size: int, se
     total, positives = verdicts.agg(F.count("*"), F.count_if("toxic")).first()
     shares = np.array([total - positives, positives]) / max(total, 1)
     weights = shares * len(toxic) / np.maximum(np.bincount(toxic, minlength=2), 1)
-    spans = sample["spans"].combine_chunks() if "spans" in verdicts.columns else None
-    return _Sample(sample["text"].combine_chunks(), toxic, weights[toxic.astype(int)], spans)
+    return _Sample(sample, toxic, weights[toxic.astype(int)])
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
@@ -277,6 +294,7 @@ class ToxicityTagger:
         """
         texts = id_and_text(documents, readable_text())
         sample = _draw_sample(texts, _verdicts(labels, spans), sample_rows, sample_bytes, seed)
+        pa.default_memory_pool().release_unused()
         features, _, field = sample.train(np.ones(len(sample.toxic), bool))
         return cls(features, field, sample.score_weights())
 
@@ -284,7 +302,8 @@ class ToxicityTagger:
         """The score and the toxic spans of each text."""
         words = _words(texts)
         places = pc.index_in(_spellings(words.vocabulary), self.features).fill_null(-1)
-        marginals = self.field.marginals(_chains(words, _by_template(places) + 1))
+        chains = _chains(_by_template(places) + 1, words.codes, words.owners)
+        marginals = self.field.marginals(chains)
         margins = steady_product(_evidence(words.counts, marginals), self.score_weights)
         # Rounding hides the last bits, which vary with a text's place in its batch.
         return logistic(margins).round(9), _spans(words, marginals)
