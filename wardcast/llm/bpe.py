@@ -270,8 +270,9 @@ class ByteBpe:
     def encode(self, documents: DataFrame) -> DataFrame:
         """Give ``doc_id`` and ``ids`` for the whole ``text`` of each row, adding no special tokens.
 
-        An added token that is spelled out in a text gets its id. Null and empty texts have no
-        ids. Repeated rows and null ids pass through, and an empty table gives an empty one.
+        An added token that is spelled out in a text gets its id. Null and empty texts have no ids.
+        Repeated rows and null ids pass through, and an empty table gives an empty one. Other
+        columns are ignored, whatever their names.
         """
         return self._answered_blocks(documents).mapInArrow(_place_ids, "doc_id long, ids binary")
 

@@ -201,7 +201,7 @@ def format_windows(
 
     Null roles and texts are empty, null turn numbers come last, and rows with a null id are one
     conversation. Turns with one number are ordered by role and text, and repeated rows stay. An
-    empty table gives an empty one.
+    empty table gives an empty one. Other columns are ignored, whatever their names.
     """
     spark = conversations.sparkSession
     prepare(spark)

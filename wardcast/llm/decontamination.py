@@ -28,7 +28,8 @@ def contamination(
     (its words inside any occurrence of a window), ``item_ids`` (sorted strings) and
     ``contaminated``. Null and empty texts have no words, on either side, and texts are searched
     whole. Items with one id count once, and one with a null id hits words but is not listed. An
-    empty benchmark hits nothing, and an empty index gives no rows.
+    empty benchmark hits nothing, and an empty index gives no rows. Other columns are ignored,
+    whatever their names.
     """
     matches = index.search(item_windows(benchmark, width), slop)
     in_order = Window.partitionBy("entry").orderBy("start")

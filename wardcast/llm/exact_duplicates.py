@@ -116,8 +116,8 @@ def mark_copies(documents: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame
 
     Texts are equal if their bytes are, at any length, and null equals the empty text. Exactly one
     row of each group is kept, one with the largest ``doc_id``; a null id is the smallest. Repeated
-    rows are copies like any others. An empty table gives an empty one. About one unique text in
-    ``2 ** spare_bits`` is compared needlessly.
+    rows are copies like any others. An empty table gives an empty one. About one unique text in ``2
+    ** spare_bits`` is compared needlessly. Other columns are ignored, whatever their names.
     """
     return _marked(documents, spare_bits).drop("others")
 

@@ -197,8 +197,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     inline ones count. Blocks start lines, and paragraphs, headings, lists and tables have a blank
     line around them. Items get markers and hang, and cells are padded into columns.
 
-    A null or empty page has a null title and an empty text, and broken markup is read as far as
-    it goes. Repeated rows and null ids pass through, and an empty table gives an empty one.
+    A null or empty page has a null title and an empty text, and broken markup is read as far as it
+    goes. Repeated rows and null ids pass through, and an empty table gives an empty one. Other
+    columns are ignored, whatever their names.
     """
     prepare(pages.sparkSession)
     rows = pages.select(

@@ -177,7 +177,8 @@ class KdTree:
         mean by at most ``tolerance`` of it, or by the largest row if that is more; repeats of one
         row stay together and count as one. A node with an odd number of leaves is cut at the
         matching quantile. Rows with equal text and coordinates are parted only where the balance
-        needs it. With too few rows, or none, some shards are empty.
+        needs it. With too few rows, or none, some shards are empty. Other columns are ignored,
+        whatever their names.
 
         A dimension is a number, a date or time, or a string, which is placed by its hash. Null
         and non-finite numbers count as 0. Widths are relative to those of the whole corpus.

@@ -136,7 +136,8 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
     Texts are not normalised, and null or empty ones have no tokens. Among segmentations of equal
     score the one with the longest last piece wins, at every position. Repeated rows and null ids
-    pass through, and an empty table gives an empty one.
+    pass through, and an empty table gives an empty one. Other columns are ignored, whatever their
+    names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     texts = spread(id_and_text(documents, readable_text()))

@@ -313,8 +313,9 @@ class ToxicityTagger:
 
         The score is the probability of a toxic label, from the text alone. A span has the code
         point offsets ``start`` and ``end``, the latter exclusive, and its highest ``probability``.
-        Null and empty texts have no spans and the score of a text with nothing toxic. Repeated
-        rows and null ids pass through, and an empty table gives an empty one.
+        Null and empty texts have no spans and the score of a text with nothing toxic. Repeated rows
+        and null ids pass through, and an empty table gives an empty one. Other columns are ignored,
+        whatever their names.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         span = "struct<start: long, end: long, probability: double>"
