@@ -60,6 +60,13 @@ def test_a_file_that_does_not_decode_is_named(spark):
         split_files(files)
 
 
+def test_an_empty_file_gives_nothing_but_an_empty_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(UnreadableInput, match="No CSV files"):
+        load_delivery_files(spark, "", files=str(tmp_path))
+    (tmp_path / "a.csv").touch()
+    assert load_delivery_files(spark, "", files=str(tmp_path)).collect() == []
+
+
 def test_every_record_is_loaded_by_its_header_or_set_aside(spark, small_data, tmp_path):
     loaded = load_delivery_files(spark, small_data, str(tmp_path / "table")).toArrow()
     valid = {(row["file_id"], row["line_no"]): row for row in loaded.to_pylist()}

@@ -22,7 +22,7 @@ from wardcast.sources.deliveries import header_text, infer_types, with_fields
 
 
 class UnreadableInput(ValueError):
-    """The CSV input is absent, empty, wrongly encoded or inconsistently headed."""
+    """The CSV input is absent, wrongly encoded or inconsistently headed."""
 
 
 def _codec(encoding: str) -> str:
@@ -75,6 +75,8 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
         raw = spark.read.options(lineSep="\n", encoding=line_end).text(path)
     except AnalysisException as error:
         raise UnreadableInput(f"Cannot read CSV input at {path}: {error}") from error
+    if not raw.inputFiles():
+        raise UnreadableInput(f"No CSV files at {path}")
 
     pieces = raw.select(
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
@@ -85,8 +87,6 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     arrival = ["exported_at", "file_name", "place"]
     ranged = pieces.repartitionByRange(shuffle_partitions(spark), *arrival)
     ranged = checkpoint(ranged.withColumn("range_no", F.spark_partition_id()))
-    if ranged.isEmpty():
-        raise UnreadableInput(f"No CSV lines at {path}")
     if garbled := ranged.where("line_text IS NULL").first():
         raise UnreadableInput(f"{garbled.file_name} is not valid {encoding}")
 
