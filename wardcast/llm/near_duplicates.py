@@ -40,7 +40,7 @@ from wardcast.runtime import SEED, broadcast_if_small, compute_partitions, sprea
 MAX_HASHES = 128
 CHUNK_GRAMS = 300_000
 # A text weighs this much more than its n-grams, which bounds the texts of a chunk too.
-TEXT_GRAMS = 600
+TEXT_GRAMS = 1000
 ALONE = -1
 
 
@@ -172,15 +172,17 @@ def _verified_links(texts: DataFrame, candidates: DataFrame, similarity: Similar
     identity = F.struct("digest", "doc_id").alias("identity")
     wanted = broadcast_if_small(candidates.select(identity, "node"))
     contents = texts.select(identity, "text").join(wanted, "identity").dropDuplicates(["node"])
-    tile = ["leader", "low", "high"]
+    # The tiles of a group go to consecutive partitions, where hashing would let some collide.
+    tile, width = ["leader", "low", "high"], compute_partitions(texts.sparkSession)
+    spot = f"int(pmod(hash(leader) + high * (high + 1) DIV 2 + low, {width})) AS spot"
     return (
         seats.join(contents.select("node", "text"), "node")
         .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
-        .select(*tile, "chunk", "node", "copies", "leaders", "text")
-        .repartition(compute_partitions(texts.sparkSession), *tile)
-        .groupBy(*tile)
+        .selectExpr(spot, *tile, "chunk", "node", "copies", "leaders", "text")
+        .repartitionById(width, "spot")
+        .groupBy("spot", *tile)
         .applyInArrow(per_group(_verify_tile, similarity), "node long, parent long, links long")
     )
 
