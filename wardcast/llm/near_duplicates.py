@@ -192,8 +192,9 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 
     ``n_links`` counts the other rows that reach the threshold, a tie included. A class holds all
     rows that links connect, and its id is their smallest ``doc_id``. Every row gives one: repeated
-    rows are linked like any copies, and so are all null and wordless texts. A null id names a
-    class only if it has no other. An empty table gives an empty one.
+    rows are linked like any copies, and so are all null and wordless texts. A null id names a class
+    only if it has no other. An empty table gives an empty one. Other columns are ignored, whatever
+    their names.
     """
     texts = id_and_text(documents, readable_text())
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
