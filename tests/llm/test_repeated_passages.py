@@ -13,7 +13,7 @@ PASSAGE = prose(60, 60)
 ROWS = [(at, f"{prose(at % 23, at)} {PASSAGE}\n{prose(at % 7, -at)}") for at in range(5, 60)]
 ROWS += [(at, prose(200, at, vocabulary=2)) for at in range(100, 130)]
 ROWS += [(200, "la " * 70), (201, "a b c " * 8), (202, prose(19, 60)), (203, prose(20, 60))]
-ROWS += [(204, PASSAGE.upper()), (205, "ü\u00a0é 漢 " * 30), (206, prose(21, 7) + " " + prose(21, 7))]
+ROWS += [(204, PASSAGE.upper()), (205, "ü\u00a0é 漢 " * 30), (206, f"{prose(21, 7)} " * 2)]
 
 
 def by_dictionary(rows: list[tuple], width: int) -> list[tuple]:
@@ -46,6 +46,7 @@ def test_removed_words_equal_those_of_a_dictionary(spark, rows, width):
 
 def test_crowded_anchors_and_salted_shards_change_nothing(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr("wardcast.llm.repeated_passages.CROWDED_ANCHOR", 9)
+    monkeypatch.setattr("wardcast.llm.repeated_passages.KINDS", 4)
     monkeypatch.setattr("wardcast.llm.repeated_passages.SHARD_STRETCHES", 25)
     assert bag(cleaned(spark, ROWS, 20)) == bag(by_dictionary(ROWS, 20))
 

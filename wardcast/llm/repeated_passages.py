@@ -43,8 +43,10 @@ from wardcast.runtime import compute_partitions, spread
 WINDOW_WORDS = 20
 ANCHOR_SHARE = 0.4
 SHARD_STRETCHES = 6_000
-# The windows of an anchor with more different stretches than this are routed one by one.
+# Equal stretches are counted together, but different ones are not. So an anchor is crowded if it
+# has more uses than this, and stretches of every kind by hash. Its windows are routed one by one.
 CROWDED_ANCHOR = 2_000
+KINDS = 64
 LAST_RANK = 2**63 - 1
 
 
@@ -82,14 +84,13 @@ class _Windows:
         return totals[self.places[heads] + counts + self._reach - 1] - totals[self.places[heads]]
 
 
-def _list_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_anchors(width: int, kinds: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for part in slices(batches):
         windows = _Windows(part["text"], width)
         heads, counts = windows.stretches()
-        novel = np.zeros(len(heads), bool)
-        novel[np.unique(windows.fingerprints(heads, counts), return_index=True)[1]] = True
-        ranks = part["rank"].take(windows.owners[heads])
-        yield pa.record_batch({"rank": ranks, "anchor": windows.anchors[heads], "novel": novel})
+        kind = (windows.fingerprints(heads, counts) % kinds).astype(np.int8)
+        owner = part["owner"].take(windows.owners[heads])
+        yield pa.record_batch({"owner": owner, "anchor": windows.anchors[heads], "kind": kind})
 
 
 def _cut_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,29 +201,25 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _recurring_stretches(texts: DataFrame, width: int) -> DataFrame:
     """The stretches of all texts whose anchor occurs more than once in the corpus."""
-    anchors = spread(texts.select("rank", "text")).mapInArrow(
-        partial(_list_anchors, width), "rank long, anchor long, novel boolean"
+    texts = texts.withColumn("owner", F.coalesce("doc_id", "variant")).drop("doc_id")
+    anchors = spread(texts.select("owner", "text")).mapInArrow(
+        partial(_list_anchors, width, KINDS), "owner long, anchor long, kind tinyint"
     )
     anchors = staged(anchors)
+    crowded = f"count(*) > {CROWDED_ANCHOR} AND bit_count(bit_or(shiftleft(1L, kind))) = {KINDS}"
     counted = anchors.groupBy("anchor").agg(
-        F.count("*").alias("uses"), (F.count_if("novel") > CROWDED_ANCHOR).alias("crowded")
+        F.count("*").alias("uses"), F.expr(crowded).alias("crowded")
     )
     wanted = (
-        join_lookup(anchors.drop("novel"), staged(counted.where("uses > 1")), ["anchor"], "uses")
-        .groupBy("rank")
+        join_lookup(anchors.drop("kind"), staged(counted.where("uses > 1")), ["anchor"], "uses")
+        .groupBy("owner")
         .agg(
             F.collect_set("anchor").alias("recurring"),
             F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
         )
     )
-    return (
-        texts.drop("doc_id")
-        .join(staged(wanted), "rank")
-        .mapInArrow(
-            partial(_cut_stretches, width),
-            "rank long, variant long, start long, route long, text string",
-        )
-    )
+    schema = "rank long, variant long, start long, route long, text string"
+    return texts.join(staged(wanted), "owner").mapInArrow(partial(_cut_stretches, width), schema)
 
 
 @dataclass(frozen=True)
@@ -289,7 +286,8 @@ class RepeatedPassages:
         Earlier means in a smaller ``doc_id``, or at a smaller position in the same one. Every row
         gives ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` that is left, with its own
         white space. Null and empty texts have no words. Null ids come last, and rows with one id
-        tie, so repeated rows keep their words. An empty table gives an empty one.
+        tie, so repeated rows keep their words. Other columns are ignored, and an empty table gives
+        an empty one.
         """
         spans = (
             self.occurrences()
