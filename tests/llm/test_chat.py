@@ -8,13 +8,14 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.helpers import bag, prose, with_clashes
 from wardcast.llm import chat
 from wardcast.llm.chat import TURN_END, TURN_START, Budget, format_turn, parse_turns
 from wardcast.llm.chat_audit import read_back
-from wardcast.llm.frames import tokenizer_file
+from wardcast.llm.frames import staged, tokenizer_file
 from wardcast.llm.queries import BPE_FILE
 from wardcast.runtime import small_frame
 
@@ -89,5 +90,16 @@ def test_odd_conversations_read_back_whole(spark):
     assert bag(row[:5] for row in read_back(windows_of(spark, rows)).collect()) == bag(expected)
 
 
+def test_scattered_windows_read_back_like_those_left_in_place(spark):
+    rows = [(at % 5 + 2, at // 5, "assistant", prose(9, at)) for at in range(60)]
+    rows += [(7, 0, "user", "first page"), (7, 4096, "assistant", "last page"), (8, 9000, "", "")]
+    windows = windows_of(spark, rows, Budget(70))
+    stored = staged(windows)
+    last = stored.where("conv_id != 7").groupBy("conv_id").max("window")
+    assert bag(stored.where("completes").select("conv_id", "window")) == bag(last)
+    scattered = stored.repartition(3, "window").sortWithinPartitions("conv_id", F.hash("text"))
+    assert bag(read_back(scattered)) == bag(read_back(windows))
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert read_back(windows_of(spark, [])).collect() == []

@@ -16,7 +16,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -42,7 +42,7 @@ WINDOWS_PER_BATCH = 256
 
 _ESCAPABLE = re.compile(r"<(?=\\*+\|)")
 _ESCAPED = re.compile(r"<\\(?=\\*+\|)")
-_WINDOW = pa.schema(
+WINDOW_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
         "page": pa.int64(),
@@ -52,6 +52,7 @@ _WINDOW = pa.schema(
         "n_repeated": pa.int64(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "over_budget": pa.bool_(),
+        "completes": pa.bool_(),
     }
 )
 
@@ -96,6 +97,7 @@ class _Turn(NamedTuple):
     page: int
     role: str
     borrowed: bool
+    is_notice: bool
     formatted: str
     tokens: int
 
@@ -109,7 +111,7 @@ def _counted_turns(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> I
         rows = part.to_pydict()
         formatted = list(map(format_turn, rows["role"], rows["text"]))
         tokens = map(len, tokenizer.encode_batch_fast(formatted, add_special_tokens=False))
-        known = (rows[name] for name in ("conv_id", "page", "role", "borrowed"))
+        known = (rows[name] for name in ("conv_id", "page", "role", "borrowed", "is_notice"))
         yield from map(_Turn, *known, formatted, tokens)
 
 
@@ -154,6 +156,15 @@ def _window(number: int, repeated: list[_Turn], new: list[_Turn], budget: Budget
     }
 
 
+def _page_windows(page: Iterator[_Turn], budget: Budget) -> Iterator[dict]:
+    """The windows of a page, which opens with a notice if its conversation has other pages."""
+    first = next(page)
+    spans = _spans(page if first.is_notice else chain([first], page), budget)
+    for number, (span, following) in enumerate(pairwise(chain(spans, [None]))):
+        completes = following is None and not first.is_notice
+        yield _window(number, *span, budget) | {"completes": completes}
+
+
 def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather a stream of rows into small Arrow batches."""
     rows = iter(rows)
@@ -163,28 +174,31 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
 
 def _format_pages(definition: Broadcast, budget: Budget, batches: Iterator) -> Iterator:
     turns = _counted_turns(load_tokenizer(definition.value), batches)
-    windows = (
-        _window(number, repeated, new, budget)
-        for _, page in groupby(turns, attrgetter("conv_id", "page"))
-        for number, (repeated, new) in enumerate(_spans(page, budget))
-    )
-    return in_batches(windows, _WINDOW)
+    pages = groupby(turns, attrgetter("conv_id", "page"))
+    windows = chain.from_iterable(_page_windows(page, budget) for _, page in pages)
+    return in_batches(windows, WINDOW_SCHEMA)
 
 
-def _system_turns(turns: DataFrame) -> DataFrame:
-    """The first system turn of a conversation, once for each of its pages after that turn's."""
+def _page_openers(turns: DataFrame) -> DataFrame:
+    """For each of a conversation's several pages: a notice, and the first system turn before it."""
     turns = turns.withColumn("conversation", F.struct("conv_id"))
     pages = staged(turns.select("conversation", "page").distinct())
     long = staged(pages.groupBy("conversation").count().where("count > 1"))
     first = F.min(F.struct("page", "turn", "text")).alias("first")
     systems = join_lookup(turns.where("role = 'system'"), long, ["conversation"], "count")
-    return (
+    repeated = (
         systems.groupBy("conversation")
         .agg(first)
         .join(pages, "conversation")
         .where("page > first.page")
         .selectExpr("conversation.conv_id", "first.turn", "'system' AS role", "first.text", "page")
     )
+    notices = join_lookup(pages, long, ["conversation"], "count").selectExpr(
+        "conversation.conv_id", "NULL AS turn", "'' AS role", "'' AS text", "page"
+    )
+    return repeated.withColumn("is_notice", F.lit(False)).unionByName(
+        notices.withColumn("is_notice", F.lit(True))
+    )
 
 
 def format_windows(
@@ -197,7 +211,8 @@ def format_windows(
     system turn so far, and the latest turns since any system turn, as far as the budget allows.
     Then come as many new turns as fit. ``loss_spans`` are the code point ranges of the new
     assistant texts, so each is trained on exactly once. A turn is never cut: one that does not
-    fit beside the system turn gets a window that is marked ``over_budget``.
+    fit beside the system turn gets a window that is marked ``over_budget``. A window ``completes``
+    its conversation if it and the earlier windows of its page hold all of it.
 
     Null roles and texts are empty, null turn numbers come last, and rows with a null id are one
     conversation. Turns with one number are ordered by role and text, and repeated rows stay. An
@@ -220,10 +235,12 @@ def format_windows(
     dealt = (
         turns.withColumn("borrowed", F.explode(uses))
         .withColumn("page", F.col("page") + F.col("borrowed").cast("long"))
-        .unionByName(_system_turns(turns).withColumn("borrowed", F.lit(True)))
+        .withColumn("is_notice", F.lit(False))
+        .unionByName(_page_openers(turns).withColumn("borrowed", F.lit(True)))
     )
+    in_page = [F.desc("is_notice"), F.desc("borrowed"), "turn", "role", "text"]
     return (
         dealt.repartition(compute_partitions(spark), "conv_id", "page")
-        .sortWithinPartitions("conv_id", "page", F.desc("borrowed"), "turn", "role", "text")
-        .mapInArrow(partial(_format_pages, definition, budget), from_arrow_schema(_WINDOW))
+        .sortWithinPartitions("conv_id", "page", *in_page)
+        .mapInArrow(partial(_format_pages, definition, budget), from_arrow_schema(WINDOW_SCHEMA))
     )

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardcast.llm.chat import in_batches, parse_turns, unescape
-from wardcast.llm.words import slices
+from wardcast.llm.chat import WINDOW_SCHEMA, WINDOWS_PER_BATCH, in_batches, parse_turns, unescape
 
 _SUMMARY = pa.schema(
     {
@@ -26,6 +25,9 @@ _SUMMARY = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
+_PROGRESS = pa.schema(
+    {"conv_id": pa.int64(), "summary": pa.struct(_SUMMARY), "pending": pa.struct(WINDOW_SCHEMA)}
+)
 
 
 def _summary(conv_id: int | None, windows: Iterator[dict]) -> dict:
@@ -46,17 +48,45 @@ def _summary(conv_id: int | None, windows: Iterator[dict]) -> dict:
     return {"conv_id": conv_id} | totals | digests
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = (window for part in slices(batches) for window in part.to_pylist())
-    return in_batches((_summary(*one) for one in groupby(windows, itemgetter("conv_id"))), _SUMMARY)
+def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
+
+
+def _summarise_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Sum up conversations that lie here whole and in order, and leave other windows pending."""
+    for conv_id, windows in _by_conversation(batches):
+        held = list(islice(windows, WINDOWS_PER_BATCH))
+        if held[-1]["completes"] and all(at == one["window"] for at, one in enumerate(held)):
+            yield {"conv_id": conv_id, "summary": _summary(conv_id, chain(held, windows))}
+        else:
+            yield from ({"conv_id": conv_id, "pending": one} for one in chain(held, windows))
+
+
+def _summarise_pending(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, rows in _by_conversation(batches):
+        for summary, run in groupby(rows, itemgetter("summary")):
+            if summary:
+                yield from map(itemgetter("summary"), run)
+            else:
+                yield _summary(conv_id, map(itemgetter("pending"), run))
+
+
+def _map_rows(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(lambda own: in_batches(step(own), schema), from_arrow_schema(schema))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Sum up the result of ``format_windows`` per conversation, from its texts and masks alone.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn that is not
-    repeated. ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A
-    digest is sequential, so a conversation streams through one task, a window at a time.
+    repeated. ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask.
+
+    The windows may come in any order. A conversation that still lies together is summed up where
+    it is. Only the others are shuffled, and since a digest is sequential, each of them streams
+    through one task, a window at a time.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "page", "window")
-    return ordered.mapInArrow(_summarise, from_arrow_schema(_SUMMARY))
+    progress = _map_rows(windows.select(WINDOW_SCHEMA.names), _summarise_in_place, _PROGRESS)
+    ordered = progress.repartition("conv_id").sortWithinPartitions(
+        "conv_id", "pending.page", "pending.window"
+    )
+    return _map_rows(ordered, _summarise_pending, _SUMMARY)
