@@ -249,6 +249,17 @@ def test_pruned_trials_equal_separately_grown_forests(one_block):
     assert sorted(together) == sorted(RandomForest.score_trials(one_block, [strict]).collect())
 
 
+def test_forests_that_vote_in_place_score_like_stored_ones(three_blocks, monkeypatch):
+    monkeypatch.setattr("wardcast.models.forest.compute_partitions", lambda spark: 3)
+    samples = [Sample(resample_key=(42, 0)), Sample(held_out=1)]
+
+    def scores(settings):
+        trials = [Trial(settings, sample) for sample in samples]
+        return sorted(RandomForest.score_trials(three_blocks, trials).collect())
+
+    assert scores(RandomForest(trees=5)) == scores(RandomForest(trees=5, subtree_rows=len(X) - 1))
+
+
 def test_refits_count_each_row_as_often_as_it_was_drawn(three_blocks):
     sample = Sample(resample_key=(42, 0))
     everyone = three_blocks.weighted([lambda block: [sample.weights(block), block.labels * 0 + 1]])

@@ -7,21 +7,24 @@ trees grow with the data, so a forest is a table of pieces and is scored by a jo
 broadcast model only if its counted size allows.
 
 A grove is a run of one fit's trees that is handled together: a single tree if it needs a crown,
-and otherwise several, which then share one copy of the rows.
+and otherwise several, which then share one copy of the rows. Forests that need no crown and are
+only grown to be judged, as in tuning and refitting, vote where they grow and are never stored.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from math import ceil, isqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +35,7 @@ from wardcast.models.base import Classifier, Model, Trial
 from wardcast.models.crowns import NODE_KEYS
 from wardcast.models.cuts import ValueSketch
 from wardcast.models.subtrees import MAX_SUBTREE_ROWS, GrowthRule, grow_subtrees
-from wardcast.models.training import Block, Sample, TrainingSet
+from wardcast.models.training import Block, Sample, TrainingSet, unpack
 from wardcast.models.trees import (
     LEAF,
     MAX_DEPTH,
@@ -104,6 +107,8 @@ class _Bagged(Classifier):
             wanted[grower][trial.sample][number] = trial.settings._pruning
 
         def score(grower: _Bagged, variants: dict[Sample, dict[int, _Pruning]]) -> DataFrame:
+            if train.n_rows <= grower.subtree_rows:
+                return _tally(grower._vote_in_place(train, variants), ["row_id", "label"])
             prunings = [pruning for own in variants.values() for pruning in own.values()]
             forest = grower._grow(train, list(variants), prunings)
             held_out = F.lit([sample.held_out for sample in variants]).cast("array<int>")
@@ -114,16 +119,69 @@ class _Bagged(Classifier):
         scored = union_all(score(*group) for group in wanted.items())
         return scored.select("trial", "label", "score", "prediction")
 
-    def _grow(
-        self, train: TrainingSet, samples: list[Sample], prunings: list[_Pruning]
-    ) -> ForestTable:
-        """Grow one forest per sample, large enough to contain each of the prunings."""
-        trees = max(pruning.trees for pruning in prunings)
+    def _covering(self, prunings: Collection[_Pruning], n_features: int) -> tuple[int, GrowthRule]:
+        """The number of trees and the rule of a forest that contains each of the prunings."""
         rule = GrowthRule(
             max(pruning.depth for pruning in prunings),
             min(pruning.min_split for pruning in prunings),
-            self._offered(train.n_features),
+            self._offered(n_features),
+        )
+        return max(pruning.trees for pruning in prunings), rule
+
+    def _vote_in_place(
+        self, train: TrainingSet, variants: dict[Sample, dict[int, _Pruning]]
+    ) -> DataFrame:
+        """Deal shares of the forests to lanes, which draw their own bags from one copy of the rows.
+
+        What is shuffled therefore does not grow with the number of trees.
+        """
+        width = compute_partitions(train.spark)
+        most_trees = max(pruning.trees for own in variants.values() for pruning in own.values())
+        parts = min(ceil(width / len(variants)), most_trees)
+        work = [(*fit, slice(at, None, parts)) for fit in variants.items() for at in range(parts)]
+        lanes = min(len(work), width)
+
+        def vote(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lane, own in groupby(unpack(incoming), itemgetter(1)):
+                blocks = [block for *_, block in own]
+                for share in work[lane::lanes]:
+                    yield from self._ballots(blocks, *share)
+
+        return (
+            train.blocks(train.n_blocks, for_resampling=True)
+            .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+            .repartitionById(lanes, "lane")
+            .mapInArrow(vote, "row_id long, label int, trial int, votes long, voters long")
         )
+
+    def _ballots(
+        self, blocks: list[Block], sample: Sample, variants: dict[int, _Pruning], share: slice
+    ) -> Iterator[pa.RecordBatch]:
+        """Grow a share of a sample's trees, grove by grove, and sum their votes per judged row."""
+        row_ids, labels, folds, x = (
+            np.concatenate([getattr(block, name) for block in blocks])
+            for name in ("row_ids", "labels", "folds", "features")
+        )
+        trees, rule = self._covering(variants.values(), x.shape[1])
+        bags = (np.atleast_2d(self._weigh(sample, trees, block))[share] for block in blocks)
+        weights = np.hstack([bag.astype(np.int8) for bag in bags])
+        roots = np.arange(trees)[share] << PLACE_BITS | 1
+        judged = np.flatnonzero((folds == sample.held_out) | (sample.held_out is None))
+        totals = defaultdict(lambda: np.zeros((2, len(judged)), np.int64))
+        for grove in batches(len(roots) if len(judged) else 0, len(x), GROVE_CASES):
+            nodes = grow_subtrees(x, labels, weights[grove], roots[grove], rule, self.seed)
+            for trial, ballot in zip(variants, _votes(x[judged], _pack(nodes), variants)):
+                totals[trial] += ballot["votes"], ballot["voters"]
+        rows = {"row_id": row_ids[judged], "label": labels[judged]}
+        for trial, (votes, voters) in totals.items():
+            number = np.full(len(judged), trial, np.int32)
+            yield pa.record_batch(rows | {"trial": number, "votes": votes, "voters": voters})
+
+    def _grow(
+        self, train: TrainingSet, samples: list[Sample], prunings: list[_Pruning]
+    ) -> ForestTable:
+        """Grow one forest per sample, large enough to contain each of the prunings."""
+        trees, rule = self._covering(prunings, train.n_features)
         rows = train.weighted([partial(self._weigh, sample, trees) for sample in samples])
         if train.n_rows > self.subtree_rows:
             grove_size = 1
@@ -233,15 +291,8 @@ class ForestTable(Model):
         added = StructType.fromDDL("trial int, votes long, voters long, leaf_id long")
         schema = StructType(carried.fields + added.fields)
         placed = crowns.descend(visits, self.crown)
-        return (
-            cogroup_in_slices(placed, self.pieces, NODE_KEYS, vote, schema, SLICE_ROWS)
-            .groupBy(*carried.names, "trial")
-            .agg(
-                F.expr(f"sum(votes) / (sum(voters) * {VOTE_UNIT}) AS score"),
-                F.expr(f"int(2 * sum(votes) > sum(voters) * {VOTE_UNIT}) AS prediction"),
-                F.max("leaf_id").alias("leaf_id"),
-            )
-        )
+        ballots = cogroup_in_slices(placed, self.pieces, NODE_KEYS, vote, schema, SLICE_ROWS)
+        return _tally(ballots, carried.names, F.max("leaf_id").alias("leaf_id"))
 
     def importances(self, n_features: int) -> np.ndarray:
         def gains(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,9 +346,11 @@ def _grow_piece(group: pa.Table, rule: GrowthRule, seed: int) -> pa.Table:
         parts.append(grow_subtrees(x, labels, weights, keys, rule, seed))
     for edge in group.filter(group["label"].is_null()).to_pylist():
         parts.append(_trunk_nodes(edge, is_leaf=not len(cases)))
-    nodes = np.concatenate(parts)
-    packed = nodes[nodes["key"].argsort()].tobytes()
-    return pa.table({"grove": [grove], "node": [node], "nodes": [packed]})
+    return pa.table({"grove": [grove], "node": [node], "nodes": [_pack(np.concatenate(parts))]})
+
+
+def _pack(nodes: np.ndarray) -> bytes:
+    return nodes[nodes["key"].argsort()].tobytes()
 
 
 def _trunk_nodes(edge: dict, is_leaf: bool) -> np.ndarray:
@@ -315,6 +368,15 @@ def _trunk_nodes(edge: dict, is_leaf: bool) -> np.ndarray:
     return nodes
 
 
+def _tally(ballots: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Add up the votes of all groves to each row's ``score`` and ``prediction`` per ``trial``."""
+    return ballots.groupBy(*keys, "trial").agg(
+        F.expr(f"sum(votes) / (sum(voters) * {VOTE_UNIT}) AS score"),
+        F.expr(f"int(2 * sum(votes) > sum(voters) * {VOTE_UNIT}) AS prediction"),
+        *others,
+    )
+
+
 def _votes(x: np.ndarray, packed: bytes, variants: dict[int, _Pruning]) -> Iterator[dict]:
     """Walk a piece's trees once and sum each variant's leaf values."""
     nodes = np.frombuffer(packed, NODE)
