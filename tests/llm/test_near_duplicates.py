@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.helpers import ODD_ROWS, bag, documents, prose
+from wardcast.llm import near_duplicates
 from wardcast.llm.components import connected_components
 from wardcast.llm.near_duplicates import (
     MAX_HASHES,
@@ -73,6 +74,43 @@ def test_the_lowest_id_of_each_class_stays(spark):
     assert bag(drop_near_copies(documents(spark, rows))) == bag(kept)
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """Make chunks small, and record how many texts each join sends to tiles."""
+    counts, verify = [], near_duplicates._tile_links
+
+    def counted(tiles, similarity):
+        counts.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "CHUNK_GRAMS", 15_000)
+    monkeypatch.setattr(near_duplicates, "_tile_links", counted)
+    return counts
+
+
+def test_a_tight_mass_is_counted_without_comparing_its_pairs(spark, tiled_rows):
+    rows = [(at, edited(prose(400, 60), 1, at % 150)) for at in range(200)]
+    assert bag(similarity_classes(documents(spark, rows))) == bag(all_pairs(rows))
+    assert tiled_rows == [0]
+
+
+def test_a_loose_mass_is_dropped_without_comparing_its_pairs(spark, tiled_rows):
+    rows = [(at, edited(prose(100, 61), 1, at)) for at in range(200)]
+    assert [row.doc_id for row in drop_near_copies(documents(spark, rows)).collect()] == [0]
+    assert tiled_rows == [0]
+
+
+def test_a_mass_with_a_fringe_keeps_every_link_and_class(spark, tiled_rows):
+    edits = [1] * 100 + list(range(2, 22)) * 2
+    rows = [(at, edited(prose(400, 62), count, at)) for at, count in enumerate(edits)]
+    rows += [(500 + at, text) for at, text in rows[::9]]
+    expected = all_pairs(rows)
+    assert bag(similarity_classes(documents(spark, rows))) == bag(expected)
+    kept = drop_near_copies(documents(spark, rows)).select("doc_id")
+    assert bag(kept) == bag({(class_id,) for _, class_id, _ in expected})
+    assert all(tiled_rows)
+
+
 def test_a_shuffled_path_is_one_component(spark):
     path = random.Random(0).sample(range(40), 40)
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(51, 50)]

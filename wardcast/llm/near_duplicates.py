@@ -7,6 +7,11 @@ pair belongs to the leader of the first band that it shares, so it is verified e
 
 A large group is cut into chunks, and each two chunks are one tile of bounded size. A tile returns
 link counts and a spanning forest, never its pairs.
+
+Tiles alone would take quadratic time in a mass of near copies. So its members are first compared
+with one of them, the pivot, and those close to it form a core, within which no pair is compared.
+Jaccard distance is a metric, so texts within half the allowed distance of a pivot are all linked to
+each other. Where only the classes matter, every text that is linked to the pivot joins its core.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import to_lists, to_matrix
@@ -111,11 +116,29 @@ def _shared_grams(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, list[
     return np.bincount(owners), np.split(grams[shared], edges), len(starts)
 
 
+def _overlap_share(jaccard: float) -> float:
+    """The share of two sets' summed sizes that their overlap must reach, with ties included."""
+    return jaccard / (1 + jaccard) * (1 - 1e-12)
+
+
+def _near_pivot(width: int, closeness: float, chunk: pa.Table) -> pa.Table:
+    """The members of a chunk whose Jaccard similarity to its pivot reaches ``closeness``."""
+    is_pivot = chunk["is_pivot"].to_numpy()
+    sizes, sets, bound = _shared_grams(chunk["text"], width)
+    present = np.zeros(bound, bool)
+    present[sets[is_pivot.argmax()]] = True
+    overlaps = np.array([present[grams].sum() for grams in sets])
+    near = overlaps >= _overlap_share(closeness) * (sizes[is_pivot] + sizes)
+    return chunk.select(["node", "core", "copies"]).filter(near & ~is_pivot)
+
+
 def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """Mark the tile's pairs whose first shared bucket has the tile's leader."""
+    """Mark the pairs that share no core, and whose first shared bucket has the tile's leader."""
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     order = np.arange(len(tile)) if low == high else tile["chunk"].to_numpy()
     undecided, owned = order[:, None] < order, np.zeros((len(tile), len(tile)), bool)
+    cores = tile["core"].fill_null(ALONE).to_numpy()
+    undecided &= (cores[:, None] != cores) | (cores == ALONE)
     for leaders in to_matrix(tile["leaders"]).T:
         meeting = undecided & (leaders[:, None] == leaders) & (leaders != ALONE)
         owned |= meeting & (leaders == leader)
@@ -130,7 +153,7 @@ def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     if pairs.any():
         sizes, sets, bound = _shared_grams(tile["text"], similarity.width)
         lengths, present = np.array([len(grams) for grams in sets]), np.zeros(bound, bool)
-        share = similarity.threshold / (1 + similarity.threshold) * (1 - 1e-12)
+        share = _overlap_share(similarity.threshold)
         pairs &= np.minimum(lengths[:, None], lengths) >= share * (sizes[:, None] + sizes)
         for one in np.flatnonzero(pairs.any(axis=1)):
             others = np.flatnonzero(pairs[one])
@@ -160,42 +183,109 @@ def _candidates(nodes: DataFrame, bands: int) -> DataFrame:
     return nodes.drop("keys").join(by_band.select("node", leaders.alias("leaders")), "node")
 
 
-def _verified_links(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send the text of each candidate to its tiles, and verify them."""
-    own_leaders = F.explode(F.array_distinct(F.array_remove("leaders", ALONE))).alias("leader")
-    seats = candidates.select("node", "copies", "grams", "leaders", own_leaders)
-    chunks = F.least(F.ceil(F.sum(F.col("grams") + TEXT_GRAMS) / CHUNK_GRAMS), F.count("*"))
-    groups = seats.groupBy("leader").agg(F.count("*").alias("members"), chunks.alias("chunks"))
-    seats = join_lookup(seats, staged(groups), ["leader"], "members")
-
+def _contents(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``text`` of each candidate ``node``."""
     # The id in the key spreads the copies of a text, of which only the node's own is needed.
     identity = F.struct("digest", "doc_id").alias("identity")
     wanted = broadcast_if_small(candidates.select(identity, "node"))
-    contents = texts.select(identity, "text").join(wanted, "identity").dropDuplicates(["node"])
-    # The tiles of a group go to consecutive partitions, where hashing would let some collide.
-    tile, width = ["leader", "low", "high"], compute_partitions(texts.sparkSession)
-    spot = f"int(pmod(hash(leader) + high * (high + 1) DIV 2 + low, {width})) AS spot"
+    found = texts.select(identity, "text").join(wanted, "identity")
+    return found.select("node", "text").dropDuplicates(["node"])
+
+
+def _chunk_count(included: Column) -> Column:
+    """An aggregate: how many chunks the included nodes of a group fill."""
+    weight = F.sum(F.when(included, F.col("grams") + TEXT_GRAMS).otherwise(0))
+    return F.least(F.ceil(weight / CHUNK_GRAMS), F.count_if(included))
+
+
+def _cores(contents: DataFrame, candidates: DataFrame, width: int, closeness: float) -> DataFrame:
+    """The nodes that are close to their lowest leader, which is the pivot and names the ``core``.
+
+    Nodes that fit one chunk with all others of their pivot are left to the tiles.
+    """
+    pivot = F.array_min(F.array_remove("leaders", ALONE)).alias("core")
+    members = candidates.select("node", "copies", "grams", pivot)
+    masses = members.groupBy("core").agg(
+        F.count("*").alias("members"), _chunk_count(F.lit(True)).alias("chunks")
+    )
+    masses = staged(masses.where("chunks > 1"))
+    compared = (
+        join_lookup(members, masses, ["core"], "members")
+        .join(contents, "node")
+        .withColumns({"chunk": F.pmod(F.xxhash64("node"), "chunks"), "is_pivot": F.lit(False)})
+    )
+    pivots = (
+        masses.join(contents, F.col("core") == F.col("node"))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("is_pivot", F.lit(True))
+    )
     return (
-        seats.join(contents.select("node", "text"), "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        compared.unionByName(pivots, allowMissingColumns=True)
+        .repartition(compute_partitions(contents.sparkSession), "core", "chunk")
+        .groupBy("core", "chunk")
+        .applyInArrow(per_group(_near_pivot, width, closeness), "node long, core long, copies long")
+    )
+
+
+def _seats(candidates: DataFrame) -> DataFrame:
+    """Per node and ``leader``: its ``chunk``, and how many of the group's first chunks it faces.
+
+    The largest core of a group fills the last chunks, which do not face each other.
+    """
+    own_leaders = F.explode(F.array_distinct(F.array_remove("leaders", ALONE))).alias("leader")
+    seats = candidates.select("node", "copies", "grams", "leaders", "core", own_leaders)
+    largest = (
+        seats.groupBy("leader", "core")
+        .agg(F.count("*").alias("members"), F.count("core").alias("in_core"))
+        .groupBy("leader")
+        .agg(F.sum("members").alias("members"), F.expr("max((in_core, core)).core AS largest"))
+    )
+    seats = join_lookup(seats, staged(largest), ["leader"], "members").drop("members")
+    settled = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
+    groups = seats.groupBy("leader").agg(
+        F.count("*").alias("members"),
+        _chunk_count(~settled).alias("open_chunks"),
+        _chunk_count(settled).alias("core_chunks"),
+    )
+    in_core = F.expr("open_chunks + pmod(xxhash64(node), core_chunks)")
+    chunk = F.when(settled, in_core).otherwise(F.expr("pmod(xxhash64(node), open_chunks)"))
+    faced = F.col("open_chunks") + F.when(settled, 0).otherwise(F.col("core_chunks"))
+    seats = join_lookup(seats, staged(groups.where("open_chunks > 0")), ["leader"], "members")
+    return seats.withColumns({"chunk": chunk, "faced": faced})
+
+
+def _tiles(contents: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each seated text once for each of its tiles, named by ``leader``, ``low`` and ``high``."""
+    return (
+        seats.join(contents, "node")
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faced") - 1)))
         .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
-        .selectExpr(spot, *tile, "chunk", "node", "copies", "leaders", "text")
+        .select("leader", "low", "high", "chunk", "node", "copies", "leaders", "core", "text")
+    )
+
+
+def _tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify all tiles."""
+    # The tiles of a chunk go to consecutive partitions, where hashing would let some collide.
+    width = compute_partitions(tiles.sparkSession)
+    spot = F.expr(f"int(pmod(hash(leader, low) + high, {width}))")
+    return (
+        tiles.withColumn("spot", spot)
         .repartitionById(width, "spot")
-        .groupBy("spot", *tile)
+        .groupBy("spot", "leader", "low", "high")
         .applyInArrow(per_group(_verify_tile, similarity), "node long, parent long, links long")
     )
 
 
-def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Join whole texts to their near copies, and give ``doc_id``, ``class_id`` and ``n_links``.
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Hang each member of a core on its pivot, and count the core's other documents as links."""
+    totals = cores.groupBy("core").agg(F.count("*").alias("members"), F.sum("copies").alias("rows"))
+    counted = join_lookup(cores, staged(totals), ["core"], "members")
+    return counted.selectExpr("node", "core AS parent", "rows - copies AS links")
 
-    ``n_links`` counts the other rows that reach the threshold, a tie included. A class holds all
-    rows that links connect, and its id is their smallest ``doc_id``. Every row gives one: repeated
-    rows are linked like any copies, and so are all null and wordless texts. A null id names a class
-    only if it has no other. An empty table gives an empty one. Other columns are ignored, whatever
-    their names.
-    """
+
+def _classes(documents: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
+    """Classes and link counts, with cores of the texts that reach ``closeness`` to a pivot."""
     texts = id_and_text(documents, readable_text())
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     schema = "doc_id long, digest binary, grams long, keys array<long>"
@@ -208,7 +298,10 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     )
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()))
     candidates = staged(_candidates(nodes, similarity.banding()[0]))
-    links = staged(_verified_links(texts, candidates, similarity))
+    contents = staged(_contents(texts, candidates))
+    cores = staged(_cores(contents, candidates, similarity.width, closeness))
+    seats = _seats(candidates.join(cores.drop("copies"), "node", "left"))
+    links = staged(_tile_links(_tiles(contents, seats), similarity).union(_core_links(cores)))
 
     placed = staged(
         nodes.join(connected_components(links.where("parent < node")), "node", "left")
@@ -232,8 +325,20 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     )
 
 
+def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Join whole texts to their near copies, and give ``doc_id``, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other rows that reach the threshold, a tie included. A class holds all
+    rows that links connect, and its id is their smallest ``doc_id``. Every row gives one: repeated
+    rows are linked like any copies, and so are all null and wordless texts. A null id names a class
+    only if it has no other. An empty table gives an empty one. Other columns are ignored, whatever
+    their names.
+    """
+    return _classes(documents, similarity, (1 + similarity.threshold) / 2)
+
+
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the smallest ``doc_id`` of each class. Rows with one id stay or go together."""
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("leads")
-    verdicts = similarity_classes(documents, similarity).groupBy("doc_id").agg(leads)
+    verdicts = _classes(documents, similarity, similarity.threshold).groupBy("doc_id").agg(leads)
     return without(documents, verdicts.where("NOT leads"))
