@@ -255,24 +255,27 @@ def _seats(candidates: DataFrame) -> DataFrame:
 
 
 def _tiles(contents: DataFrame, seats: DataFrame) -> DataFrame:
-    """Each seated text once for each of its tiles, named by ``leader``, ``low`` and ``high``."""
+    """Each seated text once per tile: chunks ``low`` and ``high``, and a gapless ``number``."""
+    opened = "least(high, open_chunks)"
+    number = F.expr(f"{opened} * ({opened} + 1) DIV 2 + (high - {opened}) * open_chunks + low")
+    tile = ["leader", "low", "high", number.alias("number")]
     return (
         seats.join(contents, "node")
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faced") - 1)))
         .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
-        .select("leader", "low", "high", "chunk", "node", "copies", "leaders", "core", "text")
+        .select(*tile, "chunk", "node", "copies", "leaders", "core", "text")
     )
 
 
 def _tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify all tiles."""
-    # The tiles of a chunk go to consecutive partitions, where hashing would let some collide.
+    # The tiles of a group go to consecutive partitions, where hashing would let some collide.
     width = compute_partitions(tiles.sparkSession)
-    spot = F.expr(f"int(pmod(hash(leader, low) + high, {width}))")
+    spot = F.expr(f"int(pmod(hash(leader) + number, {width}))")
     return (
         tiles.withColumn("spot", spot)
         .repartitionById(width, "spot")
-        .groupBy("spot", "leader", "low", "high")
+        .groupBy("spot", "leader", "number")
         .applyInArrow(per_group(_verify_tile, similarity), "node long, parent long, links long")
     )
 
