@@ -42,6 +42,7 @@ WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 COARSE_WORD = r"(?U)\s*+\S+|\s+"
 # The bytes that stand for themselves in a vocabulary; the others are numbered from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), 0x100))
 
 BLOCK_WORDS = 1 << 23
 SLICE_WORDS = 1 << 18
@@ -58,6 +59,24 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def is_plain_byte_bpe(settings: dict) -> bool:
+    """Whether a tokenizer splits by ``WORD`` and then merges the bytes of each word on its own."""
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    return not (
+        (settings["model"]["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+        or settings["normalizer"]
+        or settings["model"].get("dropout")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(one["rstrip"] or one["content"].split() != [one["content"]] for one in added)
+    )
+
+
+def piece_bytes(piece: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return piece.translate(_BYTE_OF).encode("latin-1")
+
+
 def _packed(*arrays: pa.Array | np.ndarray) -> bytes:
     """Arrays of any lengths as one compressed value."""
     lists = [ragged_lists(pa.array(one), [len(one)]) for one in arrays]
@@ -195,19 +214,11 @@ class ByteBpe:
         """Read a tokenizer file and share it; refuse one whose words cannot be encoded apart."""
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        if (
-            (settings["model"]["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-            or settings["normalizer"]
-            or settings["model"].get("dropout")
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or any(one["rstrip"] or one["content"].split() != [one["content"]] for one in added)
-        ):
+        if not is_plain_byte_bpe(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ship_package(spark)
-        shared = spark.sparkContext.broadcast(definition)
-        return cls(shared, settings["model"]["vocab"], {one["content"]: one["id"] for one in added})
+        added = {one["content"]: one["id"] for one in settings["added_tokens"]}
+        return cls(spark.sparkContext.broadcast(definition), settings["model"]["vocab"], added)
 
     def split(self, text: Column) -> Column:
         """Cut a text into words whose ids, one after another, are the ids of the text.
@@ -249,10 +260,8 @@ class ByteBpe:
 
     def pieces(self) -> pa.Array:
         """The bytes of each id at its own row, and an empty last row for unknown ids."""
-        others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-        byte_of = {0x100 + at: byte for at, byte in enumerate(others)}
         spelled = {
-            token_id: piece.translate(byte_of).encode("latin-1")
+            token_id: piece_bytes(piece)
             for piece, token_id in self.vocabulary.items()
             if piece not in self.added_tokens
         }

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from wardcast.llm.bpe import load_tokenizer
 from wardcast.llm.frames import prepare, readable_text, staged
+from wardcast.llm.token_meter import TokenMeter
 from wardcast.llm.words import slices
 from wardcast.operators.lookups import join_lookup
 from wardcast.runtime import compute_partitions
@@ -106,13 +106,12 @@ def _is_system(turn: _Turn) -> bool:
     return turn.role == "system"
 
 
-def _counted_turns(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
+def _counted_turns(meter: TokenMeter, batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
     for part in slices(batches):
         rows = part.to_pydict()
         formatted = list(map(format_turn, rows["role"], rows["text"]))
-        tokens = map(len, tokenizer.encode_batch_fast(formatted, add_special_tokens=False))
         known = (rows[name] for name in ("conv_id", "page", "role", "borrowed", "is_notice"))
-        yield from map(_Turn, *known, formatted, tokens)
+        yield from map(_Turn, *known, formatted, map(meter.count, formatted))
 
 
 def _spans(page: Iterator[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
@@ -172,8 +171,8 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _format_pages(definition: Broadcast, budget: Budget, batches: Iterator) -> Iterator:
-    turns = _counted_turns(load_tokenizer(definition.value), batches)
+def _format_pages(meter: Broadcast, budget: Budget, batches: Iterator) -> Iterator:
+    turns = _counted_turns(meter.value, batches)
     pages = groupby(turns, attrgetter("conv_id", "page"))
     windows = chain.from_iterable(_page_windows(page, budget) for _, page in pages)
     return in_batches(windows, WINDOW_SCHEMA)
@@ -222,7 +221,7 @@ def format_windows(
     prepare(spark)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.add_special_tokens([TURN_START, TURN_END])
-    definition = spark.sparkContext.broadcast(tokenizer.to_str())
+    meter = spark.sparkContext.broadcast(TokenMeter.of(tokenizer))
 
     turns = conversations.select(
         F.col("conv_id").cast("long"),
@@ -242,5 +241,5 @@ def format_windows(
     return (
         dealt.repartition(compute_partitions(spark), "conv_id", "page")
         .sortWithinPartitions("conv_id", "page", *in_page)
-        .mapInArrow(partial(_format_pages, definition, budget), from_arrow_schema(WINDOW_SCHEMA))
+        .mapInArrow(partial(_format_pages, meter, budget), from_arrow_schema(WINDOW_SCHEMA))
     )
