@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, compress
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -100,6 +101,32 @@ def test_a_loose_mass_is_dropped_without_comparing_its_pairs(spark, tiled_rows):
     assert tiled_rows == [0]
 
 
+def test_copies_of_an_absent_original_are_counted_without_comparing_their_pairs(spark, tiled_rows):
+    words = prose(400, 63).split()
+    rows = [
+        (at, " ".join(f"e{at}" if place % 100 == at else word for place, word in enumerate(words)))
+        for at in range(0, 100, 5)
+    ]
+    assert bag(similarity_classes(documents(spark, rows))) == bag(all_pairs(rows))
+    assert tiled_rows == [0]
+
+
+@pytest.mark.parametrize("panel", [1, 2, 3, 7])
+def test_whatever_a_panel_settles_is_linked_or_of_one_class(panel):
+    texts = [edited(prose(200, 64), at % 6, at) for at in range(60)]
+    column, rows = pa.chunked_array([texts]), list(enumerate(texts))
+    clique = list(compress(rows, near_duplicates._near_consensus(Similarity(), column, panel)))
+    assert len(clique) > 10 and {links for *_, links in all_pairs(clique)} == {len(clique) - 1}
+    tied = near_duplicates._tied_to_panel(Similarity(), column, panel)
+    assert {class_id for _, class_id, _ in compress(all_pairs(rows), tied)} == {0}
+
+
+def test_an_untypical_text_does_not_spoil_a_panel():
+    texts = [edited(prose(200, 65), 1 if at else 30, at) for at in range(40)]
+    for settle in (near_duplicates._near_consensus, near_duplicates._tied_to_panel):
+        assert settle(Similarity(), pa.chunked_array([texts]), 5).tolist() == [False] + [True] * 39
+
+
 def test_a_mass_with_a_fringe_keeps_every_link_and_class(spark, tiled_rows):
     edits = [1] * 100 + list(range(2, 22)) * 2
     rows = [(at, edited(prose(400, 62), count, at)) for at, count in enumerate(edits)]

@@ -9,15 +9,17 @@ A large group is cut into chunks, and each two chunks are one tile of bounded si
 link counts and a spanning forest, never its pairs.
 
 Tiles alone would take quadratic time in a mass of near copies. So its members are first compared
-with one of them, the pivot, and those close to it form a core, within which no pair is compared.
-Jaccard distance is a metric, so texts within half the allowed distance of a pivot are all linked to
-each other. Where only the classes matter, every text that is linked to the pivot joins its core.
+with a panel of a few of them, which settles a core, within which no pair is compared. The n-grams
+that most of the panel has are its consensus, close to the text that all were copied from even if
+that is not in the corpus. Jaccard distance is a metric, so texts within half the allowed distance
+of the consensus are all linked to each other. Where only the classes matter, a text joins the core
+by one link to the largest connected part of the panel.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,6 +48,9 @@ MAX_HASHES = 128
 CHUNK_GRAMS = 300_000
 # A text weighs this much more than its n-grams, which bounds the texts of a chunk too.
 TEXT_GRAMS = 1000
+# A panel has up to this many texts, but fills at most this share of a chunk.
+PANEL_TEXTS = 7
+PANEL_SHARE = 0.5
 ALONE = -1
 
 
@@ -77,6 +82,9 @@ class Similarity:
         return bands, rows
 
 
+_Settle = Callable[[Similarity, pa.ChunkedArray, int], np.ndarray]
+
+
 def _padded_words(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words, their codes with -1 filling up short texts, and the n-grams' starts and counts."""
     words = Words(pc.utf8_lower(texts))
@@ -121,15 +129,39 @@ def _overlap_share(jaccard: float) -> float:
     return jaccard / (1 + jaccard) * (1 - 1e-12)
 
 
-def _near_pivot(width: int, closeness: float, chunk: pa.Table) -> pa.Table:
-    """The members of a chunk whose Jaccard similarity to its pivot reaches ``closeness``."""
-    is_pivot = chunk["is_pivot"].to_numpy()
-    sizes, sets, bound = _shared_grams(chunk["text"], width)
-    present = np.zeros(bound, bool)
-    present[sets[is_pivot.argmax()]] = True
-    overlaps = np.array([present[grams].sum() for grams in sets])
-    near = overlaps >= _overlap_share(closeness) * (sizes[is_pivot] + sizes)
-    return chunk.select(["node", "core", "copies"]).filter(near & ~is_pivot)
+def _reaching(
+    jaccard: float, grams: np.ndarray, size: int, sizes: np.ndarray, sets: list[np.ndarray]
+) -> np.ndarray:
+    """Mark the sets that are this similar to one of the given ``size`` and shared ``grams``."""
+    found = offsets_of(np.isin(np.concatenate(sets), grams, kind="table"))
+    overlaps = np.diff(found[offsets_of([len(own) for own in sets])])
+    return overlaps >= _overlap_share(jaccard) * (size + sizes)
+
+
+def _near_consensus(similarity: Similarity, texts: pa.ChunkedArray, panel: int) -> np.ndarray:
+    """Mark texts that are all linked to each other. The first ``panel`` texts are the panel."""
+    sizes, sets, _ = _shared_grams(texts, similarity.width)
+    consensus = np.flatnonzero(2 * np.bincount(np.concatenate(sets[:panel])) > panel)
+    size = len(consensus) if panel > 1 else sizes[0]
+    return _reaching((1 + similarity.threshold) / 2, consensus, size, sizes, sets)
+
+
+def _tied_to_panel(similarity: Similarity, texts: pa.ChunkedArray, panel: int) -> np.ndarray:
+    """Mark texts that are all of one class. The first ``panel`` texts are the panel."""
+    sizes, sets, _ = _shared_grams(texts, similarity.width)
+    linked = np.array(
+        [_reaching(similarity.threshold, *one, sizes, sets) for one in zip(sets[:panel], sizes)]
+    )
+    connected = np.linalg.matrix_power(linked[:, :panel] | np.eye(panel, dtype=bool), panel)
+    return linked[connected[connected.sum(axis=1).argmax()]].any(axis=0)
+
+
+def _core_members(similarity: Similarity, settle: _Settle, chunk: pa.Table) -> pa.Table:
+    """The members of a chunk that its panel settles. Every chunk sees the panel in one order."""
+    chunk = chunk.sort_by([("on_panel", "descending"), ("node", "ascending")])
+    on_panel = chunk["on_panel"].to_numpy()
+    settled = settle(similarity, chunk["text"], int(on_panel.sum()))
+    return chunk.select(["node", "core", "copies"]).filter(settled & ~on_panel)
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:
@@ -198,32 +230,47 @@ def _chunk_count(included: Column) -> Column:
     return F.least(F.ceil(weight / CHUNK_GRAMS), F.count_if(included))
 
 
-def _cores(contents: DataFrame, candidates: DataFrame, width: int, closeness: float) -> DataFrame:
-    """The nodes that are close to their lowest leader, which is the pivot and names the ``core``.
-
-    Nodes that fit one chunk with all others of their pivot are left to the tiles.
-    """
-    pivot = F.array_min(F.array_remove("leaders", ALONE)).alias("core")
-    members = candidates.select("node", "copies", "grams", pivot)
+def _masses(members: DataFrame) -> DataFrame:
+    """Per ``core`` whose ``members`` fill several ``chunks``: the nodes of its ``panel``."""
+    lot = F.pmod(F.hash("node"), PANEL_TEXTS)
+    drawn = [F.min(F.when(lot == seat, F.col("node"))) for seat in range(PANEL_TEXTS)]
     masses = members.groupBy("core").agg(
-        F.count("*").alias("members"), _chunk_count(F.lit(True)).alias("chunks")
+        F.count("*").alias("members"),
+        _chunk_count(F.lit(True)).alias("chunks"),
+        F.array_compact(F.array(*drawn)).alias("panel"),
     )
-    masses = staged(masses.where("chunks > 1"))
+    room = F.expr(f"greatest(int({PANEL_SHARE} * members / chunks), 1)")
+    return masses.where("chunks > 1").withColumn("panel", F.slice("panel", 1, room))
+
+
+def _cores(
+    contents: DataFrame, candidates: DataFrame, similarity: Similarity, settle: _Settle
+) -> DataFrame:
+    """The settled nodes of each mass, whose common lowest leader names their ``core``.
+
+    Masses that fit one chunk are left to the tiles.
+    """
+    lowest_leader = F.array_min(F.array_remove("leaders", ALONE)).alias("core")
+    members = candidates.select("node", "copies", "grams", lowest_leader)
+    masses = staged(_masses(members))
     compared = (
-        join_lookup(members, masses, ["core"], "members")
+        join_lookup(members, masses.drop("panel"), ["core"], "members")
         .join(contents, "node")
-        .withColumns({"chunk": F.pmod(F.xxhash64("node"), "chunks"), "is_pivot": F.lit(False)})
+        .withColumns({"chunk": F.pmod(F.xxhash64("node"), "chunks"), "on_panel": F.lit(False)})
     )
-    pivots = (
-        masses.join(contents, F.col("core") == F.col("node"))
+    panels = (
+        masses.select("core", "chunks", F.explode("panel").alias("node"))
+        .join(contents, "node")
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumn("is_pivot", F.lit(True))
+        .withColumn("on_panel", F.lit(True))
     )
     return (
-        compared.unionByName(pivots, allowMissingColumns=True)
+        compared.unionByName(panels, allowMissingColumns=True)
         .repartition(compute_partitions(contents.sparkSession), "core", "chunk")
         .groupBy("core", "chunk")
-        .applyInArrow(per_group(_near_pivot, width, closeness), "node long, core long, copies long")
+        .applyInArrow(
+            per_group(_core_members, similarity, settle), "node long, core long, copies long"
+        )
     )
 
 
@@ -281,14 +328,15 @@ def _tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
-    """Hang each member of a core on its pivot, and count the core's other documents as links."""
-    totals = cores.groupBy("core").agg(F.count("*").alias("members"), F.sum("copies").alias("rows"))
+    """Hang the members of a core on the lowest, and count the core's other documents as links."""
+    figures = ["count(*) AS members", "sum(copies) AS rows", "min(node) AS parent"]
+    totals = cores.groupBy("core").agg(*map(F.expr, figures))
     counted = join_lookup(cores, staged(totals), ["core"], "members")
-    return counted.selectExpr("node", "core AS parent", "rows - copies AS links")
+    return counted.selectExpr("node", "parent", "rows - copies AS links")
 
 
-def _classes(documents: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
-    """Classes and link counts, with cores of the texts that reach ``closeness`` to a pivot."""
+def _classes(documents: DataFrame, similarity: Similarity, settle: _Settle) -> DataFrame:
+    """Classes, and link counts that take all texts of a settled core as linked."""
     texts = id_and_text(documents, readable_text())
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     schema = "doc_id long, digest binary, grams long, keys array<long>"
@@ -302,7 +350,7 @@ def _classes(documents: DataFrame, similarity: Similarity, closeness: float) ->
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()))
     candidates = staged(_candidates(nodes, similarity.banding()[0]))
     contents = staged(_contents(texts, candidates))
-    cores = staged(_cores(contents, candidates, similarity.width, closeness))
+    cores = staged(_cores(contents, candidates, similarity, settle))
     seats = _seats(candidates.join(cores.drop("copies"), "node", "left"))
     links = staged(_tile_links(_tiles(contents, seats), similarity).union(_core_links(cores)))
 
@@ -337,11 +385,11 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     only if it has no other. An empty table gives an empty one. Other columns are ignored, whatever
     their names.
     """
-    return _classes(documents, similarity, (1 + similarity.threshold) / 2)
+    return _classes(documents, similarity, _near_consensus)
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the smallest ``doc_id`` of each class. Rows with one id stay or go together."""
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("leads")
-    verdicts = _classes(documents, similarity, similarity.threshold).groupBy("doc_id").agg(leads)
+    verdicts = _classes(documents, similarity, _tied_to_panel).groupBy("doc_id").agg(leads)
     return without(documents, verdicts.where("NOT leads"))
