@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.runtime import broadcast_if_small, scratch_table, ship_package
+from wardcast.sources.storage import is_complete, is_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 STAGING_SETTINGS = {
@@ -42,21 +45,42 @@ def id_and_text(documents: DataFrame, text: Column | None = None) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+@contextmanager
+def _staging(spark: SparkSession) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in STAGING_SETTINGS}
+    try:
+        for name, value in STAGING_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and let Spark free the shuffles that led to them.
 
     A job of several steps then needs disk for its largest step only, and a lost executor costs
     the current step at most.
     """
-    settings = rows.sparkSession.conf
-    earlier = {name: settings.get(name) for name in STAGING_SETTINGS}
-    try:
-        for name, value in STAGING_SETTINGS.items():
-            settings.set(name, value)
+    with _staging(rows.sparkSession):
         return scratch_table(rows)
-    finally:
-        for name, value in earlier.items():
-            settings.set(name, value)
+
+
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under ``path``, or else a new one from ``build``.
+
+    Each attempt writes its own folder, ``attempt-1`` and so on, so nothing is overwritten.
+    """
+    for folder in (f"{path}/attempt-{number}" for number in count(1)):
+        if is_complete(spark, folder):
+            break
+        if not is_folder(spark, folder):
+            rows = build()
+            with _staging(spark):
+                rows.write.parquet(folder)
+            break
+    return spark.read.parquet(folder)
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
