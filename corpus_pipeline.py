@@ -9,12 +9,14 @@ in the next two, rows with one ``doc_id``, null included, stay or go together.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.llm.bpe import ByteBpe
 from wardcast.llm.decontamination import drop_contaminated
 from wardcast.llm.exact_duplicates import drop_copies
-from wardcast.llm.frames import staged, tokenizer_file
+from wardcast.llm.frames import staged, stored_once, tokenizer_file
 from wardcast.llm.near_duplicates import drop_near_copies
 from wardcast.llm.queries import BPE_FILE, token_digests, trained_tagger
 from wardcast.sources.tables import read_table
@@ -55,9 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each to the Parquet table of the one before."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each to the Parquet table of the one before.
+
+    With an ``output`` folder each stage's table is kept there under the stage's name, and a
+    stopped run that is repeated goes on after its last finished stage. New input needs a new one.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        build = partial(stage, spark, docs, sf_dir)
+        docs = stored_once(spark, f"{output}/{name}", build) if output else staged(build())
     return docs
