@@ -50,6 +50,22 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder, mon
     )
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        run(keeping("doc_id > 501"), stop)
+    assert bag(run(stop, keeping("doc_id < 504")).select("doc_id")) == bag([(502,), (503,)])
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
