@@ -49,6 +49,14 @@ def test_a_stream_resumes_without_losing_or_doubling(
     assert_same_rows(job(spark, str(tmp_path), output).toArrow(), expected)
 
 
+def test_groups_of_models_each_resume_their_own_stream(spark, tiny_data, tmp_path):
+    expected = connect(tiny_data).sql(streams_sql.STREAM_SCORE).to_arrow_table()
+    for _ in range(2):
+        scores = streams.stream_score(spark, tiny_data, str(tmp_path), limit=400)
+        assert_same_rows(scores.toArrow(), expected)
+    assert (tmp_path / "group-2" / "progress").exists()
+
+
 def test_snapshots_and_changes_add_up_and_unfinished_folders_do_not_count(spark, tmp_path):
     def add(rows):
         return rows.groupBy("name").sum("total").toDF("name", "total")

@@ -5,11 +5,13 @@ Calling a job again with the same ``output`` processes only the files that came
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.functions.columns import pack_numeric_features
 from wardcast.runtime import output_folder
-from wardcast.sources.saved_models import read_models
+from wardcast.sources.saved_models import MAX_PARAMETERS, in_groups, read_models
 from wardcast.sources.tables import ADMISSIONS, as_model_rows, read_table, stream_table
 from wardcast.streaming import jobs
 
@@ -37,9 +39,19 @@ def stream_csv_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     return pack_numeric_features(records.select(*ADMISSIONS.names, "line_id", "n_versions"))
 
 
-def stream_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score lab panels with the saved models as they arrive."""
-    models = read_models(read_table(spark, data_dir, "saved_models"))
+def stream_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = MAX_PARAMETERS
+) -> DataFrame:
+    """Score lab panels with the saved models as they arrive.
+
+    Models go in groups of up to ``limit`` parameters, each with a stream and a table of its own.
+    """
     panels = as_model_rows(stream_table(spark, data_dir, "lab_panels")).drop("split", "label")
-    scores = jobs.append_scores(panels, models, output_folder(spark, output)).catch_up()
+    folder = output_folder(spark, output)
+    folders = chain([folder], (f"{folder}/group-{number}" for number in count(2)))
+
+    def catch_up(group: DataFrame) -> DataFrame:
+        return jobs.append_scores(panels, read_models(group), next(folders)).catch_up()
+
+    scores = in_groups(read_table(spark, data_dir, "saved_models"), catch_up, limit)
     return scores.selectExpr("model", "row_id AS panel_id", "source", "score", "prediction")
