@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
 from tests.helpers import by_id, feature_rows, pair_auroc, ring_data
-from wardcast.models import newton, passes
+from wardcast.models import base, newton, passes
 from wardcast.models.base import Trial
 from wardcast.models.bayes import NaiveBayes
 from wardcast.models.boosting import AdaBoost, GradientBoosting, NewtonBoosting
@@ -260,6 +260,21 @@ def test_forests_that_vote_in_place_score_like_stored_ones(three_blocks, monkeyp
     assert scores(RandomForest(trees=5)) == scores(RandomForest(trees=5, subtree_rows=len(X) - 1))
 
 
+def test_trial_models_too_large_to_broadcast_together_go_in_groups(one_block, monkeypatch):
+    trials = [Trial(NaiveBayes(), sample) for sample in one_block.fold_samples()]
+    together = NaiveBayes.score_trials(one_block, trials).collect()
+    sent, map_features = [], base.map_features
+
+    def recorded(rows, models, *others):
+        sent.append(len(models))
+        return map_features(rows, models, *others)
+
+    monkeypatch.setattr(base, "BROADCAST_BYTES", 1)
+    monkeypatch.setattr(base, "map_features", recorded)
+    assert sorted(NaiveBayes.score_trials(one_block, trials).collect()) == sorted(together)
+    assert sent == [1, 1, 1]
+
+
 def test_refits_count_each_row_as_often_as_it_was_drawn(three_blocks):
     sample = Sample(resample_key=(42, 0))
     everyone = three_blocks.weighted([lambda block: [sample.weights(block), block.labels * 0 + 1]])

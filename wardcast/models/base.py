@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,9 +17,11 @@ from pyspark.sql.types import StructType
 from wardcast.functions.arrays import to_matrix
 from wardcast.functions.columns import union_all
 from wardcast.models.training import Sample, TrainingSet
-from wardcast.runtime import spread
+from wardcast.runtime import scratch_table, spread
 
 OUTPUTS = "score double, prediction int"
+# The most bytes of trial models that are broadcast together.
+BROADCAST_BYTES = 128 << 20
 
 
 class Model(ABC):
@@ -108,16 +111,29 @@ class CompactClassifier(Classifier):
     ) -> DataFrame:
         held_out = [trial.sample.held_out for trial in trials]
 
-        def apply(models: list[CompactModel], carried: pa.RecordBatch, x: np.ndarray):
+        def apply(models: list[tuple[int, CompactModel]], carried: pa.RecordBatch, x: np.ndarray):
             folds = carried["fold"].to_numpy()
-            for number, (model, fold) in enumerate(zip(models, held_out)):
-                judged = np.flatnonzero((folds == fold) | (fold is None))
+            for number, model in models:
+                judged = np.flatnonzero((folds == held_out[number]) | (held_out[number] is None))
                 trial = np.full(len(judged), number, np.int32)
                 yield carried.take(judged), {"trial": trial} | model.outputs(x[judged])
 
-        models = cls.fit_trials(train, trials, labels_only)
-        scored = map_features(train.rows.drop("row_id"), models, apply, f"trial int, {OUTPUTS}")
-        return scored.drop("fold")
+        def score(models: list[tuple[int, CompactModel]]) -> DataFrame:
+            scored = map_features(train.rows.drop("row_id"), models, apply, f"trial int, {OUTPUTS}")
+            return scored.drop("fold")
+
+        groups = _broadcast_groups(list(enumerate(cls.fit_trials(train, trials, labels_only))))
+        if len(groups) == 1:
+            return score(groups[0])
+        return union_all(scratch_table(score(group)) for group in groups)
+
+
+def _broadcast_groups(items: list) -> list[list]:
+    """Halve the list until each part is a single item or within ``BROADCAST_BYTES``."""
+    half = len(items) // 2
+    if not half or len(pickle.dumps(items)) <= BROADCAST_BYTES:
+        return [items]
+    return _broadcast_groups(items[:half]) + _broadcast_groups(items[half:])
 
 
 def any_resampled(trials: Sequence[Trial]) -> bool:
