@@ -60,3 +60,9 @@ def test_passages_are_confirmed_and_the_rest_keeps_its_layout(spark):
     assert sorted(places.collect()) == [(1, 0), (1, 1), (2, 2), (2, 3), (4, 1)]
     texts = [row.text for row in sorted(found.remove_repeats().collect())]
     assert texts == ["a b c d", "  x\ty\n\nz\n", "b c", "q "]
+
+
+def test_ordinary_shards_are_confirmed_and_located_after_one_shuffle(spark, capsys):
+    RepeatedPassages.find(documents(spark, ROWS)).occurrences().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "CoGroups" not in plan

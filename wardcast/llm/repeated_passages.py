@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import ahocorasick
@@ -38,7 +38,7 @@ from wardcast.llm.words import (
     slices,
 )
 from wardcast.operators.lookups import join_lookup
-from wardcast.runtime import compute_partitions, spread
+from wardcast.runtime import broadcast_if_small, compute_partitions, spread
 
 WINDOW_WORDS = 20
 ANCHOR_SHARE = 0.4
@@ -48,6 +48,10 @@ SHARD_STRETCHES = 6_000
 CROWDED_ANCHOR = 2_000
 KINDS = 64
 LAST_RANK = 2**63 - 1
+# An automaton reads a word as two symbols. A state tries its successors one by one, so the first
+# symbol is one of only this many.
+LEAD_SYMBOLS = 32
+OCCURRENCES = "rank long, variant long, start long, end long, is_first boolean"
 
 
 class _Windows:
@@ -119,9 +123,11 @@ def _cut_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _confirm(width: int, stretches: pa.Table) -> pa.Table:
-    """Count the windows of a shard, and join those that only occur together into passages."""
-    words = Words(stretches["text"])
+def _passages(width: int, words: Words, stretches: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """Count the windows of a shard, and join those that only occur together into passages.
+
+    ``words`` are those of the distinct ``stretches``. Also returns each passage's first word there.
+    """
     owners, places = words.windows(width)
     ids, copies = sequence_ids(words.codes, places, width), stretches["copies"].to_numpy()[owners]
     counts = np.bincount(ids, copies)[ids]
@@ -136,10 +142,8 @@ def _confirm(width: int, stretches: pa.Table) -> pa.Table:
     starts = (stretches["start"].to_numpy() - words.firsts[:-1])[owners[heads]] + places[heads]
     order = np.lexsort((starts, ranks, ids[heads]))
     earliest = order[(np.diff(ids[heads][order], prepend=-1) > 0) & (counts[heads][order] > 1)]
-    return pa.table(
+    return places[heads[earliest]], pa.table(
         {
-            "shard": pa.repeat(stretches["shard"][0], len(earliest)),
-            "passage": words.joined(places[heads[earliest]], lengths[earliest]),
             "n_words": lengths[earliest],
             "occurrences": counts[heads[earliest]].astype(np.int64),
             "first_rank": ranks[earliest],
@@ -148,27 +152,68 @@ def _confirm(width: int, stretches: pa.Table) -> pa.Table:
     )
 
 
-def _locate(passages: pa.Table, stretches: pa.Table) -> pa.Table:
-    """Stream stretches through the automaton of their shard's passages, a byte per symbol."""
+def _stream(
+    words: Words, places: np.ndarray, passages: pa.Table, stretches: pa.Table, text_of: np.ndarray
+) -> pa.Table:
+    """Stream each distinct text once through the automaton of the passages at ``places``.
+
+    Those texts come first in ``words``, and ``text_of`` gives the one of each stretch.
+    """
+    rest, lead = np.divmod(words.codes, LEAD_SYMBOLS)
+    symbols = np.column_stack([1 + lead, 1 + LEAD_SYMBOLS + rest]).astype("<u4")
+    spelled = symbols.tobytes().decode("utf-32-le", "surrogatepass")
+    lengths = passages["n_words"].to_numpy()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, passage in enumerate(passages["passage"].cast(pa.binary()).to_numpy()):
-        automaton.add_word(f" {passage.decode('latin-1')} ", number)
+    for number, (place, length) in enumerate(zip(places.tolist(), lengths.tolist())):
+        automaton.add_word(spelled[2 * place : 2 * (place + length)], number)
     automaton.make_automaton()
 
-    # The line break keeps a match from running on into the next stretch.
-    words = Words(pc.binary_join_element_wise("\n", stretches["text"].cast(pa.string()), " "))
-    matches = automaton.iter(words.data.tobytes().decode("latin-1")) if len(passages) else ()
-    ends, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    owners = np.searchsorted(words.text_starts, ends, "right") - 1
-    offsets = stretches["start"].to_numpy() - words.firsts[:-1]
-    ends = np.searchsorted(words.starts, ends) + offsets[owners]
-    starts = ends - passages["n_words"].to_numpy()[numbers]
+    streamed = spelled[: 2 * words.firsts[text_of.max(initial=-1) + 1]]
+    matches = automaton.iter(streamed) if len(passages) else ()
+    lasts, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    texts = np.searchsorted(words.firsts, lasts // 2, "right") - 1
+    starts = lasts // 2 + 1 - lengths[numbers] - words.firsts[texts]
+    # A match that begins in the text before is none.
+    texts, numbers, starts = (values[starts >= 0] for values in (texts, numbers, starts))
+
+    counts = np.bincount(texts, minlength=len(words.counts))
+    owners = np.repeat(np.arange(len(stretches)), counts[text_of])
+    own = ranges(offsets_of(counts)[text_of], counts[text_of])
+    numbers, starts = numbers[own], starts[own] + stretches["start"].to_numpy()[owners]
     ranks = stretches["rank"].to_numpy()[owners]
     is_first = (ranks == passages["first_rank"].to_numpy()[numbers]) & (
         starts == passages["first_start"].to_numpy()[numbers]
     )
-    place = {"rank": ranks, "variant": stretches["variant"].take(owners)}
-    return pa.table(place | {"start": starts, "end": ends, "is_first": is_first})
+    place = {"rank": ranks, "variant": stretches["variant"].take(owners), "start": starts}
+    return pa.table(place | {"end": starts + lengths[numbers], "is_first": is_first})
+
+
+def _confirm(width: int, stretches: pa.Table) -> pa.Table:
+    """The passages of a shard, spelled out, from its distinct stretches."""
+    words = Words(stretches["text"])
+    places, passages = _passages(width, words, stretches)
+    spelled = words.joined(places, passages["n_words"].to_numpy())
+    shard = pa.repeat(stretches["shard"][0], len(passages))
+    return passages.add_column(0, "shard", shard).add_column(1, "passage", spelled)
+
+
+def _locate(passages: pa.Table, stretches: pa.Table) -> pa.Table:
+    """Find a shard's confirmed passages in a share of its stretches."""
+    texts = stretches["text"].combine_chunks().dictionary_encode()
+    words = Words(pa.chunked_array([texts.dictionary, *passages["passage"].chunks]))
+    places = words.firsts[len(texts.dictionary) : -1]
+    return _stream(words, places, passages, stretches, texts.indices.to_numpy())
+
+
+def _confirm_and_locate(width: int, stretches: pa.Table) -> pa.Table:
+    """Both steps for a shard whose stretches fit one task."""
+    texts = stretches["text"].combine_chunks().dictionary_encode()
+    words, text_of = Words(texts.dictionary), texts.indices.to_numpy()
+    order = np.lexsort((stretches["start"].to_numpy(), stretches["rank"].to_numpy(), text_of))
+    copies = np.bincount(text_of)
+    earliest = stretches.select(["rank", "start"]).take(order[offsets_of(copies)[:-1]])
+    places, passages = _passages(width, words, earliest.append_column("copies", [copies]))
+    return _stream(words, places, passages, stretches, text_of)
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +255,10 @@ def _recurring_stretches(texts: DataFrame, width: int) -> DataFrame:
     counted = anchors.groupBy("anchor").agg(
         F.count("*").alias("uses"), F.expr(crowded).alias("crowded")
     )
+    # A text's anchors lie all over the partitions, so gathering them before the shuffle is futile.
     wanted = (
         join_lookup(anchors.drop("kind"), staged(counted.where("uses > 1")), ["anchor"], "uses")
+        .repartition("owner")
         .groupBy("owner")
         .agg(
             F.collect_set("anchor").alias("recurring"),
@@ -222,6 +269,34 @@ def _recurring_stretches(texts: DataFrame, width: int) -> DataFrame:
     return texts.join(staged(wanted), "owner").mapInArrow(partial(_cut_stretches, width), schema)
 
 
+def _confirmed(stretches: DataFrame, width: int) -> DataFrame:
+    """The passages of shards of any load; copies of a stretch are counted before they meet."""
+    return (
+        stretches.groupBy("shard", "text")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("rank", "start")).alias("earliest"))
+        .select("shard", "text", "copies", "earliest.*")
+        .groupBy("shard")
+        .applyInArrow(
+            per_group(_confirm, width),
+            "shard long, passage string, n_words long, occurrences long, "
+            "first_rank long, first_start long",
+        )
+    )
+
+
+def _located_in_shares(stretches: DataFrame, loads: DataFrame, width: int) -> DataFrame:
+    """The occurrences in the shards of ``loads``, each with ``salts`` copies of its automaton."""
+    stretches = staged(join_lookup(stretches, loads, ["shard"], "load"))
+    passages = join_lookup(staged(_confirmed(stretches, width)), loads, ["shard"], "load")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    own_salt = F.pmod(F.xxhash64("rank", "variant", "start"), "salts")
+    passages, stretches = (
+        side.withColumn("salt", salt).drop("load", "salts", "occurrences").groupBy("shard", "salt")
+        for side, salt in ((passages, every_salt), (stretches, own_salt))
+    )
+    return passages.cogroup(stretches).applyInArrow(_locate, OCCURRENCES)
+
+
 @dataclass(frozen=True)
 class RepeatedPassages:
     """The passages that recur in a corpus, and the stretches of its texts that may hold them.
@@ -234,11 +309,11 @@ class RepeatedPassages:
 
     texts: DataFrame
     stretches: DataFrame
-    passages: DataFrame
+    width: int
 
     @classmethod
     def find(cls, documents: DataFrame, width: int = WINDOW_WORDS) -> RepeatedPassages:
-        """Confirm the recurring passages in the whole ``text`` of all rows."""
+        """Cut the whole ``text`` of all rows into stretches, and shard those that may recur."""
         texts = id_and_text(documents).withColumns(
             {"rank": F.coalesce("doc_id", F.lit(LAST_RANK)), "variant": F.xxhash64("text")}
         )
@@ -246,39 +321,31 @@ class RepeatedPassages:
         partitions = compute_partitions(documents.sparkSession)
         shards = max(stretches.count() // SHARD_STRETCHES, partitions)
         stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-        passages = (
-            stretches.groupBy("shard", "text")
-            .agg(F.count("*").alias("copies"), F.min(F.struct("rank", "start")).alias("earliest"))
-            .select("shard", "text", "copies", "earliest.*")
-            .groupBy("shard")
-            .applyInArrow(
-                per_group(_confirm, width),
-                "shard long, passage string, n_words long, occurrences long, "
-                "first_rank long, first_start long",
-            )
-        )
-        return cls(texts, stretches.drop("route"), staged(passages))
+        return cls(texts, stretches.drop("route"), width)
+
+    @cached_property
+    def passages(self) -> DataFrame:
+        """Each recurring ``passage`` with the number of its ``occurrences`` and the first one."""
+        return staged(_confirmed(self.stretches, self.width))
 
     def occurrences(self) -> DataFrame:
         """Every occurrence of every passage: its text, ``start``, ``end`` and ``is_first``.
 
-        Positions count words, and the end is exclusive. A shard with a very common passage gets
+        Positions count words, and the end is exclusive. A shard's passages are confirmed and
+        located in one task, after one shuffle. Only a shard with a very common passage gets
         several copies of its automaton, each with a share of the stretches.
         """
         salts = F.ceil(F.count("*") / (2 * SHARD_STRETCHES)).alias("salts")
-        loads = staged(self.stretches.groupBy("shard").agg(F.count("*").alias("load"), salts))
-        stretches = join_lookup(self.stretches, loads, ["shard"], "load").withColumn(
-            "salt", F.pmod(F.xxhash64("rank", "variant", "start"), "salts")
-        )
-        passages = join_lookup(self.passages, loads, ["shard"], "load").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        )
-        passages, stretches = (
-            side.drop("load", "salts", "occurrences").groupBy("shard", "salt")
-            for side in (passages, stretches)
+        loads = self.stretches.groupBy("shard").agg(F.count("*").alias("load"), salts)
+        heavy = staged(loads.where("salts > 1"))
+        found = (
+            self.stretches.join(broadcast_if_small(heavy), "shard", "left_anti")
+            .groupBy("shard")
+            .applyInArrow(per_group(_confirm_and_locate, self.width), OCCURRENCES)
         )
-        schema = "rank long, variant long, start long, end long, is_first boolean"
-        return passages.cogroup(stretches).applyInArrow(_locate, schema)
+        if heavy.isEmpty():
+            return found
+        return found.unionByName(_located_in_shares(self.stretches, heavy, self.width))
 
     def remove_repeats(self) -> DataFrame:
         """Cut out each word under a window whose words also start earlier in the input.
@@ -292,6 +359,7 @@ class RepeatedPassages:
         spans = (
             self.occurrences()
             .where("NOT is_first")
+            .repartition("rank", "variant")
             .groupBy("rank", "variant")
             .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         )
