@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ def _distinct_rows(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)[1:]
 
 
-class _Requests(NamedTuple):
+class Requests(NamedTuple):
     """Arrays over searches: whose point it is, what it needs, and how far it looks."""
 
     owner: np.ndarray
@@ -37,6 +38,82 @@ class _Requests(NamedTuple):
     radius: np.ndarray
 
 
+class Found(NamedTuple):
+    """Arrays over donors that were found: for which request, how far, who, and with what value."""
+
+    request: np.ndarray
+    distance: np.ndarray
+    donor_id: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable[Found]) -> Found:
+        """The parts one after another."""
+        nothing = (np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts)))
+
+    @classmethod
+    def best(cls, parts: Iterable[Found], k: int) -> Found:
+        """Each request's ``k`` nearest in order; ties go to the lower id."""
+        found = cls.joined(parts)
+        order = np.lexsort((found.donor_id, found.distance, found.request))
+        order = order[place_in_run(found.request[order]) < k]
+        return cls(*(values[order] for values in found))
+
+
+class AnswerForm(NamedTuple):
+    """One row per query and need, with the number of the request that will answer it."""
+
+    rows: pa.Table
+    request_of: np.ndarray
+    is_limited: bool
+
+    def filled(self, found: Found) -> pa.Table:
+        """The rows with their ``neighbours``; a search within a radius omits those without any."""
+        entries = pa.StructArray.from_arrays(found[1:], found._fields[1:])
+        counts = np.bincount(found.request, minlength=self.request_of.max(initial=-1) + 1)
+        neighbours = ragged_lists(entries, counts).take(self.request_of)
+        answers = self.rows.append_column("neighbours", neighbours)
+        return answers.filter(counts[self.request_of] > 0) if self.is_limited else answers
+
+
+class Questions(NamedTuple):
+    """The distinct points and requests of some queries, and the form for their answers."""
+
+    points: np.ndarray
+    requests: Requests
+    form: AnswerForm
+
+    @classmethod
+    def of(cls, queries: pa.Table) -> Questions:
+        """Copies of a query share their requests, which are sorted by ``owner``."""
+        points = to_matrix(queries["features"])
+        owner = pc.list_parent_indices(queries["needs"].combine_chunks()).to_numpy()
+        need = pc.list_flatten(queries["needs"]).to_numpy()
+        is_limited = "radius" in queries.schema.names
+
+        first, copy_of = _distinct_rows(points)
+        width = need.max(initial=0) + 1
+        requests, request_of = np.unique(copy_of[owner] * width + need, return_inverse=True)
+        radius = np.full(len(requests), 0.0 if is_limited else np.inf)
+        if is_limited:
+            np.maximum.at(radius, request_of, queries["radius"].to_numpy()[owner])
+
+        carried = [name for name in queries.schema.names if name not in SEARCH_COLUMNS]
+        rows = queries.select(carried).take(owner).append_column("need", [need])
+        form = AnswerForm(rows, request_of, is_limited)
+        return cls(points[first], Requests(*np.divmod(requests, width), radius), form)
+
+
+def pair_distances(points, donors, point: np.ndarray, donor: np.ndarray) -> np.ndarray:
+    """The distance of each pair in double precision, summed in column order."""
+    distances = np.empty(len(donor))
+    for part in batches(len(donor), points.shape[1]):
+        squares = (points[point[part]] - donors[donor[part]]) ** 2
+        distances[part] = np.nancumsum(squares, axis=1)[:, -1] / (~np.isnan(squares)).sum(1)
+    return distances
+
+
 class DonorBlock:
     """Donors laid out for matrix products.
 
@@ -72,47 +149,26 @@ class DonorBlock:
         Queries with a ``radius`` get no answer where this block has no donor that close. Copies
         of a query are searched only once.
         """
-        points = to_matrix(queries["features"])
-        owner = pc.list_parent_indices(queries["needs"].combine_chunks()).to_numpy()
-        need = pc.list_flatten(queries["needs"]).to_numpy()
-        is_limited = "radius" in queries.schema.names
+        points, requests, form = Questions.of(queries)
+        return form.filled(self.neighbours(points, requests, k))
 
-        first, copy_of = _distinct_rows(points)
-        width = need.max(initial=0) + 1
-        requests, request_of = np.unique(copy_of[owner] * width + need, return_inverse=True)
-        radius = np.full(len(requests), 0.0 if is_limited else np.inf)
-        if is_limited:
-            np.maximum.at(radius, request_of, queries["radius"].to_numpy()[owner])
-        found = self._neighbours(points[first], _Requests(*np.divmod(requests, width), radius), k)
-
-        carried = [name for name in queries.schema.names if name not in SEARCH_COLUMNS]
-        answers = queries.select(carried).take(owner).append_column("need", [need])
-        answers = answers.append_column("neighbours", found.take(request_of))
-        is_answered = pc.list_value_length(found).to_numpy()[request_of] > 0
-        return answers.filter(is_answered) if is_limited else answers
-
-    def _neighbours(self, points: np.ndarray, requests: _Requests, k: int) -> pa.ListArray:
+    def neighbours(self, points: np.ndarray, requests: Requests, k: int) -> Found:
         """Each request's ``k`` nearest donors. Requests are sorted by ``owner``, their point."""
         owner, need, radius = requests
-        found = [(np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0))]
+        found = []
         tile_cells = max(TILE_CELLS, MIN_TILE_ROWS * len(self.ids))
         for tile in batches(len(points) if len(self.ids) else 0, len(self.ids), tile_cells):
             own = slice(*owner.searchsorted([tile.start, tile.stop]))
             with np.errstate(divide="ignore", over="ignore"):
-                asked = _Requests(owner[own] - tile.start, need[own], radius[own])
+                asked = Requests(owner[own] - tile.start, need[own], radius[own])
                 request, donor = self._shortlist(points[tile], asked, k)
                 request += own.start
-                distance = self._exact_distances(points, owner[request], donor)
-            order = np.lexsort((self.ids[donor], distance, request))
-            best = order[place_in_run(request[order]) < k]
-            request, donor = request[best], donor[best]
+                distance = pair_distances(points, self.points, owner[request], donor)
             value = self.offers[donor, need[request]]
-            found.append((request, distance[best], self.ids[donor], value))
-        request, *fields = map(np.concatenate, zip(*found))
-        entries = pa.StructArray.from_arrays(fields, ["distance", "donor_id", "value"])
-        return ragged_lists(entries, np.bincount(request, minlength=len(need)))
+            found.append(Found.best([Found(request, distance, self.ids[donor], value)], k))
+        return Found.joined(found)
 
-    def _cutoffs(self, requests: _Requests, rough, minima, norms, k: int) -> np.ndarray:
+    def _cutoffs(self, requests: Requests, rough, minima, norms, k: int) -> np.ndarray:
         """Per request, a rough distance that none of its true ``k`` nearest can exceed.
 
         It is that of the k-th serving donor in the nearest few bundles, widened for rounding.
@@ -128,7 +184,7 @@ class DonorBlock:
         cutoff += rounding * (norms[owner] + np.abs(cutoff)) + 1e-30
         return np.where(cutoff > TRUSTED_CUTOFF, SINGLE.max, cutoff).astype(np.float32)
 
-    def _shortlist(self, points: np.ndarray, requests: _Requests, k: int) -> tuple[np.ndarray, ...]:
+    def _shortlist(self, points: np.ndarray, requests: Requests, k: int) -> tuple[np.ndarray, ...]:
         """Pair each request with every donor that may be among its ``k`` nearest."""
         owner, need, _ = requests
         rough, norms = self._rough_distances(points)
@@ -185,11 +241,3 @@ class DonorBlock:
         distances = terms @ self.with_gaps
         distances /= present @ self.present
         return distances, norms
-
-    def _exact_distances(self, points, point: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """The distance of each pair in double precision, summed in column order."""
-        distances = np.empty(len(donor))
-        for part in batches(len(donor), points.shape[1]):
-            squares = (points[point[part]] - self.points[donor[part]]) ** 2
-            distances[part] = np.nancumsum(squares, axis=1)[:, -1] / (~np.isnan(squares)).sum(1)
-        return distances

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from wardcast.functions.arrays import batches, to_matrix
-from wardcast.functions.distances import NEIGHBOURS_TYPE, SEARCH_COLUMNS, TILE_CELLS, DonorBlock
+from wardcast.functions.distances import NEIGHBOURS_TYPE, SEARCH_COLUMNS, TILE_CELLS
+from wardcast.functions.donor_tree import DonorTree
 from wardcast.operators.cells import partition_space
 from wardcast.operators.slicing import cogroup_in_slices
 from wardcast.operators.splitting import draw_rows
@@ -108,7 +109,7 @@ def _against_broadcast(queries: DataFrame, donors: DataFrame, k: int) -> DataFra
     def answer(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = None
         for batch in filter(len, incoming):
-            block = block or DonorBlock(shared.value)
+            block = block or DonorTree(shared.value)
             yield from block.search(pa.table(batch), k).to_batches()
 
     return spread(queries).mapInArrow(answer, _answer_schema(queries))
@@ -150,7 +151,7 @@ class _CellIndex:
 
         def answer(visitors: pa.Table, donors: pa.Table) -> pa.Table:
             visitors = visitors.drop_columns(["cell", "shard", "_slice"])
-            return DonorBlock(donors).search(visitors, k)
+            return DonorTree(donors).search(visitors, k)
 
         probing = queries.withColumn("probes", F.expr("0L"))
         routed = StructType(probing.schema.fields[:]).add("cell", LongType())
