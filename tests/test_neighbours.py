@@ -12,7 +12,9 @@ from hypothesis.extra.numpy import arrays
 from tests.helpers import feature_rows
 from wardcast.functions.arrays import to_lists
 from wardcast.functions.distances import DonorBlock
+from wardcast.operators import neighbours
 from wardcast.operators.neighbours import EXACT, Search, nearest
+from wardcast.operators.tiles import tiles, unpacked
 
 IN_CELLS = Search(block_rows=40, cell_rows=30)
 AWKWARD_VALUES = [np.nan, 0.0, -0.0, 0.1, 0.2, 0.3, 1.0, 1e-30, 1e8, 1e8 + 1e-6, -1e20, 1e120]
@@ -81,3 +83,15 @@ def test_approximate_search_is_complete_and_close(spark, gappy):
 def test_without_donors_every_need_gets_an_empty_list(spark):
     rows = feature_rows(spark, [[1.0], [2.0]], needs=to_lists(np.zeros((2, 1), np.int32)))
     assert [row.neighbours for row in nearest(rows, rows.limit(0), 5).collect()] == [[], []]
+
+
+def test_queries_are_not_copied_to_every_block_that_they_meet(spark, monkeypatch):
+    held = []
+    monkeypatch.setattr(neighbours, "tiles", lambda *sides: held.append(sides[1]) or tiles(*sides))
+    x = np.random.default_rng(5).normal(size=(150, 12))
+    rows = feature_rows(spark, x, needs=to_lists(np.zeros((len(x), 1), np.int32)))
+    answers = nearest(rows, rows, 5, IN_CELLS).toArrow().sort_by("row_id").to_pylist()
+    assert list(map(listed, answers)) == [brute_force(x, row, 0, 5) for row in range(len(x))]
+    parts = held[0].selectExpr("spark_partition_id() AS task", "asked").toArrow()
+    assert sum(len(unpacked(asked)[0]) for asked in parts["asked"]) == len(x)
+    assert len(parts["task"].unique()) == len(parts) > 1
