@@ -192,7 +192,7 @@ class _Boosting:
     def run(self) -> Generator:
         sizes = yield Sum(lambda block, memo: self.sample.class_weights(block))
         intercept = self.settings._first_margin(*sizes)
-        cuts = yield Sum(self._sketch, partial(ValueSketch.cut_points, bins=BINS))
+        cuts = yield Sum(self._sketch, partial(ValueSketch.cut_points, bins=BINS), is_lossy=True)
         yield Remember(partial(self._begin, cuts, intercept))
         trees, recent, goes_on = [], {}, True
         while goes_on and len(trees) < self.rounds:

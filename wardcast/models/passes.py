@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.models.training import Block, TrainingSet, part_count, unpack
+from wardcast.models.training import Block, TrainingSet, part_count, parts_per_task, unpack
 from wardcast.runtime import checkpoint
 
 # The most partial sums that one task adds up, or that are collected without a shuffle.
@@ -32,10 +32,12 @@ class Sum:
     """Ask for ``finish`` of the sum of ``measure(block, memo)`` over all blocks.
 
     ``memo`` is the fit's cache for that block. It may come back as ``Remember`` last left it.
+    A sum ``is_lossy`` if adding drops detail, as with sketches; tasks then keep its parts apart.
     """
 
     measure: Callable[[Block, dict], np.ndarray]
     finish: Callable[[np.ndarray], Any] = np.asarray
+    is_lossy: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,13 @@ def run_fits(
     remembers values per row bounds a task's memory through ``min_lanes``.
     """
     n_blocks = max(train.n_blocks, min_blocks)
-    lanes = max(train.lanes_for(len(fits), n_blocks), min_lanes)
-    blocks = train.blocks(n_blocks, lanes, for_resampling)
+    parts, span = part_count(n_blocks), parts_per_task(n_blocks)
+    lanes = max(train.lanes_for(len(fits), ceil(parts / span)), min_lanes)
+    blocks = train.blocks(n_blocks, lanes, for_resampling, span)
     if n_blocks == 1:
         results = _run_beside_block(blocks, lanes, fits)
     else:
-        results = _run_in_passes(blocks, lanes, part_count(n_blocks), fits)
+        results = _run_in_passes(blocks, lanes, parts, span, fits)
     return [results[fit] for fit in range(len(fits))]
 
 
@@ -98,7 +101,9 @@ def _run_beside_block(blocks: DataFrame, lanes: int, fits: Sequence[Fit]) -> dic
     return {row.fit: pickle.loads(row.result) for row in results}
 
 
-def _run_in_passes(blocks: DataFrame, lanes: int, parts: int, fits: Sequence[Fit]) -> dict:
+def _run_in_passes(
+    blocks: DataFrame, lanes: int, parts: int, span: int, fits: Sequence[Fit]
+) -> dict:
     running = {number: fit() for number, fit in enumerate(fits)}
     answers, asks, results = dict.fromkeys(running), {}, {}
     blocks = blocks.persist()
@@ -113,7 +118,7 @@ def _run_in_passes(blocks: DataFrame, lanes: int, parts: int, fits: Sequence[Fit
             if not asks:
                 return results
             if sums := {fit: ask for fit, ask in asks.items() if isinstance(ask, Sum)}:
-                answers = _sum_pass(blocks, lanes, parts, sums)
+                answers = _sum_pass(blocks, lanes, parts, span, sums)
             else:
                 # Fits wait for each other to remember, so the blocks are rewritten only once.
                 stale, blocks = blocks, _remember_pass(blocks, lanes, dict(asks)).persist()
@@ -123,7 +128,7 @@ def _run_in_passes(blocks: DataFrame, lanes: int, parts: int, fits: Sequence[Fit
         blocks.unpersist()
 
 
-def _sum_pass(blocks: DataFrame, lanes: int, parts: int, sums: dict[int, Sum]) -> dict:
+def _sum_pass(blocks: DataFrame, lanes: int, parts: int, span: int, sums: dict[int, Sum]) -> dict:
     """One scan and a tree aggregation, always added in the same order so that reruns agree."""
 
     def measure(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +136,11 @@ def _sum_pass(blocks: DataFrame, lanes: int, parts: int, sums: dict[int, Sum]) -
         for part, lane, block in unpack(incoming):
             for fit in (fit for fit in measures if fit % lanes == lane):
                 share = measures[fit](block, block.shared.pop(fit, {}))
-                totals[fit, part] = totals.get((fit, part), 0) + share
+                totals[fit, part // span] = totals.get((fit, part // span), 0) + share
         return (_result(fit, part, total) for (fit, part), total in totals.items())
 
+    span = 1 if any(ask.is_lossy for ask in sums.values()) else span
+    parts = ceil(parts / span)
     measures = {fit: ask.measure for fit, ask in sums.items()}
     finishes = {fit: ask.finish for fit, ask in sums.items()}
     shares = blocks.mapInArrow(measure, RESULTS)

@@ -25,6 +25,9 @@ MIN_BLOCK_ROWS = 16_384
 BLOCK_GROWTH = 4
 MANY_BLOCKS = 1024
 PILOT_ROWS = 4096
+# A pass has more than ``FEW_TASKS`` tasks per lane only once each holds this many blocks.
+TASK_BLOCKS = 16
+FEW_TASKS = 24
 
 
 @dataclass
@@ -155,11 +158,13 @@ class TrainingSet:
         """Features of a few random rows outside the held-out fold, to place cuts and landmarks."""
         return to_matrix(self._pilot["features"])[self._pilot["fold"].to_numpy() != sample.held_out]
 
-    def blocks(self, count: int, lanes: int = 1, for_resampling: bool = False) -> DataFrame:
+    def blocks(
+        self, count: int, lanes: int = 1, for_resampling: bool = False, span: int = 1
+    ) -> DataFrame:
         """Pack the rows into ``count`` blocks, and copy each to ``lanes`` partitions.
 
         Lanes let different fits use a block at the same time. Every partition holds consecutive
-        blocks of one ``lane``, each as a pickled ``payload``, and is numbered by ``part``.
+        blocks of one ``lane``, each as a pickled ``payload``, and ``span`` numbers of ``part``.
         """
         rows = self.rows.withColumn("block", F.pmod(random_bits("row_id", "block", 0), count))
         schema = "block long, payload binary"
@@ -169,10 +174,11 @@ class TrainingSet:
         else:
             packed = rows.groupBy("block").applyInArrow(lambda own: _pack(own), schema)
         parts = part_count(count)
+        task = F.expr(f"int(part div {span} * {lanes} + lane)")
         return (
             packed.withColumn("part", F.expr(f"block * {parts} div {count}"))
             .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-            .repartitionById(parts * lanes, F.expr(f"int(part * {lanes} + lane)"))
+            .repartitionById(ceil(parts / span) * lanes, task)
             .sortWithinPartitions("block")
         )
 
@@ -218,8 +224,14 @@ class TrainingSet:
 
 
 def part_count(n_blocks: int) -> int:
-    """The number of partitions per lane; very many blocks go to a task 16 at a time."""
-    return max(min(n_blocks, MANY_BLOCKS), ceil(n_blocks / 16))
+    """The number of parts per lane; very many blocks go to a part several at a time."""
+    return max(min(n_blocks, MANY_BLOCKS), ceil(n_blocks / TASK_BLOCKS))
+
+
+def parts_per_task(n_blocks: int) -> int:
+    """How many parts share a task of a pass. It follows from the data alone, as the blocks do."""
+    parts = part_count(n_blocks)
+    return min(ceil(parts / FEW_TASKS), TASK_BLOCKS * parts // n_blocks)
 
 
 def _pack(rows: pa.Table, offsets: pa.Table | None = None) -> pa.Table:
