@@ -33,8 +33,7 @@ def grow_subtrees(
     seed: int,
 ) -> np.ndarray:
     """Grow one exact Gini subtree per row of ``weights`` and return all their ``NODE`` records."""
-    ordered = np.sort(x.T)
-    ranks = np.array([row.searchsorted(values) for row, values in zip(ordered, x.T)]).T.copy()
+    ordered, ranks = _ranked(x)
     tiers = []
     for trees in batches(len(weights), len(x) * rule.offered, 1 << 17):
         node, row = weights[trees].nonzero()
@@ -52,6 +51,15 @@ def grow_subtrees(
     return np.concatenate(tiers, dtype=NODE)
 
 
+def _ranked(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's distinct values in order, padded by zeros, and each cell's place there."""
+    ordered, ranks = np.zeros(x.T.shape), np.empty(x.T.shape, np.int32)
+    for feature, column in enumerate(x.T):
+        values, ranks[feature] = np.unique(column, return_inverse=True)
+        ordered[feature, : len(values)] = values
+    return ordered, ranks.T.copy()
+
+
 def feature_order(keys: np.ndarray, n_features: int, seed: int) -> np.ndarray:
     """A random order of the features per node, which depends on nothing but the node's key."""
     bits = (keys[:, None] * n_features + np.arange(n_features)).astype(np.uint64)
@@ -91,7 +99,7 @@ def _split_level(
             break
         offered = order[:, first : first + rule.offered]
         members = np.flatnonzero(waiting[node])
-        rank = ranks.take(row[members, None] * len(ordered) + offered.take(node[members], axis=0))
+        rank = ranks.take(row[members] * len(ordered) + offered.T.take(node[members], axis=1))
         at, slot, lower, upper, worth = _best_cuts(
             node[members], rank, case[members], cover * waiting, positives * waiting
         )
@@ -109,10 +117,9 @@ def _best_cuts(
 
     Worth is the sum of positives^2 / rows over both sides, which rises as Gini impurity falls.
     """
-    slots = rank.shape[1]
-    packed = rank << CASE_BITS
-    packed += ((node * slots) << RUN_SHIFT | case)[:, None]
-    packed += np.arange(slots) << RUN_SHIFT
+    slots = len(rank)
+    packed = (rank << CASE_BITS) + ((node * slots) << RUN_SHIFT | case)
+    packed += np.arange(slots)[:, None] << RUN_SHIFT
     packed = np.sort(packed, axis=None)
     run, value = packed >> RUN_SHIFT, packed >> CASE_BITS
     cuts = np.flatnonzero((value[1:] != value[:-1]) & (run[1:] == run[:-1]))
