@@ -38,6 +38,10 @@ TREES_PER_REFRESH = 10
 # The most fits whose margins are stored with one copy of a block.
 FITS_PER_LANE = 32
 MIN_RELATIVE_GAIN = 1e-10
+# Trying each split on all rows beats walking them if a tree has few nodes and many rows for each.
+SWEPT_NODES, SWEPT_ROWS_PER_NODE = 255, 32
+# Features are counted one by one, unless several together have no more values than this.
+COUNTED_CELLS = 1 << 13
 
 
 class _Booster(CompactClassifier):
@@ -258,7 +262,7 @@ class _Boosting:
         """Bin the block, once for all fits with the same cuts, and start the margins."""
         cache_key = ("bins", self.sample.held_out)
         if cache_key not in block.shared:
-            block.shared[cache_key] = to_bins(block.features, cuts).T.copy()
+            block.shared[cache_key] = to_bins(block.features, cuts)
         weights = self.sample.weights(block).astype(np.int8)
         margin = np.full(np.count_nonzero(weights), intercept)
         memo.update(bins=block.shared[cache_key], weights=weights, margin=margin, trees=0)
@@ -267,7 +271,7 @@ class _Boosting:
         """Bring the margins up to date with those recent trees that they lack."""
         if lacking := [nodes for number, nodes in recent.items() if number >= memo["trees"]]:
             trees = Trees.from_nodes(np.concatenate(lacking, dtype=NODE))
-            memo["margin"] += trees.total(memo["bins"][memo["weights"] > 0])
+            memo["margin"] += _total(trees, memo["bins"])[memo["weights"] > 0]
             memo["trees"] += len(lacking)
             memo.pop("open", None)
 
@@ -277,13 +281,14 @@ class _Boosting:
         """Sum the statistics of the block's rows by counted node, feature and bin."""
         self._add_trees(recent, block, memo)
         if "open" not in memo:
-            rows = np.flatnonzero(memo["weights"])
+            rows = np.flatnonzero(memo["weights"] > 0)
             values = self.settings._statistics(memo["margin"], block.labels[rows])
             values = np.array(values) * memo["weights"][rows]
             memo["open"] = (0, rows, np.zeros_like(rows), values)
         depth, rows, slot, values = memo["open"]
         for move in moves[depth:]:
-            goes_right = memo["bins"][rows, move.feature[slot]] > move.cut[slot]
+            starts = move.feature * memo["bins"].shape[1]
+            goes_right = memo["bins"].take(starts.take(slot) + rows) > move.cut.take(slot)
             slot = move.slots.take(2 * slot + goes_right)
             if len(going := np.flatnonzero(slot >= 0)) < len(slot):
                 rows, slot, values = rows[going], slot[going], values.take(going, axis=1)
@@ -313,15 +318,31 @@ class _Boosting:
         return feature, cut, np.where(gain > MIN_RELATIVE_GAIN * worth[chosen], gain, 0), sides
 
 
+def _total(trees: Trees, bins: np.ndarray) -> np.ndarray:
+    """``Trees.total`` for a features-by-rows matrix of bins."""
+    sizes, n_rows = np.diff(trees.roots, append=len(trees.feature)), bins.shape[1]
+    if sizes.max() > min(SWEPT_NODES, n_rows // SWEPT_ROWS_PER_NODE):
+        return trees.total(bins.T)
+    values = np.empty((n_rows, len(sizes)))
+    for tree, (root, size) in enumerate(zip(trees.roots, sizes)):
+        reached = np.zeros(n_rows, np.uint8)
+        for node in root + np.flatnonzero(trees.feature[root : root + size] != LEAF):
+            goes_right = bins[trees.feature[node]] > int(trees.threshold[node])
+            step = goes_right.view(np.uint8) + int(trees.left[node] - node)
+            reached += step * (reached == int(node - root)).view(np.uint8)
+        values[:, tree] = trees.value[root:].take(reached)
+    return values.sum(axis=1)
+
+
 def _count(
     bins: np.ndarray, rows: np.ndarray, slot: np.ndarray, values: np.ndarray, n_open: int
 ) -> np.ndarray:
     """Add each row's values to its node's bin of every feature."""
-    width = bins.shape[1]
-    histogram = np.zeros((len(values), n_open * width * BINS))
-    for part in batches(len(rows), width):
-        cells = bins.take(rows[part], axis=0) + BINS * np.arange(width)
-        cells += slot[part, None] * (width * BINS)
-        for sums, amounts in zip(histogram, values):
-            np.add.at(sums, cells.ravel(), amounts[part].repeat(width))
-    return histogram.reshape(len(values), n_open, width, BINS)
+    histogram, size = np.empty((len(values), len(bins), n_open, BINS)), n_open * BINS
+    for part in batches(len(bins), len(rows), COUNTED_CELLS):
+        width = part.stop - part.start
+        cells = BINS * slot + size * np.arange(width)[:, None]
+        cells += bins[part].take(rows, axis=1)
+        for sums, amounts in zip(histogram, np.tile(values, width) if width > 1 else values):
+            sums[part].flat = np.bincount(cells.ravel(), amounts, width * size)
+    return histogram.swapaxes(1, 2)
