@@ -66,3 +66,15 @@ def test_ordinary_shards_are_confirmed_and_located_after_one_shuffle(spark, caps
     RepeatedPassages.find(documents(spark, ROWS)).occurrences().explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "CoGroups" not in plan
+
+
+def test_a_mass_of_copies_takes_the_same_single_pass_as_other_texts(spark, capsys, monkeypatch):
+    monkeypatch.setattr("wardcast.llm.repeated_passages.SHARD_STRETCHES", 25)
+    rows = [(at, PASSAGE) for at in range(300)]
+    occurrences = RepeatedPassages.find(documents(spark, rows)).occurrences()
+    occurrences.explain()
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan
+    assert plan.count("Exchange hashpartitioning") == plan.count("InArrow") == 1
+    counts = dict(occurrences.groupBy("is_first").count().collect())
+    assert counts[False] == 299 * counts[True]

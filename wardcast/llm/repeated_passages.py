@@ -38,7 +38,7 @@ from wardcast.llm.words import (
     slices,
 )
 from wardcast.operators.lookups import join_lookup
-from wardcast.runtime import broadcast_if_small, compute_partitions, spread
+from wardcast.runtime import compute_partitions, spread
 
 WINDOW_WORDS = 20
 ANCHOR_SHARE = 0.4
@@ -198,10 +198,12 @@ def _confirm(width: int, stretches: pa.Table) -> pa.Table:
 
 
 def _locate(passages: pa.Table, stretches: pa.Table) -> pa.Table:
-    """Find a shard's confirmed passages in a share of its stretches."""
+    """Find confirmed passages, each given as its first occurrence, in a share of the stretches."""
     texts = stretches["text"].combine_chunks().dictionary_encode()
-    words = Words(pa.chunked_array([texts.dictionary, *passages["passage"].chunks]))
+    words = Words(pa.chunked_array([texts.dictionary, *passages["text"].chunks]))
     places = words.firsts[len(texts.dictionary) : -1]
+    described = [words.counts[len(texts.dictionary) :], passages["rank"], passages["start"]]
+    passages = pa.table(described, ["n_words", "first_rank", "first_start"])
     return _stream(words, places, passages, stretches, texts.indices.to_numpy())
 
 
@@ -216,6 +218,16 @@ def _confirm_and_locate(width: int, stretches: pa.Table) -> pa.Table:
     return _stream(words, places, passages, stretches, text_of)
 
 
+def _search_share(width: int, rows: pa.Table) -> pa.Table:
+    """The occurrences in a share of a shard. Rows without a ``variant`` are confirmed passages.
+
+    A share that gets none is either the whole shard or part of one in which nothing recurs.
+    """
+    if not rows["variant"].null_count:
+        return _confirm_and_locate(width, rows)
+    return _locate(rows.filter(rows["variant"].is_null()), rows.filter(rows["variant"].is_valid()))
+
+
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         words, spans = Words(part["text"]), pc.list_flatten(part["spans"])
@@ -284,17 +296,16 @@ def _confirmed(stretches: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _located_in_shares(stretches: DataFrame, loads: DataFrame, width: int) -> DataFrame:
-    """The occurrences in the shards of ``loads``, each with ``salts`` copies of its automaton."""
-    stretches = staged(join_lookup(stretches, loads, ["shard"], "load"))
-    passages = join_lookup(staged(_confirmed(stretches, width)), loads, ["shard"], "load")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    own_salt = F.pmod(F.xxhash64("rank", "variant", "start"), "salts")
-    passages, stretches = (
-        side.withColumn("salt", salt).drop("load", "salts", "occurrences").groupBy("shard", "salt")
-        for side, salt in ((passages, every_salt), (stretches, own_salt))
+def _shared_passages(stretches: DataFrame, loads: DataFrame, width: int) -> DataFrame:
+    """The passages of the shards in ``loads``, once per ``salt``, in the columns of a stretch."""
+    passages = staged(_confirmed(join_lookup(stretches, loads, ["shard"], "load"), width))
+    return join_lookup(passages, loads, ["shard"], "load").selectExpr(
+        "shard",
+        "explode(sequence(0, salts - 1)) AS salt",
+        "passage AS text",
+        "first_rank AS rank",
+        "first_start AS start",
     )
-    return passages.cogroup(stretches).applyInArrow(_locate, OCCURRENCES)
 
 
 @dataclass(frozen=True)
@@ -336,16 +347,17 @@ class RepeatedPassages:
         several copies of its automaton, each with a share of the stretches.
         """
         salts = F.ceil(F.count("*") / (2 * SHARD_STRETCHES)).alias("salts")
-        loads = self.stretches.groupBy("shard").agg(F.count("*").alias("load"), salts)
-        heavy = staged(loads.where("salts > 1"))
-        found = (
-            self.stretches.join(broadcast_if_small(heavy), "shard", "left_anti")
-            .groupBy("shard")
-            .applyInArrow(per_group(_confirm_and_locate, self.width), OCCURRENCES)
+        loads = staged(self.stretches.groupBy("shard").agg(F.count("*").alias("load"), salts))
+        shares = (
+            join_lookup(self.stretches, loads, ["shard"], "load")
+            .withColumn("salt", F.pmod(F.xxhash64("rank", "variant", "start"), "salts"))
+            .drop("load", "salts")
         )
-        if heavy.isEmpty():
-            return found
-        return found.unionByName(_located_in_shares(self.stretches, heavy, self.width))
+        if not (heavy := loads.where("salts > 1")).isEmpty():
+            passages = _shared_passages(self.stretches, heavy, self.width)
+            shares = shares.unionByName(passages, allowMissingColumns=True)
+        search = per_group(_search_share, self.width)
+        return shares.groupBy("shard", "salt").applyInArrow(search, OCCURRENCES)
 
     def remove_repeats(self) -> DataFrame:
         """Cut out each word under a window whose words also start earlier in the input.
