@@ -95,3 +95,12 @@ def test_queries_are_not_copied_to_every_block_that_they_meet(spark, monkeypatch
     parts = held[0].selectExpr("spark_partition_id() AS task", "asked").toArrow()
     assert sum(len(unpacked(asked)[0]) for asked in parts["asked"]) == len(x)
     assert len(parts["task"].unique()) == len(parts) > 1
+
+
+def test_few_but_wide_donors_stay_out_of_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_VALUES", 2000)
+    monkeypatch.delattr(neighbours, "_against_broadcast")
+    x = np.random.default_rng(6).normal(size=(100, 40))
+    rows = feature_rows(spark, x, needs=to_lists(np.zeros((len(x), 1), np.int32)))
+    answers = nearest(rows, rows, 5).toArrow().sort_by("row_id").to_pylist()
+    assert list(map(listed, answers)) == [brute_force(x, row, 0, 5) for row in range(len(x))]
