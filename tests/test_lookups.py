@@ -20,3 +20,12 @@ def test_a_hot_key_stays_where_it_is(spark, monkeypatch, how):
     assert {row[:3] for row in found} == set(rows.join(table, "key", how).collect())
     assert len({row.id for row in found}) == len(found)
     assert len({row.task for row in found if row.key == 0}) == 6
+
+
+@pytest.mark.parametrize("values", ["array_repeat(1D, 30)", "array_repeat(struct(1D, 2L, 3D), 5)"])
+def test_few_keys_with_long_arrays_are_not_broadcast_whole(spark, capsys, values):
+    table = spark.range(20_000).selectExpr("id", "1 AS count", f"{values} AS values")
+    joined = lookups.join_lookup(spark.range(19_990, 20_010), table, ["id"], "count")
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    assert sorted(row.id for row in joined.collect()) == list(range(19_990, 20_000))

@@ -4,26 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from wardcast.functions.columns import quoted
 
 BROADCAST_KEYS = 200_000
+BROADCAST_VALUES = 250_000
 HOT_KEYS = 10_000
 
 
+def _array_values(table: DataFrame) -> Column:
+    """How many values the arrays of a row hold."""
+    values = F.lit(0)
+    for field in table.schema:
+        if isinstance(field.dataType, ArrayType):
+            element = field.dataType.elementType
+            width = len(element) if isinstance(element, StructType) else 1
+            values += width * F.coalesce(F.array_size(quoted(field.name)), F.lit(0))
+    return values
+
+
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a materialised, narrow table that has one row per key; ``how`` may be "left".
+    """Join rows to a materialised table that has one row per key; ``how`` may be "left".
 
     The table's ``weight`` column counts the rows of each key. A table of up to ``BROADCAST_KEYS``
-    keys is broadcast whole. Of a larger one, the keys with more than one in ``HOT_KEYS`` rows are
-    broadcast, and there are fewer than ``HOT_KEYS`` of those. Only rows of lighter keys are
-    shuffled, so no task receives a hot key.
+    keys, with up to ``BROADCAST_VALUES`` values in its arrays, is broadcast whole. Of a larger one,
+    the keys with more than one in ``HOT_KEYS`` rows are broadcast, and there are fewer than
+    ``HOT_KEYS`` of those. Only rows of lighter keys are shuffled, so no task receives a hot key.
     """
     keys = list(keys)
-    count, total = table.agg(F.count("*"), F.sum(weight)).first()
-    if count <= BROADCAST_KEYS:
+    sums = F.count("*"), F.sum(weight), F.sum(_array_values(table))
+    count, total, values = table.agg(*sums).first()
+    if count <= BROADCAST_KEYS and (values or 0) <= BROADCAST_VALUES:
         return rows.join(F.broadcast(table), keys, how)
     hot = table.where(F.col(weight) > total / HOT_KEYS)
     light_rows = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
