@@ -49,3 +49,12 @@ def test_most_pairs_are_never_screened(monkeypatch):
 def test_donors_are_held_only_once():
     x = np.random.default_rng(4).normal(size=(5000, 50))
     assert len(pickle.dumps(DonorTree(asking(x)))) < 1.1 * x.nbytes
+
+
+def test_points_that_find_nothing_in_a_leaf_are_not_scanned_pair_by_pair():
+    rows = asking(np.random.default_rng(5).normal(size=(20_000, 16)))
+    tree, asked = DonorTree(rows), rows[:200]
+    with patch.object(donor_tree, "np", wraps=np, inf=np.inf, float32=np.float32) as watched:
+        assert tree.search(asked, 5) == DonorBlock(rows).search(asked, 5)
+    scanned = sum(call.args[0].size for call in watched.flatnonzero.call_args_list)
+    assert 0 < scanned < len(asked) * len(rows) / 4

@@ -118,10 +118,13 @@ class _Screen:
         values, squares, present = self._rough(donors)
         gappy, rest = self.gappy, squares[:, ~self.gappy].sum(axis=1)
         terms = [-2 * values, rest, np.ones_like(rest), squares[:, gappy], present[:, gappy]]
-        terms, passed = np.column_stack(terms).T, []
+        terms, passed = np.column_stack(terms), []
         for part in batches(len(point), max(terms.shape), SCREEN_CELLS):
-            excess = self._point_terms().take(point[part], axis=0) @ terms
-            passed.append(np.flatnonzero(excess < 0) + part.start * len(donors))
+            excess = terms @ self._point_terms().take(point[part], axis=0).T
+            # Most points find nothing in a leaf, which their least excess shows in one pass.
+            lucky = np.flatnonzero(np.fmin.reduce(excess, axis=0, initial=0) < 0)
+            donor, at = np.divmod(np.flatnonzero(excess.take(lucky, axis=1) < 0), len(lucky) or 1)
+            passed.append((part.start + lucky[at]) * len(donors) + donor)
             if part.stop == len(point) or sum(map(len, passed)) > SCREEN_CELLS:
                 at, donor = np.divmod(np.concatenate(passed), len(donors))
                 passed = []
