@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+
+import pyarrow as pa
 from pytest import approx
 
 from tests.helpers import feature_rows, ring_data
@@ -33,3 +36,19 @@ def test_a_task_holds_a_bounded_number_of_blocks():
     for n_blocks in (1, 24, 25, 460, 1024, 1025, 5000, 100_001):
         per_part = n_blocks / training.part_count(n_blocks)
         assert 1 <= training.parts_per_task(n_blocks) * per_part <= training.TASK_BLOCKS
+
+
+def test_a_worker_stops_collecting_its_libraries_after_one_block(spark):
+    def frozen(incoming):
+        if list(training.unpack(incoming)):
+            yield pa.record_batch({"spared": [gc.get_freeze_count() > len(gc.get_objects())]})
+
+    x, labels = ring_data(200)
+    blocks = TrainingSet(feature_rows(spark, x, label=labels)).blocks(2)
+    assert blocks.mapInArrow(frozen, "spared boolean").collect() == [(True,), (True,)]
+
+
+def test_the_calling_process_keeps_collecting_everything():
+    before = gc.get_freeze_count()
+    assert not list(training.unpack([]))
+    assert gc.get_freeze_count() == before
