@@ -40,3 +40,18 @@ def test_rows_of_a_large_block_are_not_walked_down_each_tree(settings, monkeypat
     walked = fitted(settings)
     for part in ("feature", "threshold", "value", "gain"):
         assert getattr(swept, part).tolist() == getattr(walked, part).tolist()
+
+
+def test_a_split_that_several_nodes_share_is_tried_once(monkeypatch):
+    tried, rows_above = [], boosting._rows_above
+
+    def recorded(bins, features, cuts):
+        tried.extend(zip(features, cuts))
+        return rows_above(bins, features, cuts)
+
+    trees, random = fitted(GradientBoosting(9, depth=7)), np.random.default_rng(0)
+    trees.threshold[:] = random.integers(boosting.BINS, size=len(trees.threshold))
+    bins = random.integers(boosting.BINS, size=(5, 9001), dtype=np.uint8)
+    monkeypatch.setattr(boosting, "_rows_above", recorded)
+    assert boosting._total(trees, bins).tolist() == trees.total(bins.T).tolist()
+    assert 0 < len(tried) == len(set(tried)) < (trees.feature >= 0).sum()
