@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from tests.helpers import ring_data
@@ -18,3 +19,23 @@ def test_half_the_hessian_gives_the_whole_step():
     hessian = design.T @ design / 4 + np.diag([1, 1, 1, 1, 1, 0])
     step = np.linalg.solve(hessian, (labels - 0.5) @ design)
     assert newton._newton_step(at, 1.0, sums)[2] == approx(step, abs=1e-7)
+
+
+def minimum(x: np.ndarray, labels: np.ndarray, **options) -> np.ndarray:
+    steps = newton.minimize(lambda block: (x, labels, np.ones(len(x))), 10.0, **options)
+    answer = None
+    while True:
+        try:
+            ask = steps.send(answer)
+        except StopIteration as end:
+            return np.append(*end.value)
+        answer = ask.finish(ask.measure(None, {}))
+
+
+@pytest.mark.parametrize("hinge", [False, True])
+def test_a_basis_on_the_sums_of_short_runs_fits_as_on_the_rows(hinge, monkeypatch):
+    x, labels = ring_data(300)
+    x, basis = x**2, np.random.default_rng(0).normal(size=(5, 3))
+    expected = minimum(x @ basis, labels, hinge=hinge)
+    monkeypatch.setattr(newton, "RUN_CELLS", 100)
+    assert minimum(x, labels, hinge=hinge, basis=basis) == approx(expected, abs=1e-7)

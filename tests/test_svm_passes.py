@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 from pytest import approx
 
@@ -25,3 +27,22 @@ def test_a_block_is_expanded_once_per_sample_and_kernel(monkeypatch):
             expected = expand(svm._Landmarks.at(own[:8], gamma), own[kept])
             assert memo["examples"][0] == approx(expected)
     assert len(calls) == 3
+
+
+def test_a_search_shares_kernels_among_its_penalties(monkeypatch):
+    calls, expand = [], svm._Landmarks.expand
+    monkeypatch.setattr(svm._Landmarks, "expand", lambda *both: calls.append(1) or expand(*both))
+    x, labels = ring_data(200)
+    block = Block(0, np.arange(len(x)), labels, np.arange(len(x)) % 2, x)
+
+    def first_pass(train, fits, resampled):
+        return [next(fit()).measure(block, {}) for fit in fits]
+
+    monkeypatch.setattr(svm, "run_fits", first_pass)
+    monkeypatch.setattr(svm, "_pilot", lambda train, trial: x[:8])
+    trials = [
+        Trial(svm.SupportVectorMachine(c, gamma), Sample(fold))
+        for c, gamma, fold in product((0.1, 1, 10), (0.1, 0.2), (0, 1))
+    ]
+    assert len(svm.SupportVectorMachine.fit_trials(None, trials, labels_only=True)) == 12
+    assert len(calls) == 4
