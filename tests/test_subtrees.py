@@ -14,3 +14,22 @@ def test_ranks_are_narrow_and_lead_back_to_their_values():
     assert ranks.dtype == np.int32
     assert (np.take_along_axis(ordered, ranks.T, axis=1) == x.T).all()
     assert (np.sign(np.diff(ranks, axis=0)) == np.sign(np.diff(x, axis=0))).all()
+
+
+def test_one_running_tally_finds_the_best_cut_of_each_node():
+    random = np.random.default_rng(0)
+    node, rank = random.choice([0, 2, 3], 300), random.integers(9, size=(3, 300), dtype=np.int32)
+    weights, labels = random.integers(1, 128, 300), random.integers(2, size=300)
+    rank[:, node == 2] = 4
+    case = weights << 1 | labels
+    tallies = np.array([subtrees._CASE_TALLIES[case[node == at]].sum() for at in range(4)])
+
+    def worth(at: int, slot: int, cut: int) -> float:
+        sides = (weights * (node == at) * side for side in (rank[slot] <= cut, rank[slot] > cut))
+        return sum((side @ labels) ** 2 / side.sum() for side in sides)
+
+    found = subtrees._best_cuts(node, rank, case, tallies)
+    assert found[0].tolist() == [0, 3]
+    for at, slot, lower, upper, peak in zip(*found):
+        assert peak == worth(at, slot, lower) == max(worth(at, *cut) for cut in np.ndindex(3, 8))
+        assert upper == lower + 1
